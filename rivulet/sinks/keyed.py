@@ -1,0 +1,73 @@
+"""A keyed upsert sink on plain Parquet files, for streams and batches.
+
+The table holds one row per key with the position (``order_col``) of the change that
+decided it, including delete markers (``present`` false). A micro-batch is merged by
+keeping, per key, the row with the greatest position among the table and the batch, so
+
+- replaying a batch after a restart changes nothing (the merge is idempotent), and
+- an older change that arrives again never brings back a deleted key.
+
+Keys are spread over ``buckets`` hash partitions; a batch rewrites only the partitions
+its keys fall in (dynamic partition overwrite), staging the merged partitions first
+because Spark cannot read and overwrite the same files in one job. Where a table format
+with ``MERGE INTO`` is installed, the same merge condition applies there.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rivulet.sinks.tables import latest_per_key
+
+BUCKET_COL = "key_bucket"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path)
+
+
+def merge_latest(batch: DataFrame, table_path: str, keys: list[str], order_col: str,
+                 value_cols: list[str], buckets: int = 64, staging_id: int | str = 0) -> None:
+    """Merge ``batch`` into the keyed table at ``table_path`` (created if missing)."""
+    spark = batch.sparkSession
+    values = [order_col] + [c for c in value_cols if c != order_col]
+    latest = (latest_per_key(batch, keys, [order_col], values)
+              .withColumn(BUCKET_COL, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+              .persist())
+    try:
+        touched = [r[0] for r in latest.select(BUCKET_COL).distinct().collect()]
+        if not touched:
+            return
+        merged = latest
+        if path_exists(spark, table_path):
+            old = (spark.read.parquet(table_path)
+                   .where(F.col(BUCKET_COL).isin(touched))
+                   .select(*keys, *values, BUCKET_COL))
+            merged = latest_per_key(old.unionByName(latest), keys + [BUCKET_COL], [order_col],
+                                    values)
+        staging = f"{table_path}_staging/batch={staging_id}"
+        merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
+        (spark.read.parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET_COL).parquet(table_path))
+    finally:
+        latest.unpersist()
+
+
+def keyed_upsert_writer(table_path: str, keys: list[str], order_col: str,
+                        value_cols: list[str], buckets: int = 64
+                        ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that merges every micro-batch into a keyed table."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(batch, table_path, keys, order_col, value_cols, buckets, batch_id)
+    return write
+
+
+def read_keyed(spark: SparkSession, table_path: str) -> DataFrame:
+    """The keyed table, delete markers included; filter on ``present`` for live rows."""
+    return spark.read.parquet(table_path).drop(BUCKET_COL)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import glob
 import json
 import math
@@ -42,6 +43,17 @@ def _norm(value, json_cols_value=False):
     return value
 
 
+def _json_value(value):
+    """Parsed JSON as a comparable value: numbers by value (537 equals 537.0), keys sorted."""
+    if isinstance(value, decimal.Decimal):
+        return ("num", str(value.normalize()))
+    if isinstance(value, dict):
+        return ("obj", tuple(sorted((k, _json_value(v)) for k, v in value.items())))
+    if isinstance(value, list):
+        return ("arr", tuple(_json_value(v) for v in value))
+    return ("val", repr(value))
+
+
 def _sort_key(row):
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
@@ -52,7 +64,8 @@ def normalize(rows, json_cols: list[int] = ()) -> list[tuple]:
         vals = list(row)
         for i in json_cols:
             if vals[i] is not None:
-                vals[i] = json.dumps(json.loads(vals[i]), sort_keys=True)
+                vals[i] = _json_value(json.loads(vals[i], parse_float=decimal.Decimal,
+                                                 parse_int=decimal.Decimal))
         out.append(tuple(_norm(v) for v in vals))
     return sorted(out, key=_sort_key)
 
