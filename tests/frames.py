@@ -35,7 +35,7 @@ def _norm(value, json_cols_value=False):
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
     if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
+        value = value.asDict()
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
@@ -55,7 +55,7 @@ def _json_value(value):
 
 
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+    return tuple((v is None, repr(v)) for v in row)
 
 
 def normalize(rows, json_cols: list[int] = ()) -> list[tuple]:
