@@ -1,0 +1,250 @@
+"""Keyed stateful stream operators built on ``applyInPandasWithState``.
+
+Each operator keeps a small fixed-shape state per key in Spark's state store, which is
+checkpointed with the query, so a restart resumes exactly after the last committed
+micro-batch. Inside a micro-batch a key's rows arrive as pandas frames; they are put in
+order and processed with vectorized numpy/pandas operations, so the per-key work of a
+batch is bounded by that key's rows in the batch, and a hot key never accumulates
+unbounded state.
+
+All operators assume each key's changes arrive in order across micro-batches (a file
+or topic read in log order); within a micro-batch any order is fine. Redelivered
+copies of a change are recognised by position and applied once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from rivulet.functions.time import epoch_millis, instant, ntz_from_millis
+
+_ADDS = ("+I", "+U")
+_REMOVES = ("-U", "-D")
+
+
+def _frame(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+
+
+# Running sum changelog ---------------------------------------------------------------
+
+RUNNING_STATE = "rows long, nn long, total long, emitted long"
+
+
+def running_sum_changelog_stream(rows: DataFrame, key: str, value: str, order: list[str],
+                                 total: str = "total") -> DataFrame:
+    """Changelog of a running grouped sum over an insert-only stream.
+
+    Same rule as :func:`rivulet.operators.changelog.running_sum_changelog`: ``+I`` for a
+    key's first row, ``-U``/``+U`` when the total changes (null-safe), ``_seq`` counting
+    each key's emitted rows. The state per key is four numbers.
+    """
+    key_type = rows.schema[key].dataType.simpleString()
+    out_schema = f"{key} {key_type}, {total} long, _op string, _seq long"
+
+    def step(group_key, pdfs, state: GroupState):
+        batch = _frame(pdfs)
+        if batch.empty:
+            return
+        batch = batch.sort_values(order, kind="stable").reset_index(drop=True)
+        rows0, nn0, total0, emitted0 = state.get if state.exists else (0, 0, 0, 0)
+        vals = batch[value]
+        present = vals.notna().to_numpy()
+        amounts = np.where(present, vals.fillna(0).to_numpy(dtype="float64"), 0).astype("int64")
+        n = len(batch)
+        rows_before = rows0 + np.arange(n)
+        nn_after = nn0 + np.cumsum(present)
+        nn_before = nn_after - present
+        sum_after = total0 + np.cumsum(amounts)
+        sum_before = sum_after - amounts
+        e = np.where(rows_before == 0, 1,
+                     np.where(present & ((nn_before == 0) | (amounts != 0)), 2, 0))
+        e_before = emitted0 + np.cumsum(e) - e
+        first = (e == 1)
+        pairs = (e == 2)
+        out_tot = np.concatenate([np.where(nn_after[first] > 0, sum_after[first], np.nan),
+                                  np.where(nn_before[pairs] > 0, sum_before[pairs], np.nan),
+                                  np.where(nn_after[pairs] > 0, sum_after[pairs], np.nan)])
+        out_op = (["+I"] * int(first.sum()) + ["-U"] * int(pairs.sum())
+                  + ["+U"] * int(pairs.sum()))
+        out_seq = np.concatenate([e_before[first] + 1, e_before[pairs] + 1, e_before[pairs] + 2])
+        state.update((int(rows0 + n), int(nn_after[-1]), int(sum_after[-1]),
+                      int(emitted0 + e.sum())))
+        yield pd.DataFrame({key: [group_key[0]] * len(out_op),
+                            total: pd.array(out_tot, dtype="Int64") if len(out_op) else
+                            pd.array([], dtype="Int64"),
+                            "_op": out_op, "_seq": out_seq.astype("int64")})
+
+    return rows.groupBy(key).applyInPandasWithState(
+        step, out_schema, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+# Retract changelog sum ---------------------------------------------------------------
+
+RETRACT_STATE = "scores array<int>, counts array<long>, last_seq long"
+
+
+def retract_sum_stream(changes: DataFrame, key: str, value: str, seq: str = "seq",
+                       kind: str = "kind") -> DataFrame:
+    """Per-key sum over a retract changelog stream; emits each touched key's new total.
+
+    State per key: the count of each distinct value present (the multiset) and the last
+    applied position. Output rows ``key, total, present, last_seq``: the key's total
+    after the batch, and whether it still holds any row.
+    """
+    key_type = changes.schema[key].dataType.simpleString()
+    out_schema = f"{key} {key_type}, total long, present boolean, last_seq long"
+
+    def step(group_key, pdfs, state: GroupState):
+        batch = _frame(pdfs)
+        if batch.empty:
+            return
+        scores, counts, last_seq = state.get if state.exists else ([], [], -(1 << 62))
+        batch = batch.drop_duplicates(subset=[seq])
+        batch = batch[batch[seq] > last_seq].sort_values(seq)
+        if batch.empty:
+            return
+        current = {(None if pd.isna(s) else int(s)): int(c) for s, c in zip(scores, counts)}
+        delta = np.where(batch[kind].isin(_ADDS), 1, np.where(batch[kind].isin(_REMOVES), -1, 0))
+        vals = batch[value].astype("Int64")
+        keys = vals.fillna(-1).to_numpy(dtype="int64")
+        null_mask = vals.isna().to_numpy()
+        frame = pd.DataFrame({"k": keys, "isnull": null_mask, "d": delta})
+        frame["s"] = frame.groupby(["isnull", "k"], sort=False)["d"].cumsum()
+        walk = frame.groupby(["isnull", "k"], sort=False).agg(last=("s", "last"),
+                                                               low=("s", "min"))
+        for (isnull, k), row in walk.iterrows():
+            v = None if isnull else int(k)
+            c0 = current.get(v, 0)
+            low = min(0, c0 + int(row["low"]))
+            current[v] = c0 + int(row["last"]) - low
+        current = {v: c for v, c in current.items() if c > 0}
+        new_seq = int(batch[seq].max())
+        state.update(([v for v in current], [current[v] for v in current], new_seq))
+        present = bool(current)
+        nn = sum(c for v, c in current.items() if v is not None)
+        tot = sum(v * c for v, c in current.items() if v is not None) if nn else None
+        yield pd.DataFrame({key: [group_key[0]], "total": pd.array([tot], dtype="Int64"),
+                            "present": [present], "last_seq": [new_seq]})
+
+    return changes.groupBy(key).applyInPandasWithState(
+        step, out_schema, RETRACT_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+# Upsert changelog sum ----------------------------------------------------------------
+
+UPSERT_STATE = "present boolean, score int, last_seq long"
+
+
+def upsert_sum_stream(changes: DataFrame, key: str, value: str, seq: str = "seq",
+                      kind: str = "kind") -> DataFrame:
+    """Per-key sum over an upsert changelog stream: the last change per key decides.
+
+    State per key: whether it is present, its value and the last applied position, i.e.
+    the before-image the next change replaces. Output rows ``key, total, present,
+    last_seq`` for every touched key.
+    """
+    key_type = changes.schema[key].dataType.simpleString()
+    out_schema = f"{key} {key_type}, total long, present boolean, last_seq long"
+
+    def step(group_key, pdfs, state: GroupState):
+        batch = _frame(pdfs)
+        if batch.empty:
+            return
+        present, score, last_seq = state.get if state.exists else (False, None, -(1 << 62))
+        batch = batch[batch[seq] > last_seq]
+        if batch.empty:
+            return
+        last = batch.loc[batch[seq].idxmax()]
+        present = last[kind] in _ADDS
+        score = None if (not present or pd.isna(last[value])) else int(last[value])
+        last_seq = int(last[seq])
+        state.update((present, score, last_seq))
+        yield pd.DataFrame({key: [group_key[0]], "total": pd.array([score], dtype="Int64"),
+                            "present": [present], "last_seq": [last_seq]})
+
+    return changes.groupBy(key).applyInPandasWithState(
+        step, out_schema, UPSERT_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+# Small-then-large payment alerts -----------------------------------------------------
+
+ALERT_STATE_SCHEMA = "txns array<long>, amounts array<double>, ts_ms array<long>"
+
+
+def small_then_large_stream(payments: DataFrame, small: float, large: float, within_ms: int,
+                            lateness: str = "10 minutes") -> DataFrame:
+    """The small-then-large rule on a payment stream with keyed state per account.
+
+    Payments may arrive out of time order by up to ``lateness``. Each account keeps the
+    payments that a later arrival could still fall before or between: every payment at
+    or after the watermark, plus the last one before it. On each batch the account's
+    new payments are merged into that buffer and the alert status of every payment
+    whose predecessor may have changed (the new ones and their successors) is emitted
+    as ``is_alert``; the last status per ``large_txn_id`` is the result.
+    """
+    out_schema = ("account_id long, small_txn_id long, large_txn_id long, small_amount double, "
+                  "large_amount double, small_ts_ms long, large_ts_ms long, is_alert boolean")
+    staged = (payments.withColumn("_event", instant("ts")).withWatermark("_event", lateness)
+              .select("account_id", "txn_id", "amount", epoch_millis("ts").alias("ts_ms"),
+                      "_event"))
+
+    def step(group_key, pdfs, state: GroupState):
+        batch = _frame(pdfs)
+        if batch.empty:
+            return
+        watermark = state.getCurrentWatermarkMs()
+        if state.exists:
+            txns, amounts, ts_ms = state.get
+            held = pd.DataFrame({"txn_id": txns, "amount": amounts, "ts_ms": ts_ms,
+                                 "_new": False})
+        else:
+            held = pd.DataFrame({"txn_id": [], "amount": [], "ts_ms": [], "_new": []})
+        fresh = batch[["txn_id", "amount", "ts_ms"]].drop_duplicates("txn_id").assign(_new=True)
+        fresh = fresh[~fresh["txn_id"].isin(held["txn_id"])]
+        if len(held):
+            first_held = held.iloc[0]
+            before_buffer = ((fresh["ts_ms"] < first_held["ts_ms"])
+                             | ((fresh["ts_ms"] == first_held["ts_ms"])
+                                & (fresh["txn_id"] < first_held["txn_id"])))
+            fresh = fresh[~before_buffer]
+        buf = (pd.concat([held, fresh], ignore_index=True)
+               .astype({"txn_id": "int64", "amount": "float64", "ts_ms": "int64", "_new": bool})
+               .sort_values(["ts_ms", "txn_id"], kind="stable").reset_index(drop=True))
+        if fresh.empty:
+            return
+        prev_amount = buf["amount"].shift(1)
+        prev_ts = buf["ts_ms"].shift(1)
+        prev_txn = buf["txn_id"].shift(1)
+        alert = ((prev_amount < small) & (buf["amount"] > large)
+                 & (buf["ts_ms"] - prev_ts <= within_ms)).fillna(False)
+        touched = buf["_new"] | buf["_new"].shift(1, fill_value=False)
+        out = buf[touched]
+        yield pd.DataFrame({
+            "account_id": group_key[0], "small_txn_id": prev_txn[touched].astype("Int64"),
+            "large_txn_id": out["txn_id"], "small_amount": prev_amount[touched],
+            "large_amount": out["amount"], "small_ts_ms": prev_ts[touched].astype("Int64"),
+            "large_ts_ms": out["ts_ms"], "is_alert": alert[touched].astype(bool)})
+        if watermark > 0:
+            settled = buf["ts_ms"] < watermark
+            keep_from = max(int(settled.sum()) - 1, 0)
+            buf = buf.iloc[keep_from:]
+        state.update((buf["txn_id"].tolist(), buf["amount"].tolist(), buf["ts_ms"].tolist()))
+
+    return staged.groupBy("account_id").applyInPandasWithState(
+        step, out_schema, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+
+def alert_columns(statuses: DataFrame) -> DataFrame:
+    """Turn emitted alert statuses (latest per ``large_txn_id``) into the alert table."""
+    return statuses.where("is_alert").select(
+        "account_id", "small_txn_id", "large_txn_id", "small_amount", "large_amount",
+        ntz_from_millis("small_ts_ms").alias("small_ts"),
+        ntz_from_millis("large_ts_ms").alias("large_ts"))
+
