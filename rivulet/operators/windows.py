@@ -58,20 +58,24 @@ def approx_window_distinct(rows: DataFrame, time_col: str, size: str, value_col:
     """Distinct ``value_col`` values per window: a HyperLogLog++ estimate for large windows,
     exact for small ones.
 
-    The sketch pass keeps a fixed-size register array per window, never the values.
-    Windows whose estimate is under ``exact_below`` are counted again exactly, from
-    their distinct ``(window, value)`` pairs only, so small counts carry no sketch error
-    while the cost of a large window stays bounded by the sketch.
+    A cheap first pass counts rows per window. Windows under ``exact_below`` rows, and
+    sketched windows whose estimate is under ``exact_below``, are counted exactly from
+    their distinct ``(window, value)`` pairs, so small counts carry no sketch error.
+    Only windows with at least ``exact_below`` rows are sketched, and a sketch keeps a
+    fixed register array per window, never the values, so a very large window costs
+    one fixed-size buffer per task. The window lists joined back are one row per window.
     Columns: ``window_start, distinct_count``.
     """
-    keyed = rows.withColumn("window_start", tumble_start(time_col, size))
-    sketch = keyed.groupBy("window_start").agg(
-        F.approx_count_distinct(value_col, rsd).alias("_estimate"))
-    small = sketch.where(F.col("_estimate") < exact_below).select("window_start")
-    exact = (keyed.join(small, "window_start", "left_semi")
-             .groupBy("window_start", value_col).agg(F.count(F.lit(1)).alias("_rows"))
-             .groupBy("window_start").agg(F.count(value_col).alias("_exact")))
-    return (sketch.join(exact, "window_start", "left")
+    keyed = rows.select(tumble_start(time_col, size).alias("window_start"), F.col(value_col))
+    sizes = keyed.groupBy("window_start").agg(F.count(F.lit(1)).alias("_rows"))
+    large = sizes.where(F.col("_rows") >= exact_below).select("window_start")
+    sketch = (keyed.join(large, "window_start", "left_semi").groupBy("window_start")
+              .agg(F.approx_count_distinct(value_col, rsd).alias("_estimate")))
+    recount = (sizes.where(F.col("_rows") < exact_below).select("window_start")
+               .unionByName(sketch.where(F.col("_estimate") < exact_below).select("window_start")))
+    exact = window_distinct_count(keyed.join(recount, "window_start", "left_semi"),
+                                  "window_start", size, value_col, "_exact")
+    return (sizes.join(exact, "window_start", "left").join(sketch, "window_start", "left")
             .select("window_start",
                     F.coalesce("_exact", "_estimate").cast("bigint").alias("distinct_count")))
 

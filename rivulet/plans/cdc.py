@@ -92,7 +92,7 @@ def cdc_insert_replication(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def mirror_feed(spark: SparkSession, feed: DataFrame, base: str, only_table: tuple[str, str] | None,
-                buckets: int = 64) -> DataFrame:
+                buckets: int = 16) -> DataFrame:
     """Maintain a keyed mirror of the feed's tables under ``base``; returns the key state.
 
     Each micro-batch's key events are merged into a keyed table by log position, with

@@ -18,6 +18,7 @@ from rivulet.operators.windows import (approx_tumbling_report, arrival_watermark
 from rivulet.session import work_path
 from rivulet.sinks.tables import write_table
 from rivulet.sources.tables import read_table, stream_table
+from rivulet.streaming.reports import run_window_report_stream
 from rivulet.streaming.runner import run_stream
 
 ORDER_COLUMNS = ["order_id", "user_id", "product", "amount", "ts", "ingest_ts"]
@@ -66,14 +67,27 @@ def stream_order_window_report(spark: SparkSession, data_dir: str,
     Orders arrive by ``ingest_ts``. A row is late when its window ended at or before the
     watermark it met on arrival (the largest event time seen earlier, minus 3 s); late
     rows are left out and every window holding an on-time row is reported once.
-    :func:`rivulet.streaming.reports.start_order_window_stream` runs the same report as
-    a Structured Streaming query.
+    :func:`spend_report_stream` runs the report as a Structured Streaming query.
     """
     marked = _orders_with_watermark(spark, data_dir)
     on_time = marked.where(~is_late("ts", "5 seconds"))
     return _deliver(tumbling_report(on_time, "ts", "5 seconds"), output)
 
 
+def spend_report_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """The 5 s spend report as a Structured Streaming query with a 3 s watermark.
+
+    Orders are read as a stream; each window is appended once, when Spark's watermark
+    passes its end, and an end-of-input marker flushes the last windows. Spark moves
+    its watermark between micro-batches, so lateness is judged per batch: with the
+    whole table in one batch nothing is late.
+    """
+    base = output or work_path(spark, "spend_report_stream")
+    orders = stream_table(spark, data_dir, "order_log", files_per_batch)
+    return run_window_report_stream(spark, orders, base, f"{base}/_end_marker")
+
+
 def late_order_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Side output of the streaming spend report: the rows it drops as late, with their watermark."""
     marked = _orders_with_watermark(spark, data_dir)

@@ -7,9 +7,11 @@ keeping, per key, the row with the greatest position among the table and the bat
 - replaying a batch after a restart changes nothing (the merge is idempotent), and
 - an older change that arrives again never brings back a deleted key.
 
-Keys are spread over ``buckets`` hash partitions; a batch rewrites only the partitions
-its keys fall in (dynamic partition overwrite), staging the merged partitions first
-because Spark cannot read and overwrite the same files in one job. Where a table format
+Keys are spread over ``buckets`` hash partitions, one file each; a batch rewrites only
+the partitions its keys fall in (dynamic partition overwrite), staging the merged
+partitions first because Spark cannot read and overwrite the same files in one job.
+Size ``buckets`` so one partition stays a comfortable single-task file (a few hundred
+MB): a large mirror wants thousands. Where a table format
 with ``MERGE INTO`` is installed, the same merge condition applies there.
 """
 
@@ -32,7 +34,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_latest(batch: DataFrame, table_path: str, keys: list[str], order_col: str,
-                 value_cols: list[str], buckets: int = 64, staging_id: int | str = 0) -> None:
+                 value_cols: list[str], buckets: int = 16, staging_id: int | str = 0) -> None:
     """Merge ``batch`` into the keyed table at ``table_path`` (created if missing)."""
     spark = batch.sparkSession
     values = [order_col] + [c for c in value_cols if c != order_col]
@@ -51,16 +53,17 @@ def merge_latest(batch: DataFrame, table_path: str, keys: list[str], order_col:
             merged = latest_per_key(old.unionByName(latest), keys + [BUCKET_COL], [order_col],
                                     values)
         staging = f"{table_path}_staging/batch={staging_id}"
-        merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
+        (merged.repartition(len(touched), BUCKET_COL).write.mode("overwrite")
+         .partitionBy(BUCKET_COL).parquet(staging))
+        (spark.read.parquet(staging).repartition(len(touched), BUCKET_COL)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET_COL).parquet(table_path))
     finally:
         latest.unpersist()
 
 
 def keyed_upsert_writer(table_path: str, keys: list[str], order_col: str,
-                        value_cols: list[str], buckets: int = 64
+                        value_cols: list[str], buckets: int = 16
                         ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that merges every micro-batch into a keyed table."""
     def write(batch: DataFrame, batch_id: int) -> None:
