@@ -124,6 +124,50 @@ def upsert_to_retract(changes: DataFrame, key: str, value: str, seq: str = "seq"
                       F.col("s").cast("bigint").alias("_seq"))
 
 
+def sum_changelog(rows: DataFrame, key: str, order: list[str], bucket: Column,
+                  d_rows: Column, d_nn: Column, d_sum: Column,
+                  total: str = "total") -> DataFrame:
+    """Changelog of a grouped sum, given each row's effect on its group.
+
+    Each input row changes its key's group by ``d_rows`` rows, ``d_nn`` non-null values
+    and ``d_sum``; rows are applied per key in ``order``. The total is the sum of the
+    non-null values, null while there are none. Emission per row:
+
+    - the group had no rows and now has some: ``+I`` new total;
+    - the group had rows and now has none: ``-D`` old total;
+    - the group keeps rows and its total changed (null-safe): ``-U`` old, ``+U`` new;
+    - otherwise nothing.
+
+    ``_seq`` numbers a key's emitted rows 1, 2, 3, ...  ``bucket`` slices each key's
+    order so that a hot key is scanned in many tasks.
+    Columns: ``key, total, _op, _seq``.
+    """
+    staged = prefix_sums(rows.withColumn("_dr", d_rows).withColumn("_dn", d_nn)
+                         .withColumn("_ds", d_sum.cast("bigint")),
+                         [key], bucket, order,
+                         {"_r": F.col("_dr"), "_n": F.col("_dn"), "_s": F.col("_ds")})
+    rows_b, rows_a = F.col("_r_before"), F.col("_r_before") + F.col("_dr")
+    nn_b, nn_a = F.col("_n_before"), F.col("_n_before") + F.col("_dn")
+    before = F.when(nn_b > 0, F.col("_s_before"))
+    after = F.when(nn_a > 0, F.col("_s_before") + F.col("_ds"))
+    kind = (F.when((rows_b == 0) & (rows_a > 0), F.lit("I"))
+            .when((rows_b > 0) & (rows_a == 0), F.lit("D"))
+            .when((rows_b > 0) & (rows_a > 0) & ~before.eqNullSafe(after), F.lit("U")))
+    emitted = F.when(kind == "U", 2).when(kind.isNotNull(), 1).otherwise(0)
+    staged = (staged.withColumn("_kind", kind).withColumn("_e", emitted)
+              .withColumn("_tb", before).withColumn("_ta", after))
+    staged = prefix_sums(staged, [key], bucket, order, {"_e": F.col("_e")})
+    first = F.col("_e_before") + 1
+    changes = F.array(
+        _emit(F.col("_ta"), "+I", first, F.col("_kind") == "I"),
+        _emit(F.col("_tb"), "-D", first, F.col("_kind") == "D"),
+        _emit(F.col("_tb"), "-U", first, F.col("_kind") == "U"),
+        _emit(F.col("_ta"), "+U", first + 1, F.col("_kind") == "U"))
+    out = staged.where(F.col("_e") > 0).select(key, F.inline(F.filter(changes, lambda r: r["keep"])))
+    return out.select(key, F.col("v").cast("bigint").alias(total), F.col("op").alias("_op"),
+                      F.col("s").cast("bigint").alias("_seq"))
+
+
 def running_sum_changelog(rows: DataFrame, key: str, value: str, order: list[str],
                           bucket: Column, total: str = "total") -> DataFrame:
     """Changelog of a running grouped sum over insert-only rows.
@@ -136,26 +180,41 @@ def running_sum_changelog(rows: DataFrame, key: str, value: str, order: list[str
     Columns: ``key, total, _op, _seq``.
     """
     v = F.col(value)
-    staged = prefix_sums(rows, [key], bucket, order, {
-        "_rows": F.lit(1), "_nn": F.when(v.isNotNull(), 1).otherwise(0),
-        "_s": F.coalesce(v.cast("bigint"), F.lit(0))})
-    before = F.when(F.col("_nn_before") > 0, F.col("_s_before"))
-    after = F.when(F.col("_nn_before") + F.when(v.isNotNull(), 1).otherwise(0) > 0,
-                   F.col("_s_before") + F.coalesce(v.cast("bigint"), F.lit(0)))
-    emitted = (F.when(F.col("_rows_before") == 0, 1)
-               .when(v.isNotNull() & ((F.col("_nn_before") == 0) | (v != 0)), 2)
-               .otherwise(0))
-    staged = (staged.withColumn("_e", emitted).withColumn("_tb", before)
-              .withColumn("_ta", after))
-    staged = prefix_sums(staged, [key], bucket, order, {"_e": F.col("_e")})
-    first = F.col("_e_before") + 1
-    out_rows = F.array(
-        _emit(F.col("_ta"), "+I", first, F.col("_e") == 1),
-        _emit(F.col("_tb"), "-U", first, F.col("_e") == 2),
-        _emit(F.col("_ta"), "+U", first + 1, F.col("_e") == 2))
-    out = staged.where(F.col("_e") > 0).select(key, F.inline(F.filter(out_rows, lambda r: r["keep"])))
-    return out.select(key, F.col("v").cast("bigint").alias(total), F.col("op").alias("_op"),
-                      F.col("s").cast("bigint").alias("_seq"))
+    return sum_changelog(rows, key, order, bucket, F.lit(1),
+                         F.when(v.isNotNull(), 1).otherwise(0),
+                         F.coalesce(v.cast("bigint"), F.lit(0)), total)
+
+
+def retract_sum_changelog(changes: DataFrame, key: str, value: str, seq: str = "seq",
+                          kind: str = "kind", bucket_width: int = 1 << 16,
+                          total: str = "total") -> DataFrame:
+    """Changelog of the per-key sum over a retract changelog.
+
+    Adds count in; a removal counts only if it finds an equal row present (a removal
+    that matches nothing changes nothing), so the final totals equal :func:`retract_sum`.
+    Columns: ``key, total, _op, _seq``.
+    """
+    bucket = seq_bucket(seq, bucket_width)
+    counted = clamped_counts(changes, [key, value], bucket, [seq], change_delta(kind))
+    effect = (F.when(F.col(kind).isin(*ADDS), 1)
+              .when(F.col(kind).isin(*REMOVES) & (F.col("count_before") > 0), -1)
+              .otherwise(0))
+    v = F.col(value)
+    return sum_changelog(counted, key, [seq], bucket, effect,
+                         effect * F.when(v.isNotNull(), 1).otherwise(0),
+                         effect * F.coalesce(v.cast("bigint"), F.lit(0)), total)
+
+
+def upsert_sum_changelog(changes: DataFrame, key: str, value: str, seq: str = "seq",
+                         kind: str = "kind", bucket_width: int = 1 << 16,
+                         total: str = "total") -> DataFrame:
+    """Changelog of the per-key sum over an upsert changelog keyed by ``key``.
+
+    Before-images are restored first (:func:`upsert_to_retract`), so a new value
+    replaces the old one instead of adding to it. Columns: ``key, total, _op, _seq``.
+    """
+    restored = upsert_to_retract(changes, key, value, seq, kind, bucket_width)
+    return retract_sum_changelog(restored, key, value, "_seq", "_op", bucket_width, total)
 
 
 def retract_flags(changes: DataFrame, kind: str = "kind") -> DataFrame:

@@ -73,6 +73,22 @@ def retract_changelog_validate(spark: SparkSession, data_dir: str,
     return _deliver(problems, output)
 
 
+def retract_sum_changelog(spark: SparkSession, data_dir: str,
+                          output: str | None = None) -> DataFrame:
+    """The changelog of the per-name score sum over the retract changelog: ``+I`` when a
+    name gains its first row, ``-D`` when it loses its last, ``-U``/``+U`` on a change."""
+    result = cl.retract_sum_changelog(score_changes(spark, data_dir), "name", "score")
+    return _deliver(result, output)
+
+
+def upsert_sum_changelog(spark: SparkSession, data_dir: str,
+                         output: str | None = None) -> DataFrame:
+    """The changelog of the per-name score sum over the upsert changelog, before-images
+    restored, so a replaced score leaves the sum before the new one enters it."""
+    result = cl.upsert_sum_changelog(score_upserts(spark, data_dir), "name", "score")
+    return _deliver(result, output)
+
+
 def running_sum_changelog(spark: SparkSession, data_dir: str,
                           output: str | None = None) -> DataFrame:
     """Running order total per user as a changelog of every revision.
@@ -180,3 +196,42 @@ SELECT user_id, CAST(ta AS BIGINT) AS total, '+I' AS _op, CAST(eb + 1 AS BIGINT)
 UNION ALL SELECT user_id, tb, '-U', eb + 1 FROM f WHERE e = 2
 UNION ALL SELECT user_id, ta, '+U', eb + 2 FROM f WHERE e = 2
 """
+
+
+def _sum_changelog_sql(source: str, seq: str, kind: str) -> str:
+    """Changelog of the per-name sum over a retract changelog held in CTE ``src``."""
+    return source + f""",
+d AS (SELECT name, score, {seq} AS q, CASE WHEN {kind} IN ('+I', '+U') THEN 1
+                                         WHEN {kind} IN ('-U', '-D') THEN -1 ELSE 0 END AS d
+      FROM src),
+s AS (SELECT *, sum(d) OVER (PARTITION BY name, score ORDER BY q
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s FROM d),
+m AS (SELECT *, s - d AS sb,
+             least(0, coalesce(min(s) OVER (PARTITION BY name, score ORDER BY q
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS mb FROM s),
+x AS (SELECT *, CASE WHEN d = 1 THEN 1 WHEN d = -1 AND sb - mb > 0 THEN -1 ELSE 0 END AS eff,
+             CASE WHEN score IS NOT NULL THEN 1 ELSE 0 END AS nn FROM m),
+p AS (SELECT *, coalesce(sum(eff) OVER w, 0) AS rb, coalesce(sum(eff * nn) OVER w, 0) AS nb,
+             coalesce(sum(eff * coalesce(score, 0)) OVER w, 0) AS tsb
+      FROM x WINDOW w AS (PARTITION BY name ORDER BY q
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+r AS (SELECT *, rb + eff AS ra, CASE WHEN nb > 0 THEN tsb END AS tb,
+             CASE WHEN nb + eff * nn > 0 THEN tsb + eff * coalesce(score, 0) END AS ta FROM p),
+k AS (SELECT *, CASE WHEN rb = 0 AND ra > 0 THEN 'I' WHEN rb > 0 AND ra = 0 THEN 'D'
+                     WHEN rb > 0 AND ra > 0 AND tb IS DISTINCT FROM ta THEN 'U' END AS kd FROM r),
+f AS (SELECT *, coalesce(sum(CASE kd WHEN 'U' THEN 2 WHEN 'I' THEN 1 WHEN 'D' THEN 1 ELSE 0 END)
+                OVER (PARTITION BY name ORDER BY q
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS eb FROM k)
+SELECT name, CAST(ta AS BIGINT) AS total, '+I' AS _op, CAST(eb + 1 AS BIGINT) AS _seq
+  FROM f WHERE kd = 'I'
+UNION ALL SELECT name, tb, '-D', eb + 1 FROM f WHERE kd = 'D'
+UNION ALL SELECT name, tb, '-U', eb + 1 FROM f WHERE kd = 'U'
+UNION ALL SELECT name, ta, '+U', eb + 2 FROM f WHERE kd = 'U'
+"""
+
+
+RETRACT_SUM_CHANGELOG_SQL = _sum_changelog_sql(
+    "WITH src AS (SELECT DISTINCT seq, name, score, kind FROM score_changes)", "seq", "kind")
+
+UPSERT_SUM_CHANGELOG_SQL = _sum_changelog_sql(
+    "WITH src AS (" + UPSERT_TO_RETRACT_SQL + ")", "_seq", "_op")

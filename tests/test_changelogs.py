@@ -20,6 +20,8 @@ CASES = [
     (jobs.retract_flag_stream, jobs.RETRACT_FLAGS_SQL),
     (jobs.retract_changelog_validate, jobs.RETRACT_VALIDATE_SQL),
     (jobs.running_sum_changelog, jobs.RUNNING_SUM_CHANGELOG_SQL),
+    (jobs.retract_sum_changelog, jobs.RETRACT_SUM_CHANGELOG_SQL),
+    (jobs.upsert_sum_changelog, jobs.UPSERT_SUM_CHANGELOG_SQL),
 ]
 
 
@@ -140,3 +142,40 @@ def test_upsert_dirty_kinds(spark):
     assert restored == [("x", 2, "+I", 1), ("x", 2, "-U", 2), ("x", None, "+U", 3),
                         ("x", None, "-D", 4)]
     assert cl.upsert_table(df, ["name"], ["score"]).count() == 0
+
+
+def _apply(changelog_rows):
+    """Replay a changelog per key: the last +I/+U total, or nothing after a -D."""
+    final = {}
+    for key, total, op, seq in sorted(changelog_rows, key=lambda r: (r[0], r[3])):
+        if op in ("+I", "+U"):
+            final[key] = total
+        elif op == "-D":
+            final.pop(key, None)
+    return final
+
+
+@pytest.mark.parametrize("changelog,table", [
+    (jobs.retract_sum_changelog, jobs.retract_sum),
+    (jobs.upsert_sum_changelog, jobs.upsert_sum),
+])
+def test_sum_changelog_law(spark, sf001, changelog, table):
+    replayed = _apply(map(tuple, changelog(spark, sf001).collect()))
+    assert replayed == dict(map(tuple, table(spark, sf001).collect()))
+
+
+def test_retract_sum_changelog_worked_case(spark):
+    df = _changes(spark, [("Alice", 12, "+I", 1), ("Bob", 5, "+I", 2), ("Alice", 12, "-U", 3),
+                          ("Alice", 100, "+U", 4), ("Bob", 0, "+I", 5), ("Bob", 9, "-D", 6)])
+    got = sorted(map(tuple, cl.retract_sum_changelog(df, "name", "score", bucket_width=2)
+                     .collect()), key=lambda r: (r[0], r[3]))
+    assert got == [("Alice", 12, "+I", 1), ("Alice", 12, "-D", 2), ("Alice", 100, "+I", 3),
+                   ("Bob", 5, "+I", 1)]
+
+
+def test_upsert_sum_changelog_replaces(spark):
+    df = _changes(spark, [("Alice", 12, "+I", 1), ("Bob", 5, "+I", 2), ("Alice", 100, "+U", 3)])
+    got = sorted(map(tuple, cl.upsert_sum_changelog(df, "name", "score").collect()),
+                 key=lambda r: (r[0], r[3]))
+    assert got == [("Alice", 12, "+I", 1), ("Alice", 12, "-D", 2), ("Alice", 100, "+I", 3),
+                   ("Bob", 5, "+I", 1)]
