@@ -45,6 +45,11 @@ def ntz_of_instant(ts: Column | str) -> Column:
     return ntz_from_micros(F.unix_micros(_col(ts)))
 
 
+def parse_local_datetime(text: Column | str) -> Column:
+    """ISO-8601 text without a zone (``2021-08-21T13:00:00``) as a zone-less time."""
+    return F.to_timestamp_ntz(_col(text))
+
+
 def to_millisecond(ts: Column | str) -> Column:
     """Cut a time to millisecond precision (``CAST(ts AS TIMESTAMP_LTZ(3))``)."""
     return F.date_trunc("millisecond", _col(ts))

@@ -53,3 +53,29 @@ def latest_per_key(log: DataFrame, keys: list[str], order_cols: list[str],
     latest = F.max_by(F.struct(*[F.col(c) for c in value_cols]), order)
     return (log.groupBy(*keys).agg(latest.alias("_latest"))
             .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in value_cols]))
+
+
+def append_to_catalog_table(df: DataFrame, table: str) -> None:
+    """Insert a bounded result into a catalog table (``INSERT INTO table SELECT ...``).
+
+    Creates the table from the frame's schema on first use; columns then match by
+    position, as ``insertInto`` does.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        df.write.insertInto(table)
+    else:
+        df.write.saveAsTable(table)
+
+
+def stream_to_catalog_table(stream: DataFrame, table: str, checkpoint: str):
+    """Append a stream to a catalog table over everything available now; returns the query.
+
+    The stream's file sink commits each micro-batch once through its own log, and
+    readers then list files through that log: a table fed this way should be written by
+    that stream only.
+    """
+    query = (stream.writeStream.option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).toTable(table))
+    query.awaitTermination()
+    return query

@@ -61,3 +61,21 @@ def stream_bus_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
                       F.col("value").cast("string").alias("msg_value"),
                       ntz_of_instant(F.col("timestamp")).alias("msg_ts"))
 
+
+def jdbc_snapshot_changelog(spark: SparkSession, url: str, table: str, columns: list[str],
+                            partition_column: str | None = None, lower: int = 0, upper: int = 0,
+                            partitions: int = 1, properties: dict[str, str] | None = None,
+                            seq: int = -1) -> DataFrame:
+    """A source table's current rows as the first part of its changelog.
+
+    Rows are read over JDBC, split into ``partitions`` range reads on
+    ``partition_column`` when given, and marked ``+I`` with ``_seq`` = ``seq``, below
+    every change position, so the change feed applied after them always wins.
+    """
+    props = dict(properties or {})
+    if partition_column:
+        rows = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                               upperBound=upper, numPartitions=partitions, properties=props)
+    else:
+        rows = spark.read.jdbc(url, table, properties=props)
+    return rows.select(*columns, F.lit("+I").alias("_op"), F.lit(seq).cast("bigint").alias("_seq"))

@@ -99,3 +99,44 @@ def test_jdbc_append_and_upsert(spark, scratch_dir):
     # The second batch's stale change of id 1 is applied as the batch's latest for id 1;
     # ordering across batches is the caller's (the mirror keeps positions for that).
     assert got == [(1, "old"), (2, "TWO")]
+
+
+def test_jdbc_snapshot_then_changes(spark, scratch_dir):
+    from rivulet.operators.changelog import upsert_table
+    from rivulet.sources.files import jdbc_snapshot_changelog
+    url = f"jdbc:derby:{scratch_dir}/src;create=true"
+    spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "id int, name string") \
+        .write.jdbc(url, "source_rows", properties=DERBY)
+    snapshot = jdbc_snapshot_changelog(spark, url, "source_rows", ["id", "name"], "id", 1, 4, 2,
+                                       DERBY)
+    assert snapshot.rdd.getNumPartitions() == 2
+    changes = spark.createDataFrame([(2, "TWO", "+U", 10), (3, None, "-D", 11)],
+                                    "id int, name string, _op string, _seq bigint")
+    table = upsert_table(snapshot.unionByName(changes), ["id"], ["name"], "_seq", "_op")
+    assert sorted(map(tuple, table.collect())) == [(1, "one"), (2, "TWO")]
+
+
+def test_catalog_table_sinks(spark, sf0001, scratch_dir):
+    from rivulet.sinks.tables import append_to_catalog_table, stream_to_catalog_table
+    from rivulet.sources.tables import stream_table
+    name = f"alerts_{os.path.basename(scratch_dir).replace('-', '_')}"
+    rows = spark.createDataFrame([(1,), (2,)], "id bigint")
+    append_to_catalog_table(rows, name)
+    append_to_catalog_table(rows, name)
+    assert spark.table(name).count() == 4
+    alerts = stream_table(spark, sf0001, "account_txns").select(F.col("account_id").alias("id"))
+    stream_to_catalog_table(alerts, name + "_stream", f"{scratch_dir}/ck")
+    stream_to_catalog_table(alerts, name + "_stream", f"{scratch_dir}/ck")
+    n = spark.read.parquet(f"{sf0001}/account_txns.parquet").count()
+    assert spark.table(name + "_stream").count() == n
+
+
+def test_first_seen_on_a_stream(spark, sf001, scratch_dir):
+    from rivulet.plans.joins import first_seen, visit_orders
+    from rivulet.sources.tables import read_table, stream_table
+    visits = stream_table(spark, sf001, "user_visits")
+    orders = read_table(spark, sf001, "order_log")
+    names = first_seen(visit_orders(visits, orders))
+    run_stream(names, f"{scratch_dir}/ck", f"{scratch_dir}/out")
+    from rivulet.plans.joins import FIRST_SEEN_NAMES_SQL
+    assert_same_rows(spark.read.parquet(f"{scratch_dir}/out"), FIRST_SEEN_NAMES_SQL, sf001)
