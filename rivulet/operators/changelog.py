@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.scan import clamped_counts, neighbour, prefix_sums, seq_bucket
+from rivulet.session import stage
 
 ADDS = ("+I", "+U")
 REMOVES = ("-U", "-D")
@@ -110,7 +111,8 @@ def upsert_to_retract(changes: DataFrame, key: str, value: str, seq: str = "seq"
                .when(adds & prev_present & ~F.col(value).eqNullSafe(prev_value), 2)
                .when((F.col(kind) == "-D") & prev_present, 1)
                .otherwise(0))
-    staged = with_prev.withColumn("_e", emitted).withColumn("_old", prev_value)
+    staged = stage(with_prev.withColumn("_e", emitted).withColumn("_old", prev_value)
+                   .drop("_prev"), "upsert_before_images")
     staged = prefix_sums(staged, [key], bucket, [seq], {"_e": F.col("_e")})
     first = F.col("_e_before") + 1
     rows = F.array(
@@ -154,8 +156,9 @@ def sum_changelog(rows: DataFrame, key: str, order: list[str], bucket: Column,
             .when((rows_b > 0) & (rows_a == 0), F.lit("D"))
             .when((rows_b > 0) & (rows_a > 0) & ~before.eqNullSafe(after), F.lit("U")))
     emitted = F.when(kind == "U", 2).when(kind.isNotNull(), 1).otherwise(0)
-    staged = (staged.withColumn("_kind", kind).withColumn("_e", emitted)
-              .withColumn("_tb", before).withColumn("_ta", after))
+    staged = stage(staged.withColumn("_kind", kind).withColumn("_e", emitted)
+                   .withColumn("_tb", before).withColumn("_ta", after)
+                   .select(key, *order, "_kind", "_e", "_tb", "_ta"), "sum_changes")
     staged = prefix_sums(staged, [key], bucket, order, {"_e": F.col("_e")})
     first = F.col("_e_before") + 1
     changes = F.array(
@@ -195,7 +198,8 @@ def retract_sum_changelog(changes: DataFrame, key: str, value: str, seq: str = "
     Columns: ``key, total, _op, _seq``.
     """
     bucket = seq_bucket(seq, bucket_width)
-    counted = clamped_counts(changes, [key, value], bucket, [seq], change_delta(kind))
+    counted = stage(clamped_counts(changes.select(key, value, seq, kind), [key, value], bucket,
+                                   [seq], change_delta(kind)), "retract_matches")
     effect = (F.when(F.col(kind).isin(*ADDS), 1)
               .when(F.col(kind).isin(*REMOVES) & (F.col("count_before") > 0), -1)
               .otherwise(0))
@@ -213,7 +217,8 @@ def upsert_sum_changelog(changes: DataFrame, key: str, value: str, seq: str = "s
     Before-images are restored first (:func:`upsert_to_retract`), so a new value
     replaces the old one instead of adding to it. Columns: ``key, total, _op, _seq``.
     """
-    restored = upsert_to_retract(changes, key, value, seq, kind, bucket_width)
+    restored = stage(upsert_to_retract(changes, key, value, seq, kind, bucket_width),
+                     "restored_changelog")
     return retract_sum_changelog(restored, key, value, "_seq", "_op", bucket_width, total)
 
 
@@ -232,8 +237,10 @@ def validate_retract(changes: DataFrame, row_cols: list[str], name_col: str, seq
     directly preceded by such a ``-U``. Columns: ``seq, name, kind, problem``.
     """
     bucket = seq_bucket(seq, bucket_width)
-    counted = clamped_counts(changes, row_cols, bucket, [seq], change_delta(kind))
-    prev = neighbour(counted, [], bucket, [seq], [kind, name_col], "previous", "_p")
+    counted = stage(clamped_counts(changes, row_cols, bucket, [seq], change_delta(kind)),
+                    "retract_matches")
+    prev = stage(neighbour(counted, [], bucket, [seq], [kind, name_col], "previous", "_p"),
+                 "previous_changes")
     both = neighbour(prev, [], bucket, [seq], [kind, name_col], "next", "_n")
     k = F.col(kind)
     name = F.col(name_col)

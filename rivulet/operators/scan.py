@@ -4,17 +4,26 @@ Changelog semantics are sequential per key: a running total, the previous row, t
 number of copies of a row present before a removal. A plain window partitioned by key
 sorts every row of a key in one task, so one hot key would hold a large share of the
 data in a single task. These helpers split each key's sequence into *buckets* (a seq
-range or a time slice given by the caller), scan inside each ``(key, bucket)`` with a
-window, summarise every bucket in one row, scan those summaries per key (one row per
-bucket, bounded by the key's range, not by its row count), and join the carry back.
-
-All helpers are exact. Keys compare null-safely, so a null key is a key of its own.
+range or a time slice given by the caller, rising with the order), scan inside each
+``(key, bucket)`` with a window, summarise every bucket in one row, scan those
+summaries per key (one row per bucket, bounded by the key's range, not by its row
+count), and join the carry back.
+
+Plan shape: the bucket summaries are aggregated from the windowed rows themselves, so
+the rows are shuffled once per helper (the summary branch reuses that shuffle), and the
+carry is joined back on the same columns the rows are already partitioned by, so only
+the small summary side moves. Keys get non-null surrogate columns (value or a default,
+plus an is-null flag), which keeps null keys as keys of their own without a null-safe
+join condition that would force a re-shuffle.
+
+All helpers are exact. Rows tied in the order are taken in an arbitrary fixed order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _UNBOUNDED = Window.unboundedPreceding
 
@@ -24,14 +33,29 @@ def seq_bucket(col: str, width: int = 1 << 16) -> Column:
     return F.floor(F.col(col) / F.lit(width)).cast("bigint")
 
 
-def _join_on(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols],
-                           *[c for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(renamed[f"_r_{c}"])
-        cond = term if cond is None else cond & term
-    return left.join(renamed, cond, "left").drop(*[f"_r_{c}" for c in cols])
+def _default(dtype: T.DataType) -> Column | None:
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, T.NumericType):
+        return F.lit(0).cast(dtype)
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.lit("1970-01-01").cast(dtype)
+    return None
+
+
+def _with_surrogates(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Add non-null ``_kc<i>``/``_kn<i>`` columns standing for each key, nulls included."""
+    cols: list[str] = []
+    for i, key in enumerate(keys):
+        default = _default(df.schema[key].dataType)
+        value = F.col(key) if default is not None else F.col(key).cast("string")
+        df = (df.withColumn(f"_kc{i}", F.coalesce(value, default if default is not None
+                                                   else F.lit("")))
+              .withColumn(f"_kn{i}", F.col(key).isNull()))
+        cols += [f"_kc{i}", f"_kn{i}"]
+    return df, cols
 
 
 def prefix_sums(df: DataFrame, keys: list[str], bucket: Column, order: list[str],
@@ -39,53 +63,56 @@ def prefix_sums(df: DataFrame, keys: list[str], bucket: Column, order: list[str]
     """Add, per key in ``order``, the sum of each value over all earlier rows (0 for the first).
 
     ``values`` maps an output name to a numeric column; the output column is
-    ``name + suffix``. Rows tied in ``order`` are taken in an arbitrary but fixed order.
+    ``name + suffix``.
     """
     names = list(values)
-    part = keys + ["_bucket"]
-    staged = df.withColumn("_bucket", bucket)
+    staged, kcols = _with_surrogates(df.withColumn("_bucket", bucket), keys)
+    part = kcols + ["_bucket"]
     for name, expr in values.items():
         staged = staged.withColumn(f"_v_{name}", expr)
-    local = Window.partitionBy(*part).orderBy(*order).rowsBetween(_UNBOUNDED, -1)
+    ordered = Window.partitionBy(*part).orderBy(*order)
+    before = ordered.rowsBetween(_UNBOUNDED, -1)
+    staged = staged.withColumn("_rn", F.row_number().over(ordered))
     for name in names:
         staged = staged.withColumn(f"_l_{name}",
-                                   F.coalesce(F.sum(f"_v_{name}").over(local), F.lit(0)))
-    totals = staged.groupBy(*part).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(_UNBOUNDED, -1)
+                                   F.coalesce(F.sum(f"_v_{name}").over(before), F.lit(0)))
+    totals = staged.groupBy(*part).agg(
+        *[F.max_by(F.col(f"_l_{n}") + F.col(f"_v_{n}"), F.col("_rn")).alias(f"_t_{n}")
+          for n in names])
+    earlier = Window.partitionBy(*kcols).orderBy("_bucket").rowsBetween(_UNBOUNDED, -1)
     carry = totals.select(*part, *[F.coalesce(F.sum(f"_t_{n}").over(earlier), F.lit(0))
                                    .alias(f"_c_{n}") for n in names])
-    joined = _join_on(staged, carry, part)
+    joined = staged.join(carry, part, "left")
     for name in names:
-        joined = joined.withColumn(f"{name}{suffix}", F.col(f"_l_{name}") + F.col(f"_c_{name}"))
-    return joined.drop("_bucket", *[f"_{p}_{n}" for p in "vlc" for n in names])
+        joined = joined.withColumn(f"{name}{suffix}",
+                                   F.col(f"_l_{name}") + F.coalesce(F.col(f"_c_{name}"), F.lit(0)))
+    return joined.drop(*part, "_rn", *[f"_{p}_{n}" for p in "vlc" for n in names])
 
 
 def neighbour(df: DataFrame, keys: list[str], bucket: Column, order: list[str],
               cols: list[str], direction: str = "previous", alias: str = "_prev") -> DataFrame:
     """Add struct column ``alias`` holding ``cols`` of the previous (or next) row per key.
 
-    Null for the first (or last) row of a key. Inside a bucket this is ``lag``/``lead``;
-    across buckets the last (first) row of the nearest earlier (later) non-empty bucket
-    is carried from a one-row-per-bucket summary.
+    Null for the first (or last) row of a key. Inside a bucket this is ``lag`` over the
+    order (reversed for ``next``); across buckets the edge row of the nearest earlier
+    (later) non-empty bucket is carried from a one-row-per-bucket summary.
     """
-    part = keys + ["_bucket"]
     forward = direction == "previous"
-    staged = df.withColumn("_bucket", bucket)
+    staged, kcols = _with_surrogates(df.withColumn("_bucket", bucket), keys)
+    part = kcols + ["_bucket"]
     row = F.struct(*[F.col(c) for c in cols])
     ordering = [F.col(c).asc() if forward else F.col(c).desc() for c in order]
     inside = Window.partitionBy(*part).orderBy(*ordering)
     staged = (staged.withColumn("_rn", F.row_number().over(inside))
               .withColumn("_in", F.lag(row).over(inside)))
-    order_key = F.struct(*[F.col(c) for c in order])
-    pick = F.max_by if forward else F.min_by
-    edge = staged.groupBy(*part).agg(pick(row, order_key).alias("_edge"))
-    across = Window.partitionBy(*keys).orderBy(F.col("_bucket").asc() if forward
-                                               else F.col("_bucket").desc())
+    edge = staged.groupBy(*part).agg(F.max_by(row, F.col("_rn")).alias("_edge"))
+    across = Window.partitionBy(*kcols).orderBy(F.col("_bucket").asc() if forward
+                                                else F.col("_bucket").desc())
     carry = edge.select(*part, F.lag("_edge").over(across).alias("_carry"))
-    joined = _join_on(staged, carry, part)
+    joined = staged.join(carry, part, "left")
     return (joined.withColumn(alias, F.when(F.col("_rn") == 1, F.col("_carry"))
                               .otherwise(F.col("_in")))
-            .drop("_bucket", "_rn", "_in", "_carry"))
+            .drop(*part, "_rn", "_in", "_carry"))
 
 
 def clamped_counts(df: DataFrame, keys: list[str], bucket: Column, order: list[str],
@@ -99,27 +126,32 @@ def clamped_counts(df: DataFrame, keys: list[str], bucket: Column, order: list[s
     With ``per_row`` the rows get ``count_before`` (the count each change meets);
     otherwise the result is one row per key with its final ``count``.
     """
-    part = keys + ["_bucket"]
-    staged = df.withColumn("_bucket", bucket).withColumn("_d", delta.cast("bigint"))
-    upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(_UNBOUNDED, 0)
-    staged = staged.withColumn("_s", F.sum("_d").over(upto))
-    summary = staged.groupBy(*part).agg(F.sum("_d").alias("_t"),
-                                        F.least(F.min("_s"), F.lit(0)).alias("_m"))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(_UNBOUNDED, -1)
+    staged, kcols = _with_surrogates(df.withColumn("_bucket", bucket), keys)
+    part = kcols + ["_bucket"]
+    staged = staged.withColumn("_d", delta.cast("bigint"))
+    ordered = Window.partitionBy(*part).orderBy(*order)
+    staged = (staged.withColumn("_rn", F.row_number().over(ordered))
+              .withColumn("_s", F.sum("_d").over(ordered.rowsBetween(_UNBOUNDED, 0))))
+    if per_row:
+        staged = staged.withColumn(
+            "_ml", F.least(F.coalesce(F.min("_s").over(ordered.rowsBetween(_UNBOUNDED, -1)),
+                                      F.lit(0)), F.lit(0)))
+    summary = staged.groupBy(*part).agg(
+        F.max_by("_s", F.col("_rn")).alias("_t"), F.least(F.min("_s"), F.lit(0)).alias("_m"),
+        *[F.first(k).alias(k) for k in keys])
+    earlier = Window.partitionBy(*kcols).orderBy("_bucket").rowsBetween(_UNBOUNDED, -1)
     summary = summary.withColumn("_tb", F.coalesce(F.sum("_t").over(earlier), F.lit(0)))
     summary = summary.withColumn("_lowest", F.col("_tb") + F.col("_m"))
     if not per_row:
-        return (summary.groupBy(*keys)
-                .agg((F.sum("_t") - F.least(F.min("_lowest"), F.lit(0))).alias("count")))
+        return (summary.groupBy(*kcols)
+                .agg(*[F.first(k).alias(k) for k in keys],
+                     (F.sum("_t") - F.least(F.min("_lowest"), F.lit(0))).alias("count"))
+                .drop(*kcols))
     summary = summary.select(*part, "_tb",
                              F.least(F.coalesce(F.min("_lowest").over(earlier), F.lit(0)),
                                      F.lit(0)).alias("_mb"))
-    before = Window.partitionBy(*part).orderBy(*order).rowsBetween(_UNBOUNDED, -1)
-    staged = (staged.withColumn("_sl", F.coalesce(F.sum("_d").over(before), F.lit(0)))
-              .withColumn("_ml", F.least(F.coalesce(F.min("_s").over(before), F.lit(0)),
-                                         F.lit(0))))
-    joined = _join_on(staged, summary, part)
-    s_before = F.col("_tb") + F.col("_sl")
+    joined = staged.join(summary, part, "left")
+    s_before = F.col("_tb") + F.col("_s") - F.col("_d")
     min_before = F.least(F.col("_mb"), F.col("_tb") + F.col("_ml"))
     return (joined.withColumn("count_before", s_before - min_before)
-            .drop("_bucket", "_d", "_s", "_tb", "_mb", "_sl", "_ml"))
+            .drop(*part, "_rn", "_d", "_s", "_tb", "_mb", "_ml"))

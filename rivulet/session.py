@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every rivulet job assumes: adaptive execution for skew and partition
 #: coalescing, UTC as the session zone so zone-less times read as UTC.
@@ -62,3 +62,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once under the checkpoint root and continue from the written table.
+
+    Spark plans a DataFrame as a tree, so a result used by two branches (rows and their
+    per-bucket summary) is computed twice, and operators nested k deep would compute
+    their input 2^k times. Staging cuts the lineage: the input is computed and shuffled
+    once, and a lost executor re-reads the table instead of recomputing the chain.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
