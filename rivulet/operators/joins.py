@@ -48,13 +48,18 @@ def stream_interval_join(left: DataFrame, right: DataFrame, left_key: str, right
     """The same join on two streams, each with an event-time watermark bounding its state.
 
     Zone-less times are converted to instants for the watermark; aliases ``u`` and
-    ``o`` name the sides and ``u_time``/``o_time`` their event instants.
+    ``o`` name the sides and ``u_time``/``o_time`` their event instants. The band-wide
+    time bucket is part of the key here too, so a probe only walks the stored rows of
+    its key within its band, not every row a hot key ever stored.
     """
+    width = _interval_micros(band)
+    lbucket = F.floor(epoch_micros(left_time) / width)
     u = (left.withColumn("u_time", instant(left_time)).withWatermark("u_time", watermark)
-         .alias("u"))
+         .withColumn("_lb", F.explode(F.array(lbucket, lbucket + 1))).alias("u"))
     o = (right.withColumn("o_time", instant(right_time)).withWatermark("o_time", watermark)
-         .alias("o"))
+         .withColumn("_rb", F.floor(epoch_micros(right_time) / width)).alias("o"))
     cond = ((F.col(f"u.{left_key}") == F.col(f"o.{right_key}"))
+            & (F.col("u._lb") == F.col("o._rb"))
             & (F.col("o.o_time") >= F.col("u.u_time"))
             & (F.col("o.o_time") <= F.col("u.u_time") + F.expr(f"INTERVAL {band}")))
     return u.join(o, cond, "inner")
