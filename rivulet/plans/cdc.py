@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import cdc
 from rivulet.session import work_path
-from rivulet.sinks.keyed import keyed_upsert_writer, read_keyed
+from rivulet.sinks.keyed import BUCKET_COL, bucket_aggregate_writer, keyed_upsert_writer, read_keyed
 from rivulet.sinks.tables import write_table
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming.runner import run_stream
@@ -92,7 +92,7 @@ def cdc_insert_replication(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def mirror_feed(spark: SparkSession, feed: DataFrame, base: str, only_table: tuple[str, str] | None,
-                buckets: int = 16) -> DataFrame:
+                buckets: int = 16, on_merged=None) -> DataFrame:
     """Maintain a keyed mirror of the feed's tables under ``base``; returns the key state.
 
     Each micro-batch's key events are merged into a keyed table by log position, with
@@ -104,7 +104,8 @@ def mirror_feed(spark: SparkSession, feed: DataFrame, base: str, only_table: tup
     events = cdc.key_events(changes)
     run_stream(events, f"{base}/_checkpoint", output_mode="append",
                foreach_batch=keyed_upsert_writer(f"{base}/table", ["database", "table", "id"],
-                                                 "pos", ["present", "after"], buckets))
+                                                 "pos", ["present", "after"], buckets,
+                                                 on_merged))
     return read_keyed(spark, f"{base}/table")
 
 
@@ -120,11 +121,30 @@ def cdc_mirror_name_counts(spark: SparkSession, data_dir: str, output: str | Non
                            files_per_batch: int | None = None) -> DataFrame:
     """Live rows per name in the mirrored ``test.test_cdc``; null names form one group.
 
-    Counts come from the maintained mirror, so an update or delete moves the row out of
-    its old name's count.
+    Counts are maintained as changes arrive: each micro-batch that rewrites some of the
+    mirror's hash buckets recounts names in those buckets only, so an update or delete
+    moves its row out of the old name's count. The result sums the per-bucket counts.
     """
-    mirror = cdc_mirror(spark, data_dir, output, files_per_batch)
-    return mirror.groupBy("name").agg(F.count(F.lit(1)).alias("row_count"))
+    base = output or work_path(spark, "cdc_mirror_name_counts")
+    parsed = F.from_json("after", TEST_CDC_SCHEMA)
+
+    def count_names(grouped):
+        return grouped.agg(F.sum(F.when(F.col("present"), 1).otherwise(0)).cast("bigint")
+                           .alias("row_count"))
+
+    live_names = bucket_aggregate_writer(f"{base}/name_counts", ["name"], count_names)
+
+    def on_merged(rewritten, touched):
+        # Delete markers stay in (counting zero) so every touched bucket is rewritten.
+        rows = rewritten.select(BUCKET_COL, parsed["name"].alias("name"), "present")
+        live_names(rows, touched)
+
+    mirror_feed(spark, _feed(spark, data_dir, files_per_batch), base, ("test", "test_cdc"),
+                on_merged=on_merged)
+    counts = spark.read.schema(f"name string, row_count bigint, {BUCKET_COL} int").parquet(
+        f"{base}/name_counts")
+    return (counts.groupBy("name").agg(F.sum("row_count").alias("row_count"))
+            .where(F.col("row_count") > 0))
 
 
 def cdc_multi_table_mirror(spark: SparkSession, data_dir: str, output: str | None = None,

@@ -34,8 +34,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_latest(batch: DataFrame, table_path: str, keys: list[str], order_col: str,
-                 value_cols: list[str], buckets: int = 16, staging_id: int | str = 0) -> None:
-    """Merge ``batch`` into the keyed table at ``table_path`` (created if missing)."""
+                 value_cols: list[str], buckets: int = 16, staging_id: int | str = 0,
+                 on_merged: Callable[[DataFrame, list[int]], None] | None = None) -> None:
+    """Merge ``batch`` into the keyed table at ``table_path`` (created if missing).
+
+    ``on_merged`` is called with the table's rewritten buckets (as read back) and their
+    ids, to maintain tables derived per bucket.
+    """
     spark = batch.sparkSession
     values = [order_col] + [c for c in value_cols if c != order_col]
     latest = (latest_per_key(batch, keys, [order_col], values)
@@ -58,16 +63,37 @@ def merge_latest(batch: DataFrame, table_path: str, keys: list[str], order_col:
         (spark.read.parquet(staging).repartition(len(touched), BUCKET_COL)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET_COL).parquet(table_path))
+        if on_merged is not None:
+            on_merged(spark.read.parquet(table_path).where(F.col(BUCKET_COL).isin(touched)),
+                      touched)
     finally:
         latest.unpersist()
 
 
 def keyed_upsert_writer(table_path: str, keys: list[str], order_col: str,
-                        value_cols: list[str], buckets: int = 16
+                        value_cols: list[str], buckets: int = 16,
+                        on_merged: Callable[[DataFrame, list[int]], None] | None = None
                         ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that merges every micro-batch into a keyed table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch, table_path, keys, order_col, value_cols, buckets, batch_id)
+        merge_latest(batch, table_path, keys, order_col, value_cols, buckets, batch_id,
+                     on_merged)
+    return write
+
+
+def bucket_aggregate_writer(path: str, group_cols: list[str],
+                            aggregate: Callable[[DataFrame], DataFrame]
+                            ) -> Callable[[DataFrame, list[int]], None]:
+    """Maintain ``aggregate`` of the keyed table per bucket and ``group_cols`` at ``path``.
+
+    Called with the rewritten buckets after each merge, it recomputes those buckets'
+    rows and overwrites only their partitions, so replays are idempotent and the work
+    per batch follows the buckets it touched. Readers sum the per-bucket partials.
+    """
+    def write(rewritten: DataFrame, touched: list[int]) -> None:
+        partial = aggregate(rewritten.groupBy(BUCKET_COL, *group_cols))
+        (partial.repartition(len(touched), BUCKET_COL).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(path))
     return write
 
 

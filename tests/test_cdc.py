@@ -94,3 +94,23 @@ def test_hand_built_feed(spark):
     assert normalized[5].type == "delete" and normalized[5].data is None
     assert json.loads(normalized[1].data) == {"id": 1, "name": "one"}
     assert normalized[2].type == "insert" and normalized[1].type == "read"
+
+
+def test_name_counts_drop_emptied_buckets(spark):
+    # A made-up feed: two rows are created in one batch and both deleted in the next.
+    folder = tempfile.mkdtemp(prefix="rivulet-feed-")
+    schema = "pos bigint, topic string, op string, ts_ms bigint, before string, after string"
+
+    def img(i, name):
+        return json.dumps({"id": i, "name": name, "description": "d"})
+    first = [(1, "s.test.test_cdc", "c", 0, None, img(1, "x")),
+             (2, "s.test.test_cdc", "c", 0, None, img(2, "y"))]
+    second = [(3, "s.test.test_cdc", "d", 1, img(1, "x"), None),
+              (4, "s.test.test_cdc", "u", 1, img(2, "y"), img(2, "z"))]
+    for i, rows in enumerate([first, second]):
+        tmp = tempfile.mkdtemp()
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp}/x")
+        import glob
+        shutil.copy(glob.glob(f"{tmp}/x/part-*.parquet")[0], f"{folder}/binlog_changes_{i}.parquet")
+    got = cdc.cdc_mirror_name_counts(spark, folder, files_per_batch=1)
+    assert sorted(map(tuple, got.collect())) == [("z", 1)]
