@@ -45,10 +45,20 @@ def first_seen(names: DataFrame, name_col: str = "name") -> DataFrame:
     return names.where(F.col(name_col).isNotNull()).select(name_col).dropDuplicates([name_col])
 
 
-def first_seen_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Distinct non-null visitor names of the visit-order interval join."""
-    joined = interval_join(spark, data_dir)
-    return _deliver(first_seen(joined), output)
+def first_seen_names(spark: SparkSession, data_dir: str, output: str | None = None,
+                     files_per_batch: int | None = None) -> DataFrame:
+    """Each visitor name of the visit-order interval join, emitted once, the first time seen.
+
+    Visits arrive as a stream and are joined with the complete order table, so every
+    pair is found whatever the batch split; the seen names live in the stream's
+    deduplication state, which never expires, and each name is appended to the sink
+    once. Rerunning with the same ``output`` resumes and never repeats a name.
+    """
+    base = output or work_path(spark, "first_seen_names")
+    visits = stream_table(spark, data_dir, "user_visits", files_per_batch)
+    orders = read_table(spark, data_dir, "order_log")
+    run_stream(first_seen(visit_orders(visits, orders)), f"{base}/_checkpoint", f"{base}/table")
+    return spark.read.parquet(f"{base}/table")
 
 
 def stream_interval_join(spark: SparkSession, data_dir: str, output: str | None = None,

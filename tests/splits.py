@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 
-def split_table(data_dir: str, name: str, parts: int, order_by: str | None = None) -> str:
-    """Copy ``name`` into a new folder as ``parts`` files ``<name>_NNN.parquet``, in order."""
+def split_table(data_dir: str, name: str, parts: int, order_by: str | None = None,
+                also: tuple[str, ...] = ()) -> str:
+    """Copy ``name`` into a new folder as ``parts`` files ``<name>_NNN.parquet``, in order,
+    with the tables named in ``also`` copied whole beside it."""
     table = pq.read_table(f"{data_dir}/{name}.parquet")
     if order_by:
         table = table.take(pc.sort_indices(table, sort_keys=[(order_by, "ascending")]))
@@ -18,4 +21,6 @@ def split_table(data_dir: str, name: str, parts: int, order_by: str | None = Non
     for i in range(parts):
         chunk = table.slice(i * step, step)
         pq.write_table(chunk, f"{out}/{name}_{i:03d}.parquet")
+    for other in also:
+        shutil.copy(f"{data_dir}/{other}.parquet", f"{out}/{other}.parquet")
     return out
