@@ -96,13 +96,11 @@ def approx_tumbling_report(rows: DataFrame, time_col: str, size: str,
                     "total_amount", "order_nums"))
 
 
-def arrival_watermark(rows: DataFrame, event_col: str, arrival_col: str, delay: str,
-                      bucket: str = "1 second", out_col: str = "watermark") -> DataFrame:
-    """Attach the event-time watermark each row meets on arrival.
-
-    Rows arrive in ``arrival_col`` order and rows with equal arrival time arrive together.
-    The watermark a row meets is the largest ``event_col`` among rows that arrived
-    strictly earlier, minus ``delay``; null when nothing arrived earlier.
+def arrival_marks(rows: DataFrame, event_col: str, arrival_col: str, delay: str,
+                  bucket: str = "1 second") -> DataFrame:
+    """The event-time watermark in force at each distinct arrival time: ``_a`` (arrival,
+    epoch microseconds) and ``_mark`` (largest event time, in microseconds, among rows
+    that arrived strictly earlier, minus ``delay``; null for the first arrival).
 
     This is a prefix maximum over arrival order, computed without a global sort: the
     distinct arrival times are grouped into ``bucket``-wide slices of arrival time; a
@@ -112,22 +110,67 @@ def arrival_watermark(rows: DataFrame, event_col: str, arrival_col: str, delay:
     """
     bucket_us = _interval_micros(bucket)
     delay_us = _interval_micros(delay)
-    a_us = epoch_micros(arrival_col)
-    arrivals = (rows.groupBy(a_us.alias("_a"))
+    arrivals = (rows.groupBy(epoch_micros(arrival_col).alias("_a"))
                 .agg(F.max(epoch_micros(event_col)).alias("_tmax"))
                 .withColumn("_b", F.floor(F.col("_a") / bucket_us)))
     in_slice = Window.partitionBy("_b").orderBy("_a").rowsBetween(Window.unboundedPreceding, -1)
     slices = arrivals.groupBy("_b").agg(F.max("_tmax").alias("_bmax"))
     earlier_slices = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select("_b", F.max("_bmax").over(earlier_slices).alias("_before"))
-    marks = (arrivals.select("_a", "_b", F.max("_tmax").over(in_slice).alias("_within"))
-             .join(slices, "_b")
-             .select("_a", F.greatest("_within", "_before").alias("_mark")))
-    return (rows.join(marks, a_us == F.col("_a"), "left")
-            .withColumn(out_col, ntz_from_micros(F.col("_mark") - delay_us))
+    return (arrivals.select("_a", "_b", F.max("_tmax").over(in_slice).alias("_within"))
+            .join(slices, "_b")
+            .select("_a", (F.greatest("_within", "_before") - delay_us).alias("_mark")))
+
+
+def with_watermark_column(rows: DataFrame, marks: DataFrame, arrival_col: str,
+                          out_col: str = "watermark") -> DataFrame:
+    """Attach to each row the watermark of its arrival time from :func:`arrival_marks`."""
+    return (rows.join(marks, epoch_micros(arrival_col) == F.col("_a"), "left")
+            .withColumn(out_col, ntz_from_micros(F.col("_mark")))
             .drop("_a", "_mark"))
 
 
+def arrival_watermark(rows: DataFrame, event_col: str, arrival_col: str, delay: str,
+                      bucket: str = "1 second", out_col: str = "watermark") -> DataFrame:
+    """Attach the event-time watermark each row meets on arrival (see :func:`arrival_marks`).
+
+    Rows arrive in ``arrival_col`` order and rows with equal arrival time arrive together.
+    """
+    marks = arrival_marks(rows, event_col, arrival_col, delay, bucket)
+    return with_watermark_column(rows, marks, arrival_col, out_col)
+
+
+def late_by_arrival(rows: DataFrame, event_col: str, arrival_col: str, delay: str,
+                    size: str, out_col: str = "late") -> DataFrame:
+    """Flag rows whose tumbling window had closed when they arrived.
+
+    A row is late when some row that arrived strictly earlier had an event time at least
+    ``delay`` past the end of the row's window. For window ``k`` that holds whenever the
+    earliest arrival among rows with event time ``>= end(k) + delay`` precedes the row's
+    arrival. Those earliest arrivals come from one small table with a row per window
+    (a suffix minimum over window indices), so the rows are only joined with a table
+    bounded by the time span, which adaptive execution broadcasts after measuring it;
+    the rows themselves are not shuffled.
+    """
+    size_us = _interval_micros(size)
+    delay_us = _interval_micros(delay)
+    t = epoch_micros(event_col)
+    window_index = F.floor(t / size_us)
+    # The last window a row closes: the largest k with end(k) + delay <= t.
+    closes_up_to = F.floor((t - delay_us) / size_us) - 1
+    closers = (rows.groupBy(closes_up_to.alias("_k"))
+               .agg(F.min(epoch_micros(arrival_col)).alias("_first")))
+    windows = rows.select(window_index.alias("_k")).distinct().withColumn(
+        "_first", F.lit(None).cast("bigint"))
+    later = Window.orderBy(F.col("_k").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    thresholds = (closers.unionByName(windows).groupBy("_k").agg(F.min("_first").alias("_first"))
+                  .select("_k", F.min("_first").over(later).alias("_closed_at")))
+    return (rows.join(thresholds, window_index == F.col("_k"), "left")
+            .withColumn(out_col, F.coalesce(F.col("_closed_at") < epoch_micros(arrival_col),
+                                            F.lit(False)))
+            .drop("_k", "_closed_at"))
+
+
 def is_late(time_col: str, size: str, watermark_col: str = "watermark") -> Column:
     """True when the row's tumbling window has closed: its end is at or before the watermark."""
     size_us = _interval_micros(size)

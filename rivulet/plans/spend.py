@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.windows import (approx_tumbling_report, arrival_watermark, is_late,
-                                       tumbling_report)
+from rivulet.operators.windows import (approx_tumbling_report, arrival_marks, late_by_arrival,
+                                       tumbling_report, with_watermark_column)
 from rivulet.session import work_path
 from rivulet.sinks.tables import write_table
 from rivulet.sources.tables import read_table, stream_table
@@ -55,9 +55,9 @@ def approx_hourly_order_report(spark: SparkSession, data_dir: str,
     return _deliver(approx_tumbling_report(orders, "ts", "1 hour"), output)
 
 
-def _orders_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def _orders_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "order_log")
-    return arrival_watermark(orders, "ts", "ingest_ts", "3 seconds")
+    return late_by_arrival(orders, "ts", "ingest_ts", "3 seconds", "5 seconds")
 
 
 def stream_order_window_report(spark: SparkSession, data_dir: str,
@@ -69,8 +69,7 @@ def stream_order_window_report(spark: SparkSession, data_dir: str,
     rows are left out and every window holding an on-time row is reported once.
     :func:`spend_report_stream` runs the report as a Structured Streaming query.
     """
-    marked = _orders_with_watermark(spark, data_dir)
-    on_time = marked.where(~is_late("ts", "5 seconds"))
+    on_time = _orders_with_lateness(spark, data_dir).where(~F.col("late"))
     return _deliver(tumbling_report(on_time, "ts", "5 seconds"), output)
 
 
@@ -89,10 +88,13 @@ def spend_report_stream(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def late_order_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Side output of the streaming spend report: the rows it drops as late, with their watermark."""
-    marked = _orders_with_watermark(spark, data_dir)
-    late = marked.where(is_late("ts", "5 seconds")).select(*ORDER_COLUMNS, "watermark")
-    return _deliver(late, output)
+    """Side output of the streaming spend report: the rows it drops as late, with the
+    watermark each met on arrival (computed over all orders, attached to late rows only)."""
+    orders = read_table(spark, data_dir, "order_log")
+    late = (late_by_arrival(orders, "ts", "ingest_ts", "3 seconds", "5 seconds")
+            .where(F.col("late")).select(*ORDER_COLUMNS))
+    marks = arrival_marks(orders, "ts", "ingest_ts", "3 seconds")
+    return _deliver(with_watermark_column(late, marks, "ingest_ts"), output)
 
 
 def product_amount_sum(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

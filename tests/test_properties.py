@@ -140,3 +140,20 @@ def test_interval_join(spark, left, right):
     want = sorted((i, j) for i, (ku, su) in enumerate(left) for j, (ko, so) in enumerate(right)
                   if ku is not None and ku == ko and su <= so <= su + 300)
     assert got == want
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 30_000), st.integers(0, 20)), min_size=1, max_size=30),
+       st.sampled_from([0, 1, 3]))
+def test_late_by_arrival(spark, body, delay):
+    from rivulet.operators.windows import late_by_arrival
+    rows = [(i, _t(ev), _t(arr * 700)) for i, (ev, arr) in enumerate(body)]
+    df = _frame(spark, rows, "id int, ts timestamp_ntz, arrived timestamp_ntz")
+    got = {r.id: r.late for r in
+           late_by_arrival(df, "ts", "arrived", f"{delay} seconds", "5 seconds").collect()}
+    for i, ts, arrived in rows:
+        earlier = [t for _, t, a in rows if a < arrived]
+        mark = max(earlier) - dt.timedelta(seconds=delay) if earlier else None
+        start = dt.datetime(2026, 3, 2) + dt.timedelta(
+            seconds=((ts - dt.datetime(2026, 3, 2)).total_seconds() // 5) * 5)
+        assert got[i] == (mark is not None and start + dt.timedelta(seconds=5) <= mark)
