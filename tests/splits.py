@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
+import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -18,9 +20,13 @@ def split_table(data_dir: str, name: str, parts: int, order_by: str | None = Non
         table = table.take(pc.sort_indices(table, sort_keys=[(order_by, "ascending")]))
     out = tempfile.mkdtemp(prefix=f"rivulet-split-{name}-")
     step = -(-table.num_rows // parts)
+    start = time.time() - 3600
     for i in range(parts):
         chunk = table.slice(i * step, step)
-        pq.write_table(chunk, f"{out}/{name}_{i:03d}.parquet")
+        path = f"{out}/{name}_{i:03d}.parquet"
+        pq.write_table(chunk, path)
+        # A file stream reads files in modification-time order: make it the log order.
+        os.utime(path, (start + i, start + i))
     for other in also:
         shutil.copy(f"{data_dir}/{other}.parquet", f"{out}/{other}.parquet")
     return out

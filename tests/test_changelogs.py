@@ -179,3 +179,9 @@ def test_upsert_sum_changelog_replaces(spark):
                  key=lambda r: (r[0], r[3]))
     assert got == [("Alice", 12, "+I", 1), ("Alice", 12, "-D", 2), ("Alice", 100, "+I", 3),
                    ("Bob", 5, "+I", 1)]
+
+
+def test_repeat_rows_in_chunks(spark):
+    df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 3)], "k string, count bigint")
+    got = collections.Counter(r.k for r in cl.repeat_rows(df, chunk=3).collect())
+    assert got == {"a": 7, "b": 1, "c": 3}

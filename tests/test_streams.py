@@ -52,3 +52,33 @@ def test_restart_does_not_repeat_revisions(spark, sf001, scratch_dir):
 def test_changelog_streams_on_odd_rows(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same_rows(job(spark, odd), sql, odd)
+
+
+def _resume(spark, job, sf_dir, table, order, scratch, **kwargs):
+    """Run ``job`` over the first files, add the rest, run again from the same checkpoint."""
+    import glob
+    import os
+    import shutil
+    parts = split_table(sf_dir, table, 4, order_by=order)
+    live = os.path.join(scratch, "input")
+    os.makedirs(live)
+    files = sorted(glob.glob(f"{parts}/{table}_*.parquet"))
+    for path in files[:2]:
+        shutil.copy2(path, live)
+    job(spark, live, f"{scratch}/out", files_per_batch=1, **kwargs)
+    for path in files[2:]:
+        shutil.copy2(path, live)
+    return job(spark, live, f"{scratch}/out", files_per_batch=1, **kwargs)
+
+
+@pytest.mark.parametrize("job,table,order,sql,extra", [
+    (streams.stream_retract_sum, "score_changes", "seq", changelogs.RETRACT_SUM_SQL, {}),
+    (streams.stream_upsert_sum, "score_upserts", "seq", changelogs.UPSERT_SUM_SQL, {}),
+    (streams.stream_running_sum_changelog, "order_log", "ingest_ts",
+     changelogs.RUNNING_SUM_CHANGELOG_SQL, {}),
+    (streams.stream_small_then_large_alerts, "account_txns", "ts", alerts.SMALL_THEN_LARGE_SQL,
+     {"lateness": "3 days"}),
+], ids=["retract_sum", "upsert_sum", "running_sum", "small_then_large"])
+def test_resume_with_new_files(spark, sf001, scratch_dir, job, table, order, sql, extra):
+    got = _resume(spark, job, sf001, table, order, scratch_dir, **extra)
+    assert_same_rows(got, sql, sf001)
