@@ -1,11 +1,12 @@
 """Per-account payment alerts (``account_txns``).
 
-``transaction_alerts`` is the packaged job: one alert per payment carrying the account
-id. Its detector keeps no state and reads no threshold, so the alert is a projection of
-each payment; no shuffle by account is needed, and a hot account never lands in one task.
+``transaction_alerts`` emits one alert per payment carrying the account id (it also
+runs from the command line: ``python -m rivulet transaction_alerts``). The alert keeps
+no state and reads no threshold, so it is a projection of each payment; no shuffle by
+account is needed, and a hot account never lands in one task.
 
-``small_then_large_alerts`` is the rule the detector's constants describe: a payment
-under 1.00 directly followed, within a minute, by one over 500.00 on the same account.
+``small_then_large_alerts`` flags a payment under 1.00 directly followed, within a
+minute, by one over 500.00 on the same account.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from rivulet.sinks.tables import write_table
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming.runner import run_stream
 
-#: The detector's thresholds: a small payment is under 1.00, a large one over 500.00,
-#: and the large one must follow within one minute.
+#: Alert thresholds: a small payment is under 1.00, a large one over 500.00, and the
+#: large one must follow within one minute.
 SMALL_AMOUNT = 1.00
 LARGE_AMOUNT = 500.00
 ONE_MINUTE_MS = 60 * 1000

@@ -155,7 +155,7 @@ def cdc_multi_table_mirror(spark: SparkSession, data_dir: str, output: str | Non
     return state.where("present").select("database", "table", "id", F.col("after").alias("row"))
 
 
-# Reference SQL over the raw tables (DuckDB dialect).
+# The same results as plain SQL over the raw tables (DuckDB dialect), used by the tests.
 
 _CHANGES = """
 WITH changes AS (

@@ -103,7 +103,7 @@ def running_sum_changelog(spark: SparkSession, data_dir: str,
     return _deliver(result, output)
 
 
-# Reference SQL over the raw tables (DuckDB dialect).
+# The same results as plain SQL over the raw tables (DuckDB dialect), used by the tests.
 
 _RETRACT_COUNTS = """
 WITH c AS (SELECT DISTINCT seq, name, score, kind FROM score_changes),

@@ -166,7 +166,7 @@ def proctime_projection(spark: SparkSession, data_dir: str, output: str | None =
     return spark.read.parquet(f"{base}/table")
 
 
-# Reference SQL over the raw tables (DuckDB dialect), one statement per report.
+# The same results as plain SQL over the raw tables (DuckDB dialect), used by the tests.
 
 WINDOW_REPORT_5S_SQL = """
 SELECT make_timestamp((epoch_us(ts) // 5000000) * 5000000) AS window_start,

@@ -101,7 +101,7 @@ def windowed_word_count(spark: SparkSession, data_dir: str, output: str | None =
     return latest_per_key(log, ["window_start", "word"], ["batch_id"], ["count"])
 
 
-# Reference SQL over the raw tables (DuckDB dialect).
+# The same results as plain SQL over the raw tables (DuckDB dialect), used by the tests.
 
 _WORD_TOKENS = "list_filter(regexp_split_to_array(lower(line), '[^a-z0-9_]+'), lambda x: x <> '')"
 _SPACE_TOKENS = ("CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[] "

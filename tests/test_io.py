@@ -73,12 +73,12 @@ def test_text_lines_stream(spark, scratch_dir):
     src = f"{scratch_dir}/lines"
     os.makedirs(src)
     with open(f"{src}/a.txt", "w") as fh:
-        fh.write("Hello Flink\nhello\n")
+        fh.write("Hello Spark\nhello\n")
     counts = count_words(stream_text_lines(spark, src))
     run_stream(counts, f"{scratch_dir}/ck", output_mode="complete",
                foreach_batch=lambda df, _id: df.write.mode("overwrite").parquet(f"{scratch_dir}/o"))
     got = {r.word: r["count"] for r in spark.read.parquet(f"{scratch_dir}/o").collect()}
-    assert got == {"hello": 2, "flink": 1}
+    assert got == {"hello": 2, "spark": 1}
 
 
 def test_jdbc_append_and_upsert(spark, scratch_dir):
