@@ -18,12 +18,13 @@ JOB_MODULES = [spend, text, changelogs, streams, cdc, shaping, joins, alerts, me
 
 
 def jobs() -> dict[str, object]:
-    """Every public job function of the plan modules, by name."""
+    """Every public job of the plan modules, by name: ``fn(spark, data_dir, output, ...)``."""
     found = {}
     for module in JOB_MODULES:
         for name, fn in vars(module).items():
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == \
-                    module.__name__ and fn.__code__.co_varnames[:2] == ("spark", "data_dir"):
+            if (callable(fn) and not name.startswith("_")
+                    and getattr(fn, "__module__", "") == module.__name__
+                    and fn.__code__.co_varnames[:3] == ("spark", "data_dir", "output")):
                 found[name] = fn
     return found
 
