@@ -18,7 +18,8 @@ from rivulet.operators.windows import (approx_tumbling_report, arrival_marks, la
 from rivulet.session import work_path
 from rivulet.sinks.tables import write_table
 from rivulet.sources.tables import read_table, stream_table
-from rivulet.streaming.reports import run_window_report_stream
+from rivulet.streaming.reports import (arrival_report_writer, flush_arrival_report,
+                                      read_arrival_report, run_window_report_stream)
 from rivulet.streaming.runner import run_stream
 
 ORDER_COLUMNS = ["order_id", "user_id", "product", "amount", "ts", "ingest_ts"]
@@ -60,15 +61,28 @@ def _orders_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_by_arrival(orders, "ts", "ingest_ts", "3 seconds", "5 seconds")
 
 
-def stream_order_window_report(spark: SparkSession, data_dir: str,
-                               output: str | None = None) -> DataFrame:
-    """The streaming spend report's final result: 5 s windows, 3 s watermark, late rows dropped.
+def stream_order_window_report(spark: SparkSession, data_dir: str, output: str | None = None,
+                               files_per_batch: int | None = None) -> DataFrame:
+    """The streaming spend report: 5 s event-time windows, 3 s watermark, late rows dropped.
 
-    Orders arrive by ``ingest_ts``. A row is late when its window ended at or before the
-    watermark it met on arrival (the largest event time seen earlier, minus 3 s); late
-    rows are left out and every window holding an on-time row is reported once.
-    :func:`spend_report_stream` runs the report as a Structured Streaming query.
+    Orders are read as a stream in arrival order. A row's watermark is the largest event
+    time among rows that arrived before it, minus 3 s, kept exactly across and inside
+    micro-batches (:func:`rivulet.streaming.reports.arrival_report_writer`); a row whose
+    window ended at or before it is dropped to the ``late`` table. Each window is
+    appended once when the watermark passes its end, and the windows still open at the
+    end of input are flushed. Rerunning with the same ``output`` resumes from the
+    checkpoint; replayed batches rewrite their own files.
     """
+    base = output or work_path(spark, "stream_order_window_report")
+    orders = stream_table(spark, data_dir, "order_log", files_per_batch)
+    run_stream(orders, f"{base}/_checkpoint", foreach_batch=arrival_report_writer(base))
+    flush_arrival_report(spark, base)
+    return read_arrival_report(spark, base)
+
+
+def order_window_report_by_arrival(spark: SparkSession, data_dir: str,
+                                   output: str | None = None) -> DataFrame:
+    """The same result as :func:`stream_order_window_report`, computed on the bounded table."""
     on_time = _orders_with_lateness(spark, data_dir).where(~F.col("late"))
     return _deliver(tumbling_report(on_time, "ts", "5 seconds"), output)
 

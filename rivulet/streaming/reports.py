@@ -18,7 +18,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.time import instant, ntz_of_instant
+from rivulet.functions.time import (epoch_micros, instant, ntz_from_micros, ntz_of_instant,
+                                    tumble_start)
+from rivulet.operators import windows
+from rivulet.sinks.keyed import path_exists
 from rivulet.streaming.runner import run_stream
 
 END_MARKER_TIME = dt.datetime(9999, 1, 1)
@@ -57,3 +60,112 @@ def run_window_report_stream(spark: SparkSession, orders_stream: DataFrame, base
     spark.createDataFrame([marker], schema).write.mode("append").parquet(marker_dir)
     run_stream(report, f"{base}/_checkpoint", f"{base}/table")
     return spark.read.parquet(f"{base}/table")
+
+
+# Exact per-row watermark, micro-batch by micro-batch ----------------------------------
+
+def _max_before(spark: SparkSession, base: str, batch_id: int | None) -> int | None:
+    """Largest event time (microseconds) over all batches before ``batch_id`` (all if None)."""
+    if not path_exists(spark, f"{base}/marks"):
+        return None
+    marks = spark.read.schema("max_us bigint, batch_id bigint").parquet(f"{base}/marks")
+    if batch_id is not None:
+        marks = marks.where(F.col("batch_id") < batch_id)
+    return marks.agg(F.max("max_us")).first()[0]
+
+
+def arrival_report_writer(base: str, time_col: str = "ts", arrival_col: str = "ingest_ts",
+                          size: str = "5 seconds", delay: str = "3 seconds",
+                          product_col: str = "product", amount_col: str = "amount"):
+    """A ``foreachBatch`` function for the spend report under the per-row arrival watermark.
+
+    A row's watermark is the largest event time among rows that arrived strictly
+    earlier, minus ``delay``: earlier micro-batches contribute one stored number each,
+    earlier arrivals inside the batch come from :func:`arrival_marks`. Late rows go to
+    ``base/late``; on-time rows add per-(window, product) partials to ``base/partials``;
+    windows whose end the watermark passed during the batch are emitted to
+    ``base/windows`` once. Every output is written under its batch id, so a replayed
+    batch rewrites the same files. Batches must follow arrival order and keep rows of
+    one arrival time together, as a source read in arrival order does.
+    """
+    size_us = windows._interval_micros(size)
+    delay_us = windows._interval_micros(delay)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            before = _max_before(spark, base, batch_id)
+            marks = windows.arrival_marks(batch, time_col, arrival_col, "0 seconds")
+            rows = batch.join(marks, epoch_micros(arrival_col) == F.col("_a"), "left")
+            seen = (F.greatest(F.col("_mark"), F.lit(before)) if before is not None
+                    else F.col("_mark"))
+            t = epoch_micros(time_col)
+            window_end = t - F.pmod(t, F.lit(size_us)) + size_us
+            rows = (rows.withColumn("_w", seen - delay_us)
+                    .withColumn("_late", F.coalesce(window_end <= F.col("_w"), F.lit(False))))
+            (rows.where("_late").drop("_a", "_mark", "_late")
+             .withColumn("watermark", ntz_from_micros(F.col("_w"))).drop("_w")
+             .write.mode("overwrite").parquet(f"{base}/late/batch_id={batch_id}"))
+            (rows.where(~F.col("_late"))
+             .groupBy(tumble_start(time_col, size).alias("window_start"), F.col(product_col))
+             .agg(F.sum(amount_col).alias("_amount"), F.count(F.lit(1)).alias("_rows"))
+             .write.mode("overwrite").parquet(f"{base}/partials/batch_id={batch_id}"))
+            batch_max = batch.agg(F.max(t)).first()[0]
+            newest = max(v for v in (before, batch_max) if v is not None) if (
+                before is not None or batch_max is not None) else None
+            spark.createDataFrame([(newest,)], "max_us bigint").write.mode("overwrite").parquet(
+                f"{base}/marks/batch_id={batch_id}")
+            if newest is not None:
+                low = None if before is None else before - delay_us
+                _emit_windows(spark, base, batch_id, batch_id, low, newest - delay_us,
+                              size_us, product_col)
+        finally:
+            batch.unpersist()
+    return write
+
+
+def _emit_windows(spark: SparkSession, base: str, out_id: int, upto_batch: int | None,
+                  low: int | None, high: int | None, size_us: int, product_col: str) -> None:
+    """Write, as ``windows/batch_id=<out_id>``, the report rows of windows whose end lies
+    in ``(low, high]``, from the partials of batches up to ``upto_batch``."""
+    partials = (spark.read.schema(f"window_start timestamp_ntz, {product_col} string, "
+                                  "_amount bigint, _rows bigint, batch_id bigint")
+                .parquet(f"{base}/partials"))
+    if upto_batch is not None:
+        partials = partials.where(F.col("batch_id") <= upto_batch)
+    end = epoch_micros("window_start") + size_us
+    if low is not None:
+        partials = partials.where(end > low)
+    if high is not None:
+        partials = partials.where(end <= high)
+    per_window = (partials.groupBy("window_start", product_col)
+                  .agg(F.sum("_amount").alias("_amount"), F.sum("_rows").alias("_rows"))
+                  .groupBy("window_start")
+                  .agg(F.count(product_col).alias("product_count"),
+                       F.sum("_amount").alias("total_amount"),
+                       F.sum("_rows").alias("order_nums")))
+    per_window.write.mode("overwrite").parquet(f"{base}/windows/batch_id={out_id}")
+
+
+FLUSH_BATCH = -1
+
+
+def flush_arrival_report(spark: SparkSession, base: str, delay: str = "3 seconds",
+                         size: str = "5 seconds", product_col: str = "product") -> None:
+    """End of input: emit every window the watermark has not passed yet.
+
+    Written as its own folder, overwritten when run again, so it never duplicates.
+    """
+    if not path_exists(spark, f"{base}/partials"):
+        return
+    newest = _max_before(spark, base, None)
+    low = None if newest is None else newest - windows._interval_micros(delay)
+    _emit_windows(spark, base, FLUSH_BATCH, None, low, None, windows._interval_micros(size),
+                  product_col)
+
+
+def read_arrival_report(spark: SparkSession, base: str) -> DataFrame:
+    return (spark.read.schema("window_start timestamp_ntz, product_count bigint, "
+                              "total_amount bigint, order_nums bigint, batch_id bigint")
+            .parquet(f"{base}/windows").drop("batch_id"))

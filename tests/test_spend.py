@@ -16,6 +16,7 @@ CASES = [
     (spend.order_window_report, spend.WINDOW_REPORT_5S_SQL),
     (spend.hourly_order_report, spend.WINDOW_REPORT_HOURLY_SQL),
     (spend.stream_order_window_report, spend.STREAM_WINDOW_REPORT_SQL),
+    (spend.order_window_report_by_arrival, spend.STREAM_WINDOW_REPORT_SQL),
     (spend.late_order_rows, spend.LATE_ORDER_ROWS_SQL),
     (spend.product_amount_sum, spend.PRODUCT_AMOUNT_SUM_SQL),
     (spend.inline_values_sum, spend.INLINE_VALUES_SUM_SQL),
@@ -101,3 +102,44 @@ def test_proctime_projection_stream(spark, sf0001):
     assert got.count() == total
     assert got.where("user_action_time IS NULL OR NOT _add").count() == 0
     assert got.columns == ["product", "amount", "user_action_time", "_add"]
+
+
+def _split_on_arrival(data_dir: str, parts: int) -> str:
+    """Order rows by arrival and cut them into files without splitting an arrival time."""
+    import os
+    import tempfile
+    import time
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    table = pq.read_table(f"{data_dir}/order_log.parquet")
+    table = table.take(pc.sort_indices(table, sort_keys=[("ingest_ts", "ascending")]))
+    arrivals = table.column("ingest_ts").to_pylist()
+    out = tempfile.mkdtemp(prefix="rivulet-arrivals-")
+    start, step, cut, t0 = 0, len(arrivals) // parts, [], time.time() - 3600
+    for i in range(1, parts):
+        k = max(i * step, start + 1)
+        while k < len(arrivals) and arrivals[k] == arrivals[k - 1]:
+            k += 1
+        cut.append(k)
+        start = k
+    bounds = [0] + cut + [len(arrivals)]
+    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        path = f"{out}/order_log_{i:03d}.parquet"
+        pq.write_table(table.slice(lo, hi - lo), path)
+        os.utime(path, (t0 + i, t0 + i))
+    return out
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_stream_report_exact_over_batches(spark, sf001, scratch_dir, parts):
+    folder = _split_on_arrival(sf001, parts)
+    got = spend.stream_order_window_report(spark, folder, f"{scratch_dir}/run", files_per_batch=1)
+    assert_same_rows(got, spend.STREAM_WINDOW_REPORT_SQL, sf001)
+    late = spark.read.parquet(f"{scratch_dir}/run/late").drop("batch_id")
+    assert_same_rows(late.select("order_id", "user_id", "product", "amount", "ts", "ingest_ts",
+                                 "watermark"), spend.LATE_ORDER_ROWS_SQL, sf001)
+    n = got.count()
+    again = spend.stream_order_window_report(spark, folder, f"{scratch_dir}/run",
+                                             files_per_batch=1)
+    assert again.count() == n
