@@ -10,9 +10,11 @@ table: the latest revision per key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.plans.alerts import LARGE_AMOUNT, ONE_MINUTE_MS, SMALL_AMOUNT
 from rivulet.session import work_path
+from rivulet.sinks.keyed import keyed_upsert_writer, read_keyed
 from rivulet.sinks.tables import batch_log_writer, latest_per_key, read_batch_log
 from rivulet.sources.tables import stream_table
 from rivulet.streaming import stateful
@@ -50,12 +52,23 @@ def stream_retract_sum(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_upsert_sum(spark: SparkSession, data_dir: str, output: str | None = None,
                       files_per_batch: int | None = None) -> DataFrame:
-    """Sum per name over the upsert changelog stream; state holds each name's last row."""
+    """Sum per name over the upsert changelog stream; the state holds each name's last row.
+
+    Each micro-batch keeps its last change per name (``max_by`` on the position, merged
+    map-side, so a hot name costs one row per task) and merges it into a keyed state
+    table by position: an older redelivered change never replaces a newer one, and the
+    replaced row is the before-image the new one retracts. The total is the present
+    row's score.
+    """
     base = output or work_path(spark, "stream_upsert_sum")
     changes = stream_table(spark, data_dir, "score_upserts", files_per_batch)
-    totals = stateful.upsert_sum_stream(changes, "name", "score")
-    run_stream(totals, f"{base}/_checkpoint", foreach_batch=batch_log_writer(f"{base}/updates"))
-    return _final_totals(spark, f"{base}/updates", "name", "string")
+    rows = changes.select("name", "seq", F.col("kind").isin("+I", "+U").alias("present"),
+                          "score")
+    run_stream(rows, f"{base}/_checkpoint",
+               foreach_batch=keyed_upsert_writer(f"{base}/state", ["name"], "seq",
+                                                 ["present", "score"]))
+    state = read_keyed(spark, f"{base}/state")
+    return state.where("present").select("name", F.col("score").cast("bigint").alias("total"))
 
 
 def stream_small_then_large_alerts(spark: SparkSession, data_dir: str, output: str | None = None,

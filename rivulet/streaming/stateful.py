@@ -137,42 +137,6 @@ def retract_sum_stream(changes: DataFrame, key: str, value: str, seq: str = "seq
         step, out_schema, RETRACT_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-# Upsert changelog sum ----------------------------------------------------------------
-
-UPSERT_STATE = "present boolean, score int, last_seq long"
-
-
-def upsert_sum_stream(changes: DataFrame, key: str, value: str, seq: str = "seq",
-                      kind: str = "kind") -> DataFrame:
-    """Per-key sum over an upsert changelog stream: the last change per key decides.
-
-    State per key: whether it is present, its value and the last applied position, i.e.
-    the before-image the next change replaces. Output rows ``key, total, present,
-    last_seq`` for every touched key.
-    """
-    key_type = changes.schema[key].dataType.simpleString()
-    out_schema = f"{key} {key_type}, total long, present boolean, last_seq long"
-
-    def step(group_key, pdfs, state: GroupState):
-        batch = _frame(pdfs)
-        if batch.empty:
-            return
-        present, score, last_seq = state.get if state.exists else (False, None, -(1 << 62))
-        batch = batch[batch[seq] > last_seq]
-        if batch.empty:
-            return
-        last = batch.loc[batch[seq].idxmax()]
-        present = last[kind] in _ADDS
-        score = None if (not present or pd.isna(last[value])) else int(last[value])
-        last_seq = int(last[seq])
-        state.update((present, score, last_seq))
-        yield pd.DataFrame({key: [group_key[0]], "total": pd.array([score], dtype="Int64"),
-                            "present": [present], "last_seq": [last_seq]})
-
-    return changes.groupBy(key).applyInPandasWithState(
-        step, out_schema, UPSERT_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
 # Small-then-large payment alerts -----------------------------------------------------
 
 ALERT_STATE_SCHEMA = "txns array<long>, amounts array<double>, ts_ms array<long>"
