@@ -128,7 +128,7 @@ def upsert_to_retract(changes: DataFrame, key: str, value: str, seq: str = "seq"
 
 def sum_changelog(rows: DataFrame, key: str, order: list[str], bucket: Column,
                   d_rows: Column, d_nn: Column, d_sum: Column,
-                  total: str = "total") -> DataFrame:
+                  total: str = "total", offsets: dict[str, Column] | None = None) -> DataFrame:
     """Changelog of a grouped sum, given each row's effect on its group.
 
     Each input row changes its key's group by ``d_rows`` rows, ``d_nn`` non-null values
@@ -142,25 +142,35 @@ def sum_changelog(rows: DataFrame, key: str, order: list[str], bucket: Column,
 
     ``_seq`` numbers a key's emitted rows 1, 2, 3, ...  ``bucket`` slices each key's
     order so that a hot key is scanned in many tasks.
+
+    ``offsets`` (``rows``, ``nn``, ``sum``, ``emitted``: per-row columns, constant per
+    key) start each key from an earlier state, as a stream does for each micro-batch.
     Columns: ``key, total, _op, _seq``.
     """
-    staged = prefix_sums(rows.withColumn("_dr", d_rows).withColumn("_dn", d_nn)
-                         .withColumn("_ds", d_sum.cast("bigint")),
-                         [key], bucket, order,
+    offsets = offsets or {}
+    start = rows.withColumn("_dr", d_rows).withColumn("_dn", d_nn).withColumn(
+        "_ds", d_sum.cast("bigint"))
+    for name, col in (("_or", "rows"), ("_on", "nn"), ("_os", "sum"), ("_oe", "emitted")):
+        start = start.withColumn(name, F.coalesce(offsets.get(col, F.lit(0)).cast("bigint"),
+                                                  F.lit(0).cast("bigint")))
+    staged = prefix_sums(start, [key], bucket, order,
                          {"_r": F.col("_dr"), "_n": F.col("_dn"), "_s": F.col("_ds")})
-    rows_b, rows_a = F.col("_r_before"), F.col("_r_before") + F.col("_dr")
-    nn_b, nn_a = F.col("_n_before"), F.col("_n_before") + F.col("_dn")
-    before = F.when(nn_b > 0, F.col("_s_before"))
-    after = F.when(nn_a > 0, F.col("_s_before") + F.col("_ds"))
+    rows_b = F.col("_r_before") + F.col("_or")
+    rows_a = rows_b + F.col("_dr")
+    nn_b = F.col("_n_before") + F.col("_on")
+    nn_a = nn_b + F.col("_dn")
+    sum_b = F.col("_s_before") + F.col("_os")
+    before = F.when(nn_b > 0, sum_b)
+    after = F.when(nn_a > 0, sum_b + F.col("_ds"))
     kind = (F.when((rows_b == 0) & (rows_a > 0), F.lit("I"))
             .when((rows_b > 0) & (rows_a == 0), F.lit("D"))
             .when((rows_b > 0) & (rows_a > 0) & ~before.eqNullSafe(after), F.lit("U")))
     emitted = F.when(kind == "U", 2).when(kind.isNotNull(), 1).otherwise(0)
     staged = stage(staged.withColumn("_kind", kind).withColumn("_e", emitted)
                    .withColumn("_tb", before).withColumn("_ta", after)
-                   .select(key, *order, "_kind", "_e", "_tb", "_ta"), "sum_changes")
+                   .select(key, *order, "_kind", "_e", "_tb", "_ta", "_oe"), "sum_changes")
     staged = prefix_sums(staged, [key], bucket, order, {"_e": F.col("_e")})
-    first = F.col("_e_before") + 1
+    first = F.col("_e_before") + F.col("_oe") + 1
     changes = F.array(
         _emit(F.col("_ta"), "+I", first, F.col("_kind") == "I"),
         _emit(F.col("_tb"), "-D", first, F.col("_kind") == "D"),

@@ -12,25 +12,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.time import epoch_micros
 from rivulet.plans.alerts import LARGE_AMOUNT, ONE_MINUTE_MS, SMALL_AMOUNT
 from rivulet.session import work_path
 from rivulet.sinks.keyed import keyed_upsert_writer, read_keyed
 from rivulet.sinks.tables import batch_log_writer, latest_per_key, read_batch_log
 from rivulet.sources.tables import stream_table
 from rivulet.streaming import stateful
+from rivulet.streaming.changelogs import running_sum_changelog_writer
 from rivulet.streaming.runner import run_stream
 
 
 def stream_running_sum_changelog(spark: SparkSession, data_dir: str, output: str | None = None,
                                  files_per_batch: int | None = None) -> DataFrame:
     """Running order total per user from the order stream, every revision appended as a
-    changelog row; the Parquet sink commits each batch once."""
+    changelog row.
+
+    Each micro-batch is scanned in per-(user, second) slices with the user's totals and
+    change counter from a keyed state table as the starting point, so no key's rows
+    meet in one task or one Python call; replayed batches rewrite their own output.
+    """
     base = output or work_path(spark, "stream_running_sum_changelog")
     orders = stream_table(spark, data_dir, "order_log", files_per_batch)
-    changes = stateful.running_sum_changelog_stream(orders, "user_id", "amount",
-                                                    ["ingest_ts", "order_id"])
-    run_stream(changes, f"{base}/_checkpoint", f"{base}/table")
-    return spark.read.parquet(f"{base}/table")
+
+    def by_second():
+        return F.floor(epoch_micros("ingest_ts") / 1_000_000).cast("bigint")
+
+    writer = running_sum_changelog_writer(base, "user_id", "amount", ["ingest_ts", "order_id"],
+                                          by_second)
+    run_stream(orders, f"{base}/_checkpoint", foreach_batch=writer)
+    return (spark.read.schema("user_id int, total bigint, _op string, _seq bigint, batch_id bigint")
+            .parquet(f"{base}/table").drop("batch_id"))
 
 
 def _final_totals(spark: SparkSession, log_path: str, key: str, key_type: str) -> DataFrame:

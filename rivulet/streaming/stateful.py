@@ -7,7 +7,7 @@ order and processed with vectorized numpy/pandas operations, so the per-key work
 batch is bounded by that key's rows in the batch, and a hot key never accumulates
 unbounded state.
 
-All operators assume each key's changes arrive in order across micro-batches (a file
+Both operators assume each key's changes arrive in order across micro-batches (a file
 or topic read in log order); within a micro-batch any order is fine. Redelivered
 copies of a change are recognised by position and applied once.
 """
@@ -32,59 +32,6 @@ def _frame(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
 
 
-# Running sum changelog ---------------------------------------------------------------
-
-RUNNING_STATE = "rows long, nn long, total long, emitted long"
-
-
-def running_sum_changelog_stream(rows: DataFrame, key: str, value: str, order: list[str],
-                                 total: str = "total") -> DataFrame:
-    """Changelog of a running grouped sum over an insert-only stream.
-
-    Same rule as :func:`rivulet.operators.changelog.running_sum_changelog`: ``+I`` for a
-    key's first row, ``-U``/``+U`` when the total changes (null-safe), ``_seq`` counting
-    each key's emitted rows. The state per key is four numbers.
-    """
-    key_type = rows.schema[key].dataType.simpleString()
-    out_schema = f"{key} {key_type}, {total} long, _op string, _seq long"
-
-    def step(group_key, pdfs, state: GroupState):
-        batch = _frame(pdfs)
-        if batch.empty:
-            return
-        batch = batch.sort_values(order, kind="stable").reset_index(drop=True)
-        rows0, nn0, total0, emitted0 = state.get if state.exists else (0, 0, 0, 0)
-        vals = batch[value]
-        present = vals.notna().to_numpy()
-        amounts = np.where(present, vals.fillna(0).to_numpy(dtype="float64"), 0).astype("int64")
-        n = len(batch)
-        rows_before = rows0 + np.arange(n)
-        nn_after = nn0 + np.cumsum(present)
-        nn_before = nn_after - present
-        sum_after = total0 + np.cumsum(amounts)
-        sum_before = sum_after - amounts
-        e = np.where(rows_before == 0, 1,
-                     np.where(present & ((nn_before == 0) | (amounts != 0)), 2, 0))
-        e_before = emitted0 + np.cumsum(e) - e
-        first = (e == 1)
-        pairs = (e == 2)
-        out_tot = np.concatenate([np.where(nn_after[first] > 0, sum_after[first], np.nan),
-                                  np.where(nn_before[pairs] > 0, sum_before[pairs], np.nan),
-                                  np.where(nn_after[pairs] > 0, sum_after[pairs], np.nan)])
-        out_op = (["+I"] * int(first.sum()) + ["-U"] * int(pairs.sum())
-                  + ["+U"] * int(pairs.sum()))
-        out_seq = np.concatenate([e_before[first] + 1, e_before[pairs] + 1, e_before[pairs] + 2])
-        state.update((int(rows0 + n), int(nn_after[-1]), int(sum_after[-1]),
-                      int(emitted0 + e.sum())))
-        yield pd.DataFrame({key: [group_key[0]] * len(out_op),
-                            total: pd.array(out_tot, dtype="Int64") if len(out_op) else
-                            pd.array([], dtype="Int64"),
-                            "_op": out_op, "_seq": out_seq.astype("int64")})
-
-    return rows.groupBy(key).applyInPandasWithState(
-        step, out_schema, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
 # Retract changelog sum ---------------------------------------------------------------
 
 RETRACT_STATE = "scores array<int>, counts array<long>, last_seq long"
