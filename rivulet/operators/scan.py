@@ -155,3 +155,29 @@ def clamped_counts(df: DataFrame, keys: list[str], bucket: Column, order: list[s
     min_before = F.least(F.col("_mb"), F.col("_tb") + F.col("_ml"))
     return (joined.withColumn("count_before", s_before - min_before)
             .drop(*part, "_rn", "_d", "_s", "_tb", "_mb", "_ml"))
+
+
+def walk_totals(df: DataFrame, keys: list[str], bucket: Column, order: list[str],
+                delta: Column) -> DataFrame:
+    """Per key, the plain sum of ``delta`` (``walk_sum``) and the lowest running sum
+    (``walk_low``, at most 0, the empty prefix included), both in ``order``.
+
+    A count that starts at ``c`` and never drops below zero ends at
+    ``c + walk_sum - min(0, c + walk_low)``.
+    """
+    staged, kcols = _with_surrogates(df.withColumn("_bucket", bucket), keys)
+    part = kcols + ["_bucket"]
+    ordered = Window.partitionBy(*part).orderBy(*order)
+    staged = (staged.withColumn("_d", delta.cast("bigint"))
+              .withColumn("_rn", F.row_number().over(ordered))
+              .withColumn("_s", F.sum("_d").over(ordered.rowsBetween(_UNBOUNDED, 0))))
+    summary = staged.groupBy(*part).agg(
+        F.max_by("_s", F.col("_rn")).alias("_t"), F.least(F.min("_s"), F.lit(0)).alias("_m"),
+        *[F.first(k).alias(k) for k in keys])
+    earlier = Window.partitionBy(*kcols).orderBy("_bucket").rowsBetween(_UNBOUNDED, -1)
+    summary = (summary.withColumn("_tb", F.coalesce(F.sum("_t").over(earlier), F.lit(0)))
+               .withColumn("_lowest", F.col("_tb") + F.col("_m")))
+    return (summary.groupBy(*kcols)
+            .agg(*[F.first(k).alias(k) for k in keys], F.sum("_t").alias("walk_sum"),
+                 F.least(F.min("_lowest"), F.lit(0)).alias("walk_low"))
+            .drop(*kcols))

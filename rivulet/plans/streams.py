@@ -19,7 +19,8 @@ from rivulet.sinks.keyed import keyed_upsert_writer, read_keyed
 from rivulet.sinks.tables import batch_log_writer, latest_per_key, read_batch_log
 from rivulet.sources.tables import stream_table
 from rivulet.streaming import stateful
-from rivulet.streaming.changelogs import running_sum_changelog_writer
+from rivulet.streaming.changelogs import (retract_counts_writer, retract_sum_from_state,
+                                          running_sum_changelog_writer)
 from rivulet.streaming.runner import run_stream
 
 
@@ -45,21 +46,20 @@ def stream_running_sum_changelog(spark: SparkSession, data_dir: str, output: str
             .parquet(f"{base}/table").drop("batch_id"))
 
 
-def _final_totals(spark: SparkSession, log_path: str, key: str, key_type: str) -> DataFrame:
-    log = read_batch_log(spark, log_path, f"{key} {key_type}, total bigint, present boolean, "
-                                          "last_seq bigint, batch_id bigint")
-    latest = latest_per_key(log, [key], ["batch_id", "last_seq"], ["total", "present"])
-    return latest.where("present").select(key, "total")
-
-
 def stream_retract_sum(spark: SparkSession, data_dir: str, output: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
-    """Sum of scores per name kept over the retract changelog stream; final totals."""
+    """Sum of scores per name kept over the retract changelog stream; final totals.
+
+    The state is the multiset itself: one keyed row per distinct (name, score) with its
+    count and last applied position. Each micro-batch drops redelivered changes, walks
+    the rest in position order with bucketed scans and merges the new counts, so no
+    name's changes meet in one task or one Python call.
+    """
     base = output or work_path(spark, "stream_retract_sum")
     changes = stream_table(spark, data_dir, "score_changes", files_per_batch)
-    totals = stateful.retract_sum_stream(changes, "name", "score")
-    run_stream(totals, f"{base}/_checkpoint", foreach_batch=batch_log_writer(f"{base}/updates"))
-    return _final_totals(spark, f"{base}/updates", "name", "string")
+    run_stream(changes, f"{base}/_checkpoint",
+               foreach_batch=retract_counts_writer(base, "name", "score"))
+    return retract_sum_from_state(spark, base, "name", "score")
 
 
 def stream_upsert_sum(spark: SparkSession, data_dir: str, output: str | None = None,

@@ -15,7 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.changelog import sum_changelog
+from rivulet.operators.changelog import change_delta, sum_changelog
+from rivulet.operators.scan import seq_bucket, walk_totals
 from rivulet.sinks.keyed import merge_latest, path_exists, read_keyed
 
 _FIELDS = ("rows", "nn", "sum", "emitted")
@@ -71,3 +72,68 @@ def running_sum_changelog_writer(base: str, key: str, value: str, order: list[st
         finally:
             rows.unpersist()
     return write
+
+
+def retract_counts_writer(base: str, key: str, value: str, seq: str = "seq",
+                          kind: str = "kind", bucket_width: int = 1 << 16
+                          ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function keeping the multiset a retract changelog describes.
+
+    State: one keyed row per distinct ``(key, value)`` with its copy count and the last
+    applied position, current and as before the batch that last touched it. A batch
+    drops changes at or below a row's last position (redelivered copies), walks the rest
+    in position order with bucketed scans starting from the stored count, and merges the
+    new counts. Values compare null-safely.
+    """
+    state_path = f"{base}/state"
+    group = [key, value]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changes = batch.select(*group, seq, kind).dropDuplicates([seq])
+        if path_exists(spark, state_path):
+            state = read_keyed(spark, state_path)
+            replay = F.col("batch_id") >= batch_id
+            start = state.select(
+                F.col(key).alias("_sk"), F.col(value).alias("_sv"),
+                F.when(replay, F.col("prev_count")).otherwise(F.col("count")).alias("_c0"),
+                F.when(replay, F.col("prev_last")).otherwise(F.col("last")).alias("_l0"))
+            cond = F.col(key).eqNullSafe(F.col("_sk")) & F.col(value).eqNullSafe(F.col("_sv"))
+            changes = changes.join(start, cond, "left").drop("_sk", "_sv")
+        else:
+            changes = (changes.withColumn("_c0", F.lit(None).cast("bigint"))
+                       .withColumn("_l0", F.lit(None).cast("bigint")))
+        fresh = changes.where(F.col("_l0").isNull() | (F.col(seq) > F.col("_l0"))).persist()
+        try:
+            walked = walk_totals(fresh, group, seq_bucket(seq, bucket_width), [seq],
+                                 change_delta(kind))
+            starts = fresh.groupBy(*group).agg(F.first("_c0").alias("_c0"),
+                                               F.first("_l0").alias("_l0"),
+                                               F.max(seq).alias("_last"))
+            joined = walked.alias("w").join(
+                starts.alias("s"),
+                F.col(f"w.{key}").eqNullSafe(F.col(f"s.{key}"))
+                & F.col(f"w.{value}").eqNullSafe(F.col(f"s.{value}")))
+            c0 = F.coalesce(F.col("_c0"), F.lit(0)).cast("bigint")
+            new_state = joined.select(
+                F.col(f"w.{key}").alias(key), F.col(f"w.{value}").alias(value),
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+                (c0 + F.col("walk_sum") - F.least(F.lit(0), c0 + F.col("walk_low")))
+                .alias("count"),
+                F.greatest(F.col("_last"), F.col("_l0")).alias("last"),
+                c0.alias("prev_count"), F.col("_l0").alias("prev_last"))
+            merge_latest(new_state, state_path, group, "batch_id",
+                         ["count", "last", "prev_count", "prev_last"], staging_id=batch_id)
+        finally:
+            fresh.unpersist()
+    return write
+
+
+def retract_sum_from_state(spark, base: str, key: str, value: str,
+                           total: str = "total") -> DataFrame:
+    """Per-key sum of the multiset kept by :func:`retract_counts_writer`; emptied keys drop."""
+    state = read_keyed(spark, f"{base}/state").where(F.col("count") > 0)
+    return (state.groupBy(key)
+            .agg(F.sum(F.when(F.col(value).isNotNull(), F.col("count"))).alias("_nn"),
+                 F.sum(F.col("count") * F.col(value)).alias("_sum"))
+            .select(key, F.when(F.col("_nn") > 0, F.col("_sum")).cast("bigint").alias(total)))

@@ -1,91 +1,31 @@
-"""Keyed stateful stream operators built on ``applyInPandasWithState``.
-
-Each operator keeps a small fixed-shape state per key in Spark's state store, which is
-checkpointed with the query, so a restart resumes exactly after the last committed
-micro-batch. Inside a micro-batch a key's rows arrive as pandas frames; they are put in
-order and processed with vectorized numpy/pandas operations, so the per-key work of a
-batch is bounded by that key's rows in the batch, and a hot key never accumulates
-unbounded state.
-
-Both operators assume each key's changes arrive in order across micro-batches (a file
-or topic read in log order); within a micro-batch any order is fine. Redelivered
-copies of a change are recognised by position and applied once.
+"""Keyed stateful stream operator built on ``applyInPandasWithState``: the payment rule.
+
+The small-then-large rule needs each account's payments in time order while payments
+arrive out of order. The operator keeps, per account in Spark's checkpointed state
+store, the payments a later arrival could still fall before or between (those at or
+after the event-time watermark plus the last one before it), so the state is bounded by
+the lateness horizon, and a restart resumes after the last committed micro-batch.
+Inside a micro-batch an account's rows arrive as pandas frames and are merged with the
+buffer using vectorized pandas operations; the work per call is bounded by that
+account's rows in the batch plus its buffer.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rivulet.functions.time import epoch_millis, instant, ntz_from_millis
 
-_ADDS = ("+I", "+U")
-_REMOVES = ("-U", "-D")
-
 
 def _frame(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     frames = [p for p in pdfs if len(p)]
     return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
 
 
-# Retract changelog sum ---------------------------------------------------------------
-
-RETRACT_STATE = "scores array<int>, counts array<long>, last_seq long"
-
-
-def retract_sum_stream(changes: DataFrame, key: str, value: str, seq: str = "seq",
-                       kind: str = "kind") -> DataFrame:
-    """Per-key sum over a retract changelog stream; emits each touched key's new total.
-
-    State per key: the count of each distinct value present (the multiset) and the last
-    applied position. Output rows ``key, total, present, last_seq``: the key's total
-    after the batch, and whether it still holds any row.
-    """
-    key_type = changes.schema[key].dataType.simpleString()
-    out_schema = f"{key} {key_type}, total long, present boolean, last_seq long"
-
-    def step(group_key, pdfs, state: GroupState):
-        batch = _frame(pdfs)
-        if batch.empty:
-            return
-        scores, counts, last_seq = state.get if state.exists else ([], [], -(1 << 62))
-        batch = batch.drop_duplicates(subset=[seq])
-        batch = batch[batch[seq] > last_seq].sort_values(seq)
-        if batch.empty:
-            return
-        current = {(None if pd.isna(s) else int(s)): int(c) for s, c in zip(scores, counts)}
-        delta = np.where(batch[kind].isin(_ADDS), 1, np.where(batch[kind].isin(_REMOVES), -1, 0))
-        vals = batch[value].astype("Int64")
-        keys = vals.fillna(-1).to_numpy(dtype="int64")
-        null_mask = vals.isna().to_numpy()
-        frame = pd.DataFrame({"k": keys, "isnull": null_mask, "d": delta})
-        frame["s"] = frame.groupby(["isnull", "k"], sort=False)["d"].cumsum()
-        walk = frame.groupby(["isnull", "k"], sort=False).agg(last=("s", "last"),
-                                                               low=("s", "min"))
-        for (isnull, k), row in walk.iterrows():
-            v = None if isnull else int(k)
-            c0 = current.get(v, 0)
-            low = min(0, c0 + int(row["low"]))
-            current[v] = c0 + int(row["last"]) - low
-        current = {v: c for v, c in current.items() if c > 0}
-        new_seq = int(batch[seq].max())
-        state.update(([v for v in current], [current[v] for v in current], new_seq))
-        present = bool(current)
-        nn = sum(c for v, c in current.items() if v is not None)
-        tot = sum(v * c for v, c in current.items() if v is not None) if nn else None
-        yield pd.DataFrame({key: [group_key[0]], "total": pd.array([tot], dtype="Int64"),
-                            "present": [present], "last_seq": [new_seq]})
-
-    return changes.groupBy(key).applyInPandasWithState(
-        step, out_schema, RETRACT_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-# Small-then-large payment alerts -----------------------------------------------------
-
 ALERT_STATE_SCHEMA = "txns array<long>, amounts array<double>, ts_ms array<long>"
 
 
