@@ -157,3 +157,18 @@ def test_late_by_arrival(spark, body, delay):
         start = dt.datetime(2026, 3, 2) + dt.timedelta(
             seconds=((ts - dt.datetime(2026, 3, 2)).total_seconds() // 5) * 5)
         assert got[i] == (mark is not None and start + dt.timedelta(seconds=5) <= mark)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.sampled_from([1, -1, 0])), max_size=30),
+       st.integers(0, 3), st.integers(1, 5))
+def test_walk_totals_from_a_start_count(spark, body, start, width):
+    from rivulet.operators.scan import seq_bucket, walk_totals
+    rows = [(i + 1, k, d) for i, (k, d) in enumerate(body)]
+    df = _frame(spark, rows, "seq bigint, k string, d int")
+    got = {r.k: start + r.walk_sum - min(0, start + r.walk_low) for r in
+           walk_totals(df, ["k"], seq_bucket("seq", width), ["seq"], F.col("d")).collect()}
+    want = {}
+    for _, k, d in rows:
+        want[k] = max(0, want.get(k, start) + d)
+    assert got == want
