@@ -87,10 +87,11 @@ def remove_repeats(docs: DataFrame, window: int = 50, size: int = 16) -> DataFra
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", "text")
     nodes = _nodes(texts.where("doc_id IS NOT NULL"), window, size, kind)
-    shared = (nodes.groupBy("node")
-              .agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"),
-                   (F.min("edges") != F.max("edges")).alias("branching"))
-              .where("source < last").drop("last"))
+    # Staged, so that the join reads two plain shuffles, of which Spark can split a hot node's.
+    shared = staged(nodes.groupBy("node")
+                    .agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"),
+                         (F.min("edges") != F.max("edges")).alias("branching"))
+                    .where("source < last").drop("last"))
     # Per document, its nodes on compact paths that an earlier document holds, and its branching nodes.
     marks = staged(nodes.join(shared, "node").where("branching OR source < doc_id")
                    .groupBy(F.col("doc_id").alias("marked"))
@@ -114,8 +115,9 @@ def remove_repeats(docs: DataFrame, window: int = 50, size: int = 16) -> DataFra
     around = (texts.join(branching, texts.doc_id == branching.marked)
               .select("doc_id", "text", "branches")
               .mapInArrow(runs, f"doc_id {kind}, start int, run bigint"))
-    sources = around.groupBy("run").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
-    verified = (around.join(sources.where("source < last"), "run").where("source < doc_id")
+    sources = staged(around.groupBy("run").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
+                     .where("source < last"))
+    verified = (around.join(sources, "run").where("source < doc_id")
                 .groupBy(F.col("doc_id").alias("marked")).agg(F.collect_set("start").alias("starts")))
     decided = marks.join(verified, "marked", "left").select("marked", "paths", "branches", "starts")
 
