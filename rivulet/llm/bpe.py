@@ -77,17 +77,29 @@ class Encoder(dict):
 
     Byte-level split patterns always cut before a space that a visible character follows. So the
     ids of ``" word"`` don't depend on its neighbours, and frequent words are encoded only once.
+    They also keep a word of letters whole and cut it from a punctuation mark, so such a word needs
+    no search for pieces: its bytes, written as characters, go straight to the merges.
     """
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self._tokenizer = _load(tokenizer)
+        self._merges = self._tokenizer.model
+        self._written = dict(enumerate(byte_characters()))
+        self._marks = {mark: self._encode(mark) for mark in ".,;:!?"}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._encode(" " + word)
+        if word.isalpha():
+            written = (" " + word).encode().decode("latin-1").translate(self._written)
+            ids = np.array([token.id for token in self._merges.tokenize(written)], "<u4").tobytes()
+        elif word[-1:] in self._marks and word[:-1].isalpha():
+            ids = self[word[:-1]] + self._marks[word[-1]]
+        else:
+            ids = self._encode(" " + word)
+        self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
