@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -89,12 +90,12 @@ class Encoder(dict):
         self._marks = {mark: self._encode(mark) for mark in ".,;:!?"}
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if word.isalpha():
             written = (" " + word).encode().decode("latin-1").translate(self._written)
-            ids = np.array([token.id for token in self._merges.tokenize(written)], "<u4").tobytes()
+            ids = array("I", [token.id for token in self._merges.tokenize(written)]).tobytes()
         elif word[-1:] in self._marks and word[:-1].isalpha():
             ids = self[word[:-1]] + self._marks[word[-1]]
         else:
