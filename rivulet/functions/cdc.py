@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType, StructField, StructType
 
 #: Operation codes and the names the normalized feed gives them.
 OP_NAMES = {"c": "insert", "u": "update", "d": "delete", "r": "read"}
@@ -50,12 +51,21 @@ def image_without_nulls(image: Column | str) -> Column:
 
 def image_field(image: Column | str, field: str, type_ddl: str) -> Column:
     """One field of a JSON image, typed; null when the image or the field is missing."""
-    return F.from_json(_col(image), f"`{field}` {type_ddl}")[field]
+    return image_struct(image, f"`{field}` {type_ddl}")[field]
 
 
 def image_struct(image: Column | str, schema_ddl: str) -> Column:
-    """A JSON image parsed into a struct of the given fields."""
-    return F.from_json(_col(image), schema_ddl)
+    """A JSON image parsed into a struct of the given fields.
+
+    Whole numbers may be written with a decimal point (``8.0``), which Spark's parser refuses
+    for an integer field. They are read as decimals and cast.
+    """
+    fields = StructType.fromDDL(schema_ddl).fields
+    whole = {f.name for f in fields if isinstance(f.dataType, IntegralType)}
+    image = F.from_json(_col(image), StructType(
+        [StructField(f.name, DecimalType(38, 6) if f.name in whole else f.dataType) for f in fields]))
+    return F.when(image.isNotNull(), F.struct(
+        *[(image[f.name].try_cast(f.dataType) if f.name in whole else image[f.name]).alias(f.name) for f in fields]))
 
 
 def _col(c: Column | str) -> Column:

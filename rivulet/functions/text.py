@@ -27,7 +27,7 @@ def word_tokens(line: Column | str) -> Column:
 def space_tokens(line: Column | str) -> Column:
     """Array of single-space tokens of ``line``, trailing empty pieces dropped."""
     line = _col(line)
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.rtrim(line)
     return (F.when((line != F.lit("")) & (trimmed == F.lit("")), F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, " ", -1)))
 

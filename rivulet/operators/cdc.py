@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.cdc import (UPSERT_OPS, image_field, image_without_nulls, is_change,
+from rivulet.functions.cdc import (UPSERT_OPS, image_field, image_struct, image_without_nulls, is_change,
                                    op_name, topic_part)
 from rivulet.functions.time import ntz_from_millis
-from rivulet.sinks.tables import latest_per_key
 
 
 def with_topic(raw: DataFrame, topic: str = "topic") -> DataFrame:
@@ -62,8 +61,8 @@ def typed_feed(raw: DataFrame) -> DataFrame:
 def to_changelog(changes: DataFrame, row_schema: str, row_cols: list[str]) -> DataFrame:
     """Changelog rows of one table's changes: ``+I`` for reads and creates, ``-U`` and
     ``+U`` for updates, ``-D`` for deletes, with ``_seq`` the log position."""
-    before = F.from_json("before", row_schema)
-    after = F.from_json("after", row_schema)
+    before = image_struct("before", row_schema)
+    after = image_struct("after", row_schema)
     op = F.col("op")
 
     def emit(image, kind, keep):
@@ -97,12 +96,7 @@ def key_events(changes: DataFrame, id_type: str = "bigint") -> DataFrame:
     return out.where(F.col("id").isNotNull()).drop("_keep")
 
 
-def resolve_keys(events: DataFrame, keys: list[str] = ("database", "table", "id")) -> DataFrame:
-    """Latest event per key by log position: the key's current state, delete markers included."""
-    return latest_per_key(events, list(keys), ["pos"], ["pos", "present", "after"])
-
-
 def mirror_rows(state: DataFrame, row_schema: str, row_cols: list[str]) -> DataFrame:
     """Present rows of a resolved key state, parsed from their after-images."""
-    parsed = F.from_json("after", row_schema)
+    parsed = image_struct("after", row_schema)
     return state.where("present").select(*[parsed[c].alias(c) for c in row_cols])

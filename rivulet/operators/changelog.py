@@ -168,8 +168,10 @@ def sum_changelog(rows: DataFrame, key: str, order: list[str], bucket: Column,
     emitted = F.when(kind == "U", 2).when(kind.isNotNull(), 1).otherwise(0)
     staged = stage(staged.withColumn("_kind", kind).withColumn("_e", emitted)
                    .withColumn("_tb", before).withColumn("_ta", after)
-                   .select(key, *order, "_kind", "_e", "_tb", "_ta", "_oe"), "sum_changes")
-    staged = prefix_sums(staged, [key], bucket, order, {"_e": F.col("_e")})
+                   .withColumn("_earlier", F.col("_r_before"))
+                   .select(key, *order, "_earlier", "_kind", "_e", "_tb", "_ta", "_oe"), "sum_changes")
+    # Copies of a row tie in ``order``; the rows before them tell which total came first.
+    staged = prefix_sums(staged, [key], bucket, [*order, "_earlier"], {"_e": F.col("_e")})
     first = F.col("_e_before") + F.col("_oe") + 1
     changes = F.array(
         _emit(F.col("_ta"), "+I", first, F.col("_kind") == "I"),

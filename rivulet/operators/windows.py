@@ -53,47 +53,27 @@ def window_distinct_count(rows: DataFrame, time_col: str, size: str, value_col:
     return pairs.groupBy("window_start").agg(F.count(value_col).alias(out_col))
 
 
-def approx_window_distinct(rows: DataFrame, time_col: str, size: str, value_col: str,
-                           rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct ``value_col`` values per window: a HyperLogLog++ estimate for large windows,
-    exact for small ones.
-
-    A cheap first pass counts rows per window. Windows under ``exact_below`` rows, and
-    sketched windows whose estimate is under ``exact_below``, are counted exactly from
-    their distinct ``(window, value)`` pairs, so small counts carry no sketch error.
-    Only windows with at least ``exact_below`` rows are sketched, and a sketch keeps a
-    fixed register array per window, never the values, so a very large window costs
-    one fixed-size buffer per task. The window lists joined back are one row per window.
-    Columns: ``window_start, distinct_count``.
-    """
-    keyed = rows.select(tumble_start(time_col, size).alias("window_start"), F.col(value_col))
-    sizes = keyed.groupBy("window_start").agg(F.count(F.lit(1)).alias("_rows"))
-    large = sizes.where(F.col("_rows") >= exact_below).select("window_start")
-    sketch = (keyed.join(large, "window_start", "left_semi").groupBy("window_start")
-              .agg(F.approx_count_distinct(value_col, rsd).alias("_estimate")))
-    recount = (sizes.where(F.col("_rows") < exact_below).select("window_start")
-               .unionByName(sketch.where(F.col("_estimate") < exact_below).select("window_start")))
-    exact = window_distinct_count(keyed.join(recount, "window_start", "left_semi"),
-                                  "window_start", size, value_col, "_exact")
-    return (sizes.join(exact, "window_start", "left").join(sketch, "window_start", "left")
-            .select("window_start",
-                    F.coalesce("_exact", "_estimate").cast("bigint").alias("distinct_count")))
+def _sketched(value_col: str) -> Column:
+    """About the number of distinct non-null values: exact up to thousands, then within about 1%."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value_col, 16)).cast("bigint")
 
 
-def approx_tumbling_report(rows: DataFrame, time_col: str, size: str,
-                           product_col: str = "product", amount_col: str = "amount",
-                           rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """:func:`tumbling_report` with a sketched product count for very large windows.
+def approx_window_distinct(rows: DataFrame, time_col: str, size: str, value_col: str) -> DataFrame:
+    """Sketched number of distinct ``value_col`` values per window.
 
-    Amount totals and row counts stay exact; they are plain sums merged map-side.
+    One pass: a window's sketch is bounded in size and merged map-side, whatever its number of
+    values. Columns: ``window_start, distinct_count``.
     """
-    measures = (rows.groupBy(tumble_start(time_col, size).alias("window_start"))
-                .agg(F.sum(amount_col).alias("total_amount"),
-                     F.count(F.lit(1)).alias("order_nums")))
-    products = approx_window_distinct(rows, time_col, size, product_col, rsd, exact_below)
-    return (measures.join(products, "window_start")
-            .select("window_start", F.col("distinct_count").alias("product_count"),
-                    "total_amount", "order_nums"))
+    return (rows.groupBy(tumble_start(time_col, size).alias("window_start"))
+            .agg(_sketched(value_col).alias("distinct_count")))
+
+
+def approx_tumbling_report(rows: DataFrame, time_col: str, size: str,
+                           product_col: str = "product", amount_col: str = "amount") -> DataFrame:
+    """:func:`tumbling_report` with a sketched product count; totals and row counts are exact."""
+    return (rows.groupBy(tumble_start(time_col, size).alias("window_start"))
+            .agg(_sketched(product_col).alias("product_count"), F.sum(amount_col).alias("total_amount"),
+                 F.count(F.lit(1)).alias("order_nums")))
 
 
 def arrival_marks(rows: DataFrame, event_col: str, arrival_col: str, delay: str,

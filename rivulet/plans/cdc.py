@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.cdc import image_struct
 from rivulet.operators import cdc
 from rivulet.session import work_path
-from rivulet.sinks.keyed import BUCKET_COL, bucket_aggregate_writer, keyed_upsert_writer, read_keyed
 from rivulet.sinks.tables import write_table
 from rivulet.sources.tables import read_table, stream_table
+from rivulet.streaming.latest import latest_rows
 from rivulet.streaming.runner import run_stream
 
 #: Row schema of the replicated source table ``test.test_cdc``.
@@ -65,7 +66,7 @@ def cdc_snapshot_table(spark: SparkSession, data_dir: str, output: str | None =
     """The initial snapshot of ``test.test_cdc``: its snapshot-read rows, once per position."""
     changes = _test_cdc_changes(read_table(spark, data_dir, "binlog_changes"))
     snapshot = changes.where(F.col("op") == "r").dropDuplicates(["pos"])
-    parsed = F.from_json("after", TEST_CDC_SCHEMA)
+    parsed = image_struct("after", TEST_CDC_SCHEMA)
     return _deliver(snapshot.select(*[parsed[c].alias(c) for c in TEST_CDC_COLUMNS]), output)
 
 
@@ -85,35 +86,27 @@ def cdc_insert_replication(spark: SparkSession, data_dir: str, output: str | Non
     """
     base = output or work_path(spark, "cdc_insert_replication")
     inserts = _test_cdc_changes(_feed(spark, data_dir, files_per_batch)).where(F.col("op") == "c")
-    parsed = F.from_json("after", TEST_CDC_SCHEMA)
+    parsed = image_struct("after", TEST_CDC_SCHEMA)
     rows = inserts.select(*[parsed[c].alias(c) for c in TEST_CDC_COLUMNS])
     run_stream(rows, f"{base}/_checkpoint", f"{base}/table")
     return spark.read.parquet(f"{base}/table")
 
 
-def mirror_feed(spark: SparkSession, feed: DataFrame, base: str, only_table: tuple[str, str] | None,
-                buckets: int = 16, on_merged=None) -> DataFrame:
-    """Maintain a keyed mirror of the feed's tables under ``base``; returns the key state.
+def mirror_feed(feed: DataFrame, base: str, only_table: tuple[str, str] | None) -> DataFrame:
+    """Maintain the latest state of every key in the feed's tables under ``base``; returns it.
 
-    Each micro-batch's key events are merged into a keyed table by log position, with
-    delete markers kept, so snapshot rows, later changes and replays resolve the same
-    way whatever order the batches come in.
+    Key events resolve by log position, with delete markers kept, so snapshot rows, later
+    changes and replays give the same state whatever order the batches come in.
     """
-    changes = (cdc.changes_of(feed, *only_table) if only_table
-               else cdc.split_changes(feed)[0])
-    events = cdc.key_events(changes)
-    run_stream(events, f"{base}/_checkpoint", output_mode="append",
-               foreach_batch=keyed_upsert_writer(f"{base}/table", ["database", "table", "id"],
-                                                 "pos", ["present", "after"], buckets,
-                                                 on_merged))
-    return read_keyed(spark, f"{base}/table")
+    changes = cdc.changes_of(feed, *only_table) if only_table else cdc.split_changes(feed)[0]
+    return latest_rows(cdc.key_events(changes), base, ["database", "table", "id"], "pos", ["present", "after"])
 
 
 def cdc_mirror(spark: SparkSession, data_dir: str, output: str | None = None,
                files_per_batch: int | None = None) -> DataFrame:
     """Keep a table keyed by id equal to the source table ``test.test_cdc``."""
     base = output or work_path(spark, "cdc_mirror")
-    state = mirror_feed(spark, _feed(spark, data_dir, files_per_batch), base, ("test", "test_cdc"))
+    state = mirror_feed(_feed(spark, data_dir, files_per_batch), base, ("test", "test_cdc"))
     return cdc.mirror_rows(state, TEST_CDC_SCHEMA, TEST_CDC_COLUMNS)
 
 
@@ -121,37 +114,19 @@ def cdc_mirror_name_counts(spark: SparkSession, data_dir: str, output: str | Non
                            files_per_batch: int | None = None) -> DataFrame:
     """Live rows per name in the mirrored ``test.test_cdc``; null names form one group.
 
-    Counts are maintained as changes arrive: each micro-batch that rewrites some of the
-    mirror's hash buckets recounts names in those buckets only, so an update or delete
-    moves its row out of the old name's count. The result sums the per-bucket counts.
+    An update or delete replaces its key's row in the mirror, so it leaves the old name's count.
     """
     base = output or work_path(spark, "cdc_mirror_name_counts")
-    parsed = F.from_json("after", TEST_CDC_SCHEMA)
-
-    def count_names(grouped):
-        return grouped.agg(F.sum(F.when(F.col("present"), 1).otherwise(0)).cast("bigint")
-                           .alias("row_count"))
-
-    live_names = bucket_aggregate_writer(f"{base}/name_counts", ["name"], count_names)
-
-    def on_merged(rewritten, touched):
-        # Delete markers stay in (counting zero) so every touched bucket is rewritten.
-        rows = rewritten.select(BUCKET_COL, parsed["name"].alias("name"), "present")
-        live_names(rows, touched)
-
-    mirror_feed(spark, _feed(spark, data_dir, files_per_batch), base, ("test", "test_cdc"),
-                on_merged=on_merged)
-    counts = spark.read.schema(f"name string, row_count bigint, {BUCKET_COL} int").parquet(
-        f"{base}/name_counts")
-    return (counts.groupBy("name").agg(F.sum("row_count").alias("row_count"))
-            .where(F.col("row_count") > 0))
+    state = mirror_feed(_feed(spark, data_dir, files_per_batch), base, ("test", "test_cdc"))
+    return (cdc.mirror_rows(state, TEST_CDC_SCHEMA, ["name"])
+            .groupBy("name").agg(F.count("*").alias("row_count")))
 
 
 def cdc_multi_table_mirror(spark: SparkSession, data_dir: str, output: str | None = None,
                            files_per_batch: int | None = None) -> DataFrame:
     """Mirror every table of every database at once, rows kept as their JSON after-images."""
     base = output or work_path(spark, "cdc_multi_table_mirror")
-    state = mirror_feed(spark, _feed(spark, data_dir, files_per_batch), base, None)
+    state = mirror_feed(_feed(spark, data_dir, files_per_batch), base, None)
     return state.where("present").select("database", "table", "id", F.col("after").alias("row"))
 
 

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from rivulet.functions.time import epoch_micros
 from rivulet.plans.alerts import LARGE_AMOUNT, ONE_MINUTE_MS, SMALL_AMOUNT
 from rivulet.session import work_path
-from rivulet.sinks.keyed import keyed_upsert_writer, read_keyed
 from rivulet.sinks.tables import batch_log_writer, latest_per_key, read_batch_log
 from rivulet.sources.tables import stream_table
 from rivulet.streaming import stateful
 from rivulet.streaming.changelogs import (retract_counts_writer, retract_sum_from_state,
                                           running_sum_changelog_writer)
+from rivulet.streaming.latest import latest_rows
 from rivulet.streaming.runner import run_stream
 
 
@@ -67,19 +67,13 @@ def stream_upsert_sum(spark: SparkSession, data_dir: str, output: str | None = N
     """Sum per name over the upsert changelog stream; the state holds each name's last row.
 
     Each micro-batch keeps its last change per name (``max_by`` on the position, merged
-    map-side, so a hot name costs one row per task) and merges it into a keyed state
-    table by position: an older redelivered change never replaces a newer one, and the
-    replaced row is the before-image the new one retracts. The total is the present
-    row's score.
+    map-side, so a hot name costs one row per task), and the last of all batches counts: an
+    older redelivered change never replaces a newer one. The total is the present row's score.
     """
     base = output or work_path(spark, "stream_upsert_sum")
     changes = stream_table(spark, data_dir, "score_upserts", files_per_batch)
-    rows = changes.select("name", "seq", F.col("kind").isin("+I", "+U").alias("present"),
-                          "score")
-    run_stream(rows, f"{base}/_checkpoint",
-               foreach_batch=keyed_upsert_writer(f"{base}/state", ["name"], "seq",
-                                                 ["present", "score"]))
-    state = read_keyed(spark, f"{base}/state")
+    rows = changes.withColumn("present", F.col("kind").isin("+I", "+U"))
+    state = latest_rows(rows, base, ["name"], "seq", ["present", "score"])
     return state.where("present").select("name", F.col("score").cast("bigint").alias("total"))
 
 

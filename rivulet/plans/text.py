@@ -66,21 +66,14 @@ def stream_word_count(spark: SparkSession, data_dir: str, output: str | None = N
     return latest_per_key(log, ["word"], ["batch_id"], ["count"])
 
 
-def count_space_words_per_window(lines: DataFrame, clock_col: str, size: str = "60 seconds",
-                                 state_horizon: str | None = "10 minutes") -> DataFrame:
+def count_space_words_per_window(lines: DataFrame, clock_col: str, size: str = "60 seconds") -> DataFrame:
     """Per-window count of single-space tokens, windows tumbling on an arrival clock.
 
     ``clock_col`` is a zone-less arrival time standing in for the wall clock, so a rerun
-    gives the same windows. On a stream, ``state_horizon`` bounds how far behind the
-    newest arrival a window's state is kept.
-    Columns: ``window_start, word, count``.
+    gives the same windows. Columns: ``window_start, word, count``.
     """
-    clocked = lines.select(instant(clock_col).alias("_clock"),
-                           F.explode(space_tokens("line")).alias("word"))
-    if lines.isStreaming and state_horizon:
-        clocked = clocked.withWatermark("_clock", state_horizon)
-    counts = clocked.groupBy(F.window("_clock", size).alias("_w"), "word").agg(
-        F.count(F.lit(1)).alias("count"))
+    clocked = lines.select(instant(clock_col).alias("_clock"), F.explode(space_tokens("line")).alias("word"))
+    counts = clocked.groupBy(F.window("_clock", size).alias("_w"), "word").agg(F.count(F.lit(1)).alias("count"))
     return counts.select(ntz_of_instant("_w.start").alias("window_start"), "word", "count")
 
 
@@ -88,17 +81,16 @@ def windowed_word_count(spark: SparkSession, data_dir: str, output: str | None =
                         files_per_batch: int | None = None) -> DataFrame:
     """Per-minute word count of the text-line stream split at single spaces.
 
-    ``ingest_ts`` is the arrival clock. The stream's per-batch updates go to a batch log;
-    the final table is the latest count per window and word.
+    ``ingest_ts`` is the arrival clock. Each micro-batch writes the counts of its own lines under
+    its batch id, and the result adds them up. So no line is too late for its window.
     """
     base = output or work_path(spark, "windowed_word_count")
-    lines = stream_table(spark, data_dir, "text_lines", files_per_batch)
-    counts = count_space_words_per_window(lines, "ingest_ts")
-    run_stream(counts, f"{base}/_checkpoint", output_mode="update",
-               foreach_batch=batch_log_writer(f"{base}/updates"))
-    log = read_batch_log(spark, f"{base}/updates",
+    write = batch_log_writer(f"{base}/counts")
+    run_stream(stream_table(spark, data_dir, "text_lines", files_per_batch), f"{base}/_checkpoint",
+               foreach_batch=lambda lines, batch_id: write(count_space_words_per_window(lines, "ingest_ts"), batch_id))
+    log = read_batch_log(spark, f"{base}/counts",
                          "window_start timestamp_ntz, word string, count bigint, batch_id bigint")
-    return latest_per_key(log, ["window_start", "word"], ["batch_id"], ["count"])
+    return log.groupBy("window_start", "word").agg(F.sum("count").alias("count"))
 
 
 # The same results as plain SQL over the raw tables (DuckDB dialect), used by the tests.

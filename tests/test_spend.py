@@ -69,7 +69,7 @@ def test_arrival_watermark_and_lateness(spark):
 
 def test_approx_distinct_exact_when_small(spark, sf001):
     orders = spark.read.parquet(f"{sf001}/order_log.parquet")
-    approx = approx_window_distinct(orders, "ts", "1 hour", "product", exact_below=1000)
+    approx = approx_window_distinct(orders, "ts", "1 hour", "product")
     exact = tumbling_report(orders, "ts", "1 hour")
     joined = approx.join(exact, "window_start").collect()
     assert joined and all(r.distinct_count == r.product_count for r in joined)
@@ -79,7 +79,7 @@ def test_approx_distinct_within_bound_when_large(spark):
     df = spark.range(0, 200_000).select(
         F.concat(F.lit("p"), F.col("id").cast("string")).alias("v"),
         F.lit(_t(0)).cast("timestamp_ntz").alias("ts"))
-    (row,) = approx_window_distinct(df, "ts", "1 hour", "v", exact_below=1000).collect()
+    (row,) = approx_window_distinct(df, "ts", "1 hour", "v").collect()
     assert abs(row.distinct_count - 200_000) / 200_000 < 0.05
 
 
