@@ -2,7 +2,8 @@
 
 Messages form trees: each names the message that it replies to. Self-joins follow the replies:
 each round doubles how far a message looks up, so the number of rounds grows with the logarithm of
-the longest thread. That gives every message its depth and the total score from the root. Leaves
+the longest thread, and messages that have reached their root take no further part in the joins.
+That gives every message its depth and the total score from the root. Leaves
 are ranked by their path's mean score, and each chosen path becomes one formatted conversation.
 
 A turn is written as ``<|role|>``, a line break, the text, ``</s>`` and a line break. Control strings
@@ -48,10 +49,10 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         last = jumps[-1]
         above = last.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"),
                             F.col("total").alias("rest"))
-        jumps.append(staged(last.join(above, "up", "left").select(
-            "tree_id", "message_id", F.col("next").alias("up"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total"))))
+        higher = last.join(above, "up").select(
+            "tree_id", "message_id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("rest")).alias("total"))
+        jumps.append(staged(last.where("up IS NULL").union(higher.select(last.columns))))
     rooted = jumps[-1].where("up IS NULL")
     parents = jumps[0].select(F.col("up").alias("parent")).where("parent IS NOT NULL")
     leaves = rooted.join(parents, rooted.message_id == parents.parent, "left_anti")
