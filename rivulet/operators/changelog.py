@@ -74,7 +74,11 @@ def retract_sum(changes: DataFrame, key: str, value: str, seq: str = "seq",
     A key holding no row disappears; a key whose rows are all null has a null total; a
     key whose values cancel keeps total 0.
     """
-    counts = retract_row_counts(changes, [key, value], seq, kind)
+    return sum_copies(retract_row_counts(changes, [key, value], seq, kind), key, value, total)
+
+
+def sum_copies(counts: DataFrame, key: str, value: str, total: str = "total") -> DataFrame:
+    """Sum of ``value`` per ``key`` over rows that are present ``count`` times; null if all are null."""
     return (counts.groupBy(key)
             .agg(F.sum(F.when(F.col(value).isNotNull(), F.col("count"))).alias("_nn"),
                  F.sum(F.col("count") * F.col(value)).alias("_sum"))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from rivulet.operators.joins import interval_join as band_join
 from rivulet.operators.joins import stream_interval_join as stream_band_join
 from rivulet.session import work_path
-from rivulet.sinks.tables import write_table
+from rivulet.sinks.tables import batch_log_writer, read_batch_log, write_table
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming.runner import run_stream
+from rivulet.streaming.slices import hour_number, rows_around
 
 
 def _join_columns():
@@ -49,16 +50,28 @@ def first_seen_names(spark: SparkSession, data_dir: str, output: str | None = No
                      files_per_batch: int | None = None) -> DataFrame:
     """Each visitor name of the visit-order interval join, emitted once, the first time seen.
 
-    Visits arrive as a stream and are joined with the complete order table, so every
-    pair is found whatever the batch split; the seen names live in the stream's
-    deduplication state, which never expires, and each name is appended to the sink
-    once. Rerunning with the same ``output`` resumes and never repeats a name.
+    Visits and orders arrive as one stream and are stored by hour. A micro-batch joins the hours
+    that it touches with their neighbours, so each pair is found whichever side comes first, and
+    appends the names that no earlier batch has emitted. Rerunning with the same ``output``
+    resumes and never repeats a name.
     """
     base = output or work_path(spark, "first_seen_names")
     visits = stream_table(spark, data_dir, "user_visits", files_per_batch)
-    orders = read_table(spark, data_dir, "order_log")
-    run_stream(first_seen(visit_orders(visits, orders)), f"{base}/_checkpoint", f"{base}/table")
-    return spark.read.parquet(f"{base}/table")
+    orders = stream_table(spark, data_dir, "order_log", files_per_batch)
+    rows = visits.select(F.lit(True).alias("is_visit"), "uid", "name", "ts").union(
+        orders.select(F.lit(False), "user_id", F.lit(None).cast("string"), "ts"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        near, _ = rows_around(batch, batch_id, f"{base}/rows", hour_number("ts"), before=1, after=1)
+        pairs = band_join(near.where("is_visit"), near.where("NOT is_visit"), "uid", "uid", "ts", "ts", "5 minutes")
+        names = first_seen(pairs.select("u.name"))
+        if batch_id > 0:
+            emitted = read_batch_log(batch.sparkSession, f"{base}/table").where(F.col("batch_id") < batch_id)
+            names = names.join(emitted.select("name"), "name", "left_anti")
+        batch_log_writer(f"{base}/table")(names, batch_id)
+
+    run_stream(rows, f"{base}/_checkpoint", foreach_batch=write)
+    return read_batch_log(spark, f"{base}/table").select("name")
 
 
 def stream_interval_join(spark: SparkSession, data_dir: str, output: str | None = None,

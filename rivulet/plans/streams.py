@@ -1,27 +1,25 @@
 """Stateful stream jobs: running-sum changelog, changelog sums and payment alerts.
 
-Each job reads its table as a stream, keeps per-key state in the checkpointed state
-store, and writes to a sink under ``output`` (or a fresh folder under the session's
-checkpoint root). Rerunning with the same ``output`` resumes from the checkpoint.
-Jobs whose operator emits revisions write them to a per-batch log and return the final
-table: the latest revision per key.
+Each job reads its table as a stream and keeps its state and results in tables under ``output``
+(or a fresh folder under the session's checkpoint root). Rerunning with the same ``output``
+resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import epoch_micros
-from rivulet.plans.alerts import LARGE_AMOUNT, ONE_MINUTE_MS, SMALL_AMOUNT
+from rivulet.operators.changelog import change_delta, sum_copies
+from rivulet.operators.scan import seq_bucket, walk_totals
+from rivulet.plans.alerts import ALERT_COLUMNS, small_then_large
 from rivulet.session import work_path
-from rivulet.sinks.tables import batch_log_writer, latest_per_key, read_batch_log
 from rivulet.sources.tables import stream_table
-from rivulet.streaming import stateful
-from rivulet.streaming.changelogs import (retract_counts_writer, retract_sum_from_state,
-                                          running_sum_changelog_writer)
+from rivulet.streaming.changelogs import running_sum_changelog_writer
 from rivulet.streaming.latest import latest_rows
 from rivulet.streaming.runner import run_stream
+from rivulet.streaming.slices import hour_number, results_by_slice
 
 
 def stream_running_sum_changelog(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -47,19 +45,27 @@ def stream_running_sum_changelog(spark: SparkSession, data_dir: str, output: str
 
 
 def stream_retract_sum(spark: SparkSession, data_dir: str, output: str | None = None,
-                       files_per_batch: int | None = None) -> DataFrame:
+                       files_per_batch: int | None = None, slice_width: int = 1 << 22) -> DataFrame:
     """Sum of scores per name kept over the retract changelog stream; final totals.
 
-    The state is the multiset itself: one keyed row per distinct (name, score) with its
-    count and last applied position. Each micro-batch drops redelivered changes, walks
-    the rest in position order with bucketed scans and merges the new counts, so no
-    name's changes meet in one task or one Python call.
+    The state holds, per range of ``slice_width`` positions and (name, score), how the changes
+    move the number of copies and how far they would take it below its start. A micro-batch works
+    out again the ranges it touches, so changes may come in any order and more than once.
     """
     base = output or work_path(spark, "stream_retract_sum")
-    changes = stream_table(spark, data_dir, "score_changes", files_per_batch)
-    run_stream(changes, f"{base}/_checkpoint",
-               foreach_batch=retract_counts_writer(base, "name", "score"))
-    return retract_sum_from_state(spark, base, "name", "score")
+    row = ["name", "score"]
+
+    def walks(changes: DataFrame) -> DataFrame:
+        return walk_totals(changes.dropDuplicates(["seq"]), ["slice", *row], seq_bucket("seq"), ["seq"],
+                           change_delta())
+
+    ranges = results_by_slice(stream_table(spark, data_dir, "score_changes", files_per_batch), base,
+                              seq_bucket("seq", slice_width), walks)
+    earlier = Window.partitionBy(*row).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("walk_sum").over(earlier), F.lit(0))
+    counts = (ranges.where("walk_sum IS NOT NULL").withColumn("lowest", start + F.col("walk_low"))
+              .groupBy(*row).agg((F.sum("walk_sum") - F.least(F.min("lowest"), F.lit(0))).alias("count")))
+    return sum_copies(counts.where("count > 0"), "name", "score")
 
 
 def stream_upsert_sum(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -78,22 +84,17 @@ def stream_upsert_sum(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def stream_small_then_large_alerts(spark: SparkSession, data_dir: str, output: str | None = None,
-                                   files_per_batch: int | None = None,
-                                   lateness: str = "10 minutes") -> DataFrame:
-    """The small-then-large rule on the payment stream with keyed state per account."""
+                                   files_per_batch: int | None = None) -> DataFrame:
+    """The small-then-large rule on the payment stream; returns the alerts that hold at its end.
+
+    The state holds the payments by hour. A micro-batch applies the rule again to the hours that it
+    touches and the hour after each, so a late payment can still raise an alert or end one.
+    """
     base = output or work_path(spark, "stream_small_then_large_alerts")
-    payments = stream_table(spark, data_dir, "account_txns", files_per_batch)
-    statuses = stateful.small_then_large_stream(payments, SMALL_AMOUNT, LARGE_AMOUNT,
-                                                ONE_MINUTE_MS, lateness)
-    run_stream(statuses, f"{base}/_checkpoint", foreach_batch=batch_log_writer(f"{base}/updates"))
-    log = read_batch_log(spark, f"{base}/updates",
-                         "account_id bigint, small_txn_id bigint, large_txn_id bigint, "
-                         "small_amount double, large_amount double, small_ts_ms bigint, "
-                         "large_ts_ms bigint, is_alert boolean, batch_id bigint")
-    cols = ["account_id", "small_txn_id", "small_amount", "large_amount", "small_ts_ms",
-            "large_ts_ms", "is_alert"]
-    latest = latest_per_key(log, ["large_txn_id"], ["batch_id"], cols)
-    return stateful.alert_columns(latest).select(
-        "account_id", "small_txn_id", "large_txn_id", "small_amount", "large_amount",
-        "small_ts", "large_ts")
 
+    def hourly_alerts(payments: DataFrame) -> DataFrame:
+        return small_then_large(payments.dropDuplicates(["txn_id"])).withColumn("slice", hour_number("large_ts"))
+
+    alerts = results_by_slice(stream_table(spark, data_dir, "account_txns", files_per_batch), base,
+                              hour_number("ts"), hourly_alerts, before=1, after=1)
+    return alerts.where("large_txn_id IS NOT NULL").select(ALERT_COLUMNS)

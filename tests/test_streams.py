@@ -34,8 +34,7 @@ def test_upsert_sum_stream(spark, sf001, parts):
 @pytest.mark.parametrize("parts,order", [(1, None), (6, "ts"), (6, None)])
 def test_small_then_large_stream(spark, sf001, parts, order):
     split = split_table(sf001, "account_txns", parts, order_by=order)
-    got = streams.stream_small_then_large_alerts(spark, split, files_per_batch=1,
-                                                 lateness="3 days")
+    got = streams.stream_small_then_large_alerts(spark, split, files_per_batch=1)
     assert_same_rows(got, alerts.SMALL_THEN_LARGE_SQL, sf001)
 
 
@@ -76,8 +75,7 @@ def _resume(spark, job, sf_dir, table, order, scratch, **kwargs):
     (streams.stream_upsert_sum, "score_upserts", "seq", changelogs.UPSERT_SUM_SQL, {}),
     (streams.stream_running_sum_changelog, "order_log", "ingest_ts",
      changelogs.RUNNING_SUM_CHANGELOG_SQL, {}),
-    (streams.stream_small_then_large_alerts, "account_txns", "ts", alerts.SMALL_THEN_LARGE_SQL,
-     {"lateness": "3 days"}),
+    (streams.stream_small_then_large_alerts, "account_txns", "ts", alerts.SMALL_THEN_LARGE_SQL, {}),
 ], ids=["retract_sum", "upsert_sum", "running_sum", "small_then_large"])
 def test_resume_with_new_files(spark, sf001, scratch_dir, job, table, order, sql, extra):
     got = _resume(spark, job, sf001, table, order, scratch_dir, **extra)
