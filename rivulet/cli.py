@@ -11,7 +11,7 @@ import sys
 
 from rivulet.plans import (alerts, cdc, changelogs, generators, joins, messages, shaping, spend,
                            streams, text)
-from rivulet.session import build_session
+from rivulet.session import build_session, drop_staged
 
 JOB_MODULES = [spend, text, changelogs, streams, cdc, shaping, joins, alerts, messages,
                generators]
@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     result = registry[args.job](spark, args.data_dir, args.output)
     if args.output is None:
         result.show(20, truncate=False)
+    drop_staged(spark)
     spark.stop()
     return 0
 

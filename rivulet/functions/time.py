@@ -19,11 +19,16 @@ def epoch_ntz() -> Column:
 
 def epoch_millis(ntz: Column | str) -> Column:
     """Epoch milliseconds of a zone-less time read as UTC (``toEpochMilli``)."""
-    return F.timestamp_diff("MILLISECOND", epoch_ntz(), _col(ntz))
+    return F.floor(epoch_micros(ntz) / 1000)
 
 
 def epoch_micros(ntz: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), _col(ntz))
+    """Epoch microseconds of a zone-less time read as UTC.
+
+    ``timestampdiff`` would read both times in the session's zone, an hour off in summer.
+    """
+    seconds = (_col(ntz) - epoch_ntz()).cast("interval second").cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def ntz_from_millis(millis: Column | str) -> Column:

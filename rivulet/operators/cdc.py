@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.cdc import (UPSERT_OPS, image_field, image_struct, image_without_nulls, is_change,
                                    op_name, topic_part)
 from rivulet.functions.time import ntz_from_millis
+from rivulet.operators.scan import neighbour, seq_bucket
 
 
 def with_topic(raw: DataFrame, topic: str = "topic") -> DataFrame:
@@ -75,8 +76,9 @@ def to_changelog(changes: DataFrame, row_schema: str, row_cols: list[str]) -> Da
     return out.select(*row_cols, "_op", "_seq")
 
 
-def key_events(changes: DataFrame, id_type: str = "bigint") -> DataFrame:
-    """What each change says about each key: ``database, table, id, pos, present, after``.
+def key_events(changes: DataFrame, id_type: str = "bigint", also: tuple[str, ...] = ()) -> DataFrame:
+    """What each change says about each key: ``database, table, id, pos, present, after``, and the
+    change's columns named in ``also``.
 
     Reads, creates and updates make ``after.id`` present with the after-image; a delete
     makes ``before.id`` absent; an update that changes the id also makes ``before.id``
@@ -91,11 +93,27 @@ def key_events(changes: DataFrame, id_type: str = "bigint") -> DataFrame:
                  op.isin(*UPSERT_OPS).alias("_keep")),
         F.struct(before_id.alias("id"), F.lit(False).alias("present"),
                  F.lit(None).cast("string").alias("after"), ((op == "d") | moved).alias("_keep")))
-    out = changes.select("database", "table", "pos",
+    out = changes.select("database", "table", "pos", *also,
                          F.inline(F.filter(events, lambda e: e["_keep"])))
     return out.where(F.col("id").isNotNull()).drop("_keep")
 
 
+def row_versions(changes: DataFrame, row_schema: str, row_cols: list[str]) -> DataFrame:
+    """Every version of every row of one table, with the log positions and times it was valid between.
+
+    A version lasts until the next change to its key; ``to_pos`` and ``valid_to`` are null while it is
+    open. Upserts whose after-image has no id are skipped whole. Keys are scanned in ranges of log
+    positions, so a row that changes very often doesn't load one task.
+    """
+    known = (F.col("op") == "d") | image_field("after", "id", "int").isNotNull()
+    events = key_events(changes.where(known).dropDuplicates(["pos"]), "int", also=("ts_ms",))
+    versions = neighbour(events, ["id"], seq_bucket("pos"), ["pos"], ["pos", "ts_ms"], "next", "_next").where("present")
+    parsed = image_struct("after", row_schema)
+    return versions.select(*[parsed[c].alias(c) for c in row_cols], F.col("pos").alias("from_pos"),
+                           F.col("_next.pos").alias("to_pos"), ntz_from_millis("ts_ms").alias("valid_from"),
+                           ntz_from_millis("_next.ts_ms").alias("valid_to"))
+
+
 def mirror_rows(state: DataFrame, row_schema: str, row_cols: list[str]) -> DataFrame:
     """Present rows of a resolved key state, parsed from their after-images."""
     parsed = image_struct("after", row_schema)

@@ -13,7 +13,7 @@ as the range condition, which lets Spark drop join state once the watermark pass
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import epoch_micros, instant
@@ -42,6 +42,33 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     return u.join(o, cond, "inner").drop("_lb", "_lt", "_rb", "_rt")
 
 
+def latest_before(left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_time: str, right_time: str,
+                  band: str, left_cols: list[str]) -> DataFrame:
+    """Each right row with the latest left row of its key at most ``band`` earlier, as struct ``u``.
+
+    Left rows at the same time count in the order of ``left_cols``, the last one winning. Both ends of
+    the band are inclusive; right rows without such a left row, or with a null key, are left out.
+
+    Both sides are cut into band-wide slices of time. The latest left row is in the right row's own
+    slice, where a window finds it, or is the last one of the slice before. So no pairs are built,
+    and a hot key is spread over its time span.
+    """
+    width = _interval_micros(band)
+    at = F.struct(F.col("_t"), *[F.col(c) for c in left_cols])
+    u = (left.where(F.col(left_key).isNotNull()).withColumn("_t", epoch_micros(left_time))
+         .select(F.col(left_key).alias("_k"), "_t", at.alias("u")))
+    o = (right.where(F.col(right_key).isNotNull())
+         .select(F.col(right_key).alias("_k"), epoch_micros(right_time).alias("_t"), F.struct("*").alias("_o")))
+    slice_no = F.floor(F.col("_t") / width)
+    last = u.groupBy("_k", (slice_no + 1).alias("_slice")).agg(F.max("u").alias("_earlier"))
+    so_far = (Window.partitionBy("_k", "_slice").orderBy("_t", F.col("_o").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = (u.unionByName(o, allowMissingColumns=True).withColumn("_slice", slice_no)
+            .withColumn("u", F.max("u").over(so_far)).where("_o IS NOT NULL").join(last, ["_k", "_slice"], "left")
+            .withColumn("u", F.coalesce("u", "_earlier")))
+    return rows.where(F.col("u._t") >= F.col("_t") - width).select("_o.*", F.col("u").dropFields("_t").alias("u"))
+
+
 def stream_interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                          left_time: str, right_time: str, band: str,
                          watermark: str = "1 second") -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import epoch_micros, ntz_from_micros, tumble_start
+from rivulet.operators.scan import neighbour, seq_bucket
+
+_DAY = 86_400_000_000
 
 
 def _interval_micros(size: str) -> int:
@@ -76,34 +79,52 @@ def approx_tumbling_report(rows: DataFrame, time_col: str, size: str,
                  F.count(F.lit(1)).alias("order_nums")))
 
 
+def greatest_before(points: DataFrame, at: str, value: str, widths: list[int]) -> DataFrame:
+    """Add ``_before``: the greatest ``value`` at any smaller ``at``, null if there is none.
+
+    ``points`` has one row per ``at``. A window inside each slice of ``widths[0]`` finds the greatest
+    earlier value there; the slices' own maxima, one row each, are scanned the same way in slices of
+    the next width. So a task sorts one slice, or one row per slice of the last width.
+    """
+    def earlier(value_col: str, window) -> Column:
+        return F.max(value_col).over(window.orderBy(at).rowsBetween(Window.unboundedPreceding, -1))
+
+    if not widths:
+        return points.withColumn("_before", earlier(value, Window))
+    number = f"{at}_slice"
+    points = points.withColumn(number, F.floor(F.col(at) / widths[0]))
+    slices = points.groupBy(number).agg(F.max(value).alias("_greatest"))
+    carried = greatest_before(slices, number, "_greatest", [w // widths[0] for w in widths[1:]])
+    return (points.withColumn("_within", earlier(value, Window.partitionBy(number)))
+            .join(carried.select(number, F.col("_before").alias("_carried")), number)
+            .withColumn("_before", F.greatest("_within", "_carried")).drop(number, "_within", "_carried"))
+
+
+def marks_by_arrival(arrivals: DataFrame, delay: str, behind: int = 1, bucket: str = "1 second") -> DataFrame:
+    """The watermark in force at each arrival, from ``_a`` (distinct arrivals, in microseconds) and
+    ``_tmax`` (the latest event time that came with each): columns ``_a, _mark``.
+
+    The watermark is the latest event time among arrivals at least ``behind`` places earlier, minus
+    ``delay``; null where there is none. ``bucket`` is the span of arrivals that one task sorts.
+    """
+    for _ in range(behind - 1):
+        arrivals = (neighbour(arrivals, [], seq_bucket("_a", _DAY), ["_a"], ["_tmax"], "previous", "_p")
+                    .select("_a", F.col("_p._tmax").alias("_tmax")))
+    return (greatest_before(arrivals, "_a", "_tmax", [_interval_micros(bucket), _DAY])
+            .select("_a", (F.col("_before") - _interval_micros(delay)).alias("_mark")))
+
+
 def arrival_marks(rows: DataFrame, event_col: str, arrival_col: str, delay: str,
                   bucket: str = "1 second") -> DataFrame:
     """The event-time watermark in force at each distinct arrival time: ``_a`` (arrival,
     epoch microseconds) and ``_mark`` (largest event time, in microseconds, among rows
-    that arrived strictly earlier, minus ``delay``; null for the first arrival).
-
-    This is a prefix maximum over arrival order, computed without a global sort: the
-    distinct arrival times are grouped into ``bucket``-wide slices of arrival time; a
-    window inside each slice gives the maximum over earlier arrivals in the slice (a
-    slice holds at most ``bucket`` / 1 microsecond distinct times), and a window over the
-    per-slice maxima, one row per slice, carries the maximum of all earlier slices.
-    """
-    bucket_us = _interval_micros(bucket)
-    delay_us = _interval_micros(delay)
-    arrivals = (rows.groupBy(epoch_micros(arrival_col).alias("_a"))
-                .agg(F.max(epoch_micros(event_col)).alias("_tmax"))
-                .withColumn("_b", F.floor(F.col("_a") / bucket_us)))
-    in_slice = Window.partitionBy("_b").orderBy("_a").rowsBetween(Window.unboundedPreceding, -1)
-    slices = arrivals.groupBy("_b").agg(F.max("_tmax").alias("_bmax"))
-    earlier_slices = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.select("_b", F.max("_bmax").over(earlier_slices).alias("_before"))
-    return (arrivals.select("_a", "_b", F.max("_tmax").over(in_slice).alias("_within"))
-            .join(slices, "_b")
-            .select("_a", (F.greatest("_within", "_before") - delay_us).alias("_mark")))
+    that arrived strictly earlier, minus ``delay``; null for the first arrival)."""
+    arrivals = rows.groupBy(epoch_micros(arrival_col).alias("_a")).agg(F.max(epoch_micros(event_col)).alias("_tmax"))
+    return marks_by_arrival(arrivals, delay, bucket=bucket)
 
 
 def with_watermark_column(rows: DataFrame, marks: DataFrame, arrival_col: str,
-                          out_col: str = "watermark") -> DataFrame:
+                          bucket: str = "1 second", out_col: str = "watermark") -> DataFrame:
     """Attach to each row the watermark of its arrival time from :func:`arrival_marks`."""
     return (rows.join(marks, epoch_micros(arrival_col) == F.col("_a"), "left")
             .withColumn(out_col, ntz_from_micros(F.col("_mark")))
@@ -128,7 +149,7 @@ def late_by_arrival(rows: DataFrame, event_col: str, arrival_col: str, delay: st
     ``delay`` past the end of the row's window. For window ``k`` that holds whenever the
     earliest arrival among rows with event time ``>= end(k) + delay`` precedes the row's
     arrival. Those earliest arrivals come from one small table with a row per window
-    (a suffix minimum over window indices), so the rows are only joined with a table
+    (a suffix minimum over window indices, day by day), so the rows are only joined with a table
     bounded by the time span, which adaptive execution broadcasts after measuring it;
     the rows themselves are not shuffled.
     """
@@ -142,9 +163,11 @@ def late_by_arrival(rows: DataFrame, event_col: str, arrival_col: str, delay: st
                .agg(F.min(epoch_micros(arrival_col)).alias("_first")))
     windows = rows.select(window_index.alias("_k")).distinct().withColumn(
         "_first", F.lit(None).cast("bigint"))
-    later = Window.orderBy(F.col("_k").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    thresholds = (closers.unionByName(windows).groupBy("_k").agg(F.min("_first").alias("_first"))
-                  .select("_k", F.min("_first").over(later).alias("_closed_at")))
+    # Negated, the earliest arrival at any later window is the greatest value at any smaller index.
+    negated = (closers.unionByName(windows).groupBy((-F.col("_k")).alias("_i"))
+               .agg((-F.min("_first")).alias("_latest")))
+    thresholds = (greatest_before(negated, "_i", "_latest", [max(_DAY // size_us, 1)])
+                  .select((-F.col("_i")).alias("_k"), (-F.greatest("_latest", "_before")).alias("_closed_at")))
     return (rows.join(thresholds, window_index == F.col("_k"), "left")
             .withColumn(out_col, F.coalesce(F.col("_closed_at") < epoch_micros(arrival_col),
                                             F.lit(False)))

@@ -49,13 +49,13 @@ def cdc_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = Non
                     set_aside: str | None = None) -> DataFrame:
     """Land the raw feed as a typed change table, one row per change.
 
-    Heartbeats and tombstones are set aside (written to ``set_aside`` when given);
-    repeated deliveries of a position count once.
+    Heartbeats and tombstones go to the table ``set_aside``; repeated deliveries of a position
+    count once. Without paths, both tables are written to a fresh work folder.
     """
     raw = read_table(spark, data_dir, "binlog_changes")
-    if set_aside:
-        write_table(cdc.split_changes(raw)[1], set_aside)
-    return _deliver(cdc.typed_feed(raw), output)
+    base = work_path(spark, "cdc_feed_ingest")
+    write_table(cdc.split_changes(raw)[1], set_aside or f"{base}/set_aside")
+    return write_table(cdc.typed_feed(raw), output or f"{base}/changes")
 
 
 def _test_cdc_changes(raw: DataFrame) -> DataFrame:
@@ -76,6 +76,12 @@ def cdc_changelog(spark: SparkSession, data_dir: str, output: str | None = None)
     return _deliver(cdc.to_changelog(changes, TEST_CDC_SCHEMA, TEST_CDC_COLUMNS), output)
 
 
+def cdc_row_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every version of every row of ``test.test_cdc``, with the time span in which it was valid."""
+    changes = _test_cdc_changes(read_table(spark, data_dir, "binlog_changes"))
+    return _deliver(cdc.row_versions(changes, TEST_CDC_SCHEMA, TEST_CDC_COLUMNS), output)
+
+
 def cdc_insert_replication(spark: SparkSession, data_dir: str, output: str | None = None,
                            files_per_batch: int | None = None) -> DataFrame:
     """Append every insert of ``test.test_cdc`` to an analytic table of id, name, description.
@@ -175,6 +181,21 @@ UNION ALL SELECT CAST(before ->> 'id' AS INTEGER), before ->> 'name', before ->>
        '-D', pos FROM t WHERE op = 'd'
 """
 
+CDC_ROW_HISTORY_SQL = _CHANGES + """,
+t AS (SELECT op, pos, ts_ms, after, CAST(CAST(before ->> 'id' AS DOUBLE) AS INTEGER) AS old_id,
+             CAST(CAST(after ->> 'id' AS DOUBLE) AS INTEGER) AS new_id
+      FROM distinct_changes WHERE db = 'test' AND tbl = 'test_cdc'),
+events AS (
+  SELECT new_id AS id, pos, ts_ms, true AS opens, after FROM t WHERE op <> 'd' AND new_id IS NOT NULL
+  UNION ALL SELECT old_id, pos, ts_ms, false, NULL FROM t
+   WHERE (op = 'd' AND old_id IS NOT NULL) OR (op = 'u' AND old_id <> new_id)),
+spans AS (SELECT *, lead(pos) OVER w AS to_pos, lead(ts_ms) OVER w AS to_ms FROM events
+          WINDOW w AS (PARTITION BY id ORDER BY pos))
+SELECT id, after ->> 'name' AS name, after ->> 'description' AS description, pos AS from_pos, to_pos,
+       make_timestamp(ts_ms * 1000) AS valid_from, make_timestamp(to_ms * 1000) AS valid_to
+FROM spans WHERE opens
+"""
+
 CDC_INSERT_REPLICATION_SQL = _CHANGES + """
 SELECT CAST(after ->> 'id' AS INTEGER) AS id, after ->> 'name' AS name,
        after ->> 'description' AS description

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.joins import interval_join as band_join
+from rivulet.operators.joins import latest_before
 from rivulet.operators.joins import stream_interval_join as stream_band_join
+from rivulet.functions.time import tumble_start
 from rivulet.session import work_path
 from rivulet.sinks.tables import batch_log_writer, read_batch_log, write_table
 from rivulet.sources.tables import read_table, stream_table
@@ -90,6 +92,41 @@ def stream_interval_join(spark: SparkSession, data_dir: str, output: str | None
     return spark.read.parquet(f"{base}/table")
 
 
+def visit_conversion_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Hourly conversion report: visits, those followed by an order within 5 minutes, and their orders.
+
+    An order belongs to its user's latest visit in the 5 minutes before it, so it counts once, in the
+    hour of that visit. Repeated deliveries of a visit or an order count once.
+    """
+    visits = read_table(spark, data_dir, "user_visits").dropDuplicates(["visit_id"])
+    orders = read_table(spark, data_dir, "order_log").dropDuplicates(["order_id"]).select("user_id", "amount", "ts")
+    by_visit = (latest_before(visits.withColumn("visited", F.col("ts")), orders, "uid", "user_id", "ts", "ts", "5 minutes",
+                              ["visit_id", "visited"])
+                .groupBy("u.visit_id", "u.visited").agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")))
+    converted = (by_visit.groupBy(tumble_start("visited", "1 hour").alias("hour_start"))
+                 .agg(F.count(F.lit(1)).alias("converted_visits"), F.sum("orders").alias("orders"),
+                      F.sum("amount").alias("total_amount")))
+    report = (visits.groupBy(tumble_start("ts", "1 hour").alias("hour_start")).agg(F.count(F.lit(1)).alias("visits"))
+              .join(converted, "hour_start", "left").na.fill(0, ["converted_visits", "orders"]))
+    return _deliver(report.select("hour_start", "visits", "converted_visits", "orders", "total_amount"), output)
+
+
+VISIT_CONVERSION_SQL = """
+WITH visits AS (SELECT DISTINCT visit_id, uid, ts FROM user_visits),
+orders AS (SELECT DISTINCT order_id, user_id, amount, ts FROM order_log),
+matched AS (
+  SELECT o.order_id, o.amount, v.visit_id, v.ts
+  FROM orders o JOIN visits v ON v.uid = o.user_id AND o.ts BETWEEN v.ts AND v.ts + INTERVAL 5 MINUTE
+  QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY v.ts DESC, v.visit_id DESC) = 1),
+converted AS (
+  SELECT date_trunc('hour', ts) AS hour_start, count(DISTINCT visit_id) AS converted_visits, count(*) AS orders,
+         CAST(sum(amount) AS BIGINT) AS total_amount
+  FROM matched GROUP BY 1)
+SELECT hour_start, visits, coalesce(converted_visits, 0) AS converted_visits, coalesce(orders, 0) AS orders, total_amount
+FROM (SELECT date_trunc('hour', ts) AS hour_start, count(*) AS visits FROM visits GROUP BY 1)
+LEFT JOIN converted USING (hour_start)
+"""
+
 INTERVAL_JOIN_SQL = """
 SELECT u.visit_id, o.order_id, u.name, o.amount
 FROM user_visits u JOIN order_log o

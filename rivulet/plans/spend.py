@@ -13,13 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.time import tumble_start
 from rivulet.operators.windows import (approx_tumbling_report, arrival_marks, late_by_arrival,
                                        tumbling_report, with_watermark_column)
 from rivulet.session import work_path
-from rivulet.sinks.tables import write_table
+from rivulet.sinks.tables import append_to_catalog_table, write_table
+from rivulet.sources.files import read_orders_csv
 from rivulet.sources.tables import read_table, stream_table
-from rivulet.streaming.reports import (arrival_report_writer, flush_arrival_report,
-                                      read_arrival_report, run_window_report_stream)
+from rivulet.streaming.reports import run_arrival_report, run_window_report_stream
 from rivulet.streaming.runner import run_stream
 
 ORDER_COLUMNS = ["order_id", "user_id", "product", "amount", "ts", "ingest_ts"]
@@ -34,9 +35,20 @@ def order_window_report(spark: SparkSession, data_dir: str, output: str | None =
 
     Per window: distinct non-null products (exact strings), total of non-null amounts,
     number of rows. Repeated deliveries count again, as every received row is an order.
+    The report is written to the table ``output``, or to a fresh work folder.
     """
     orders = read_table(spark, data_dir, "order_log")
-    return _deliver(tumbling_report(orders, "ts", "5 seconds"), output)
+    return write_table(tumbling_report(orders, "ts", "5 seconds"), output or work_path(spark, "order_window_report"))
+
+
+def order_csv_report(spark: SparkSession, csv_dir: str, table: str, location: str | None = None) -> DataFrame:
+    """The 5-second spend report over order CSV files, inserted into the catalog table ``table``.
+
+    The table is created on first use, at ``location`` or in the warehouse.
+    """
+    report = tumbling_report(read_orders_csv(spark, csv_dir), "ts", "5 seconds")
+    append_to_catalog_table(report, table, location)
+    return spark.table(table)
 
 
 def hourly_order_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,8 +61,7 @@ def approx_hourly_order_report(spark: SparkSession, data_dir: str,
                                output: str | None = None) -> DataFrame:
     """Hourly spend report with a sketched distinct-product count for very large windows.
 
-    The count is exact for windows with fewer than 1000 distinct products and a
-    HyperLogLog++ estimate (1% relative standard error) above; totals stay exact.
+    The count is exact up to thousands of products and within about 1% above; totals stay exact.
     """
     orders = read_table(spark, data_dir, "order_log")
     return _deliver(approx_tumbling_report(orders, "ts", "1 hour"), output)
@@ -67,7 +78,7 @@ def stream_order_window_report(spark: SparkSession, data_dir: str, output: str |
 
     Orders are read as a stream in arrival order. A row's watermark is the largest event
     time among rows that arrived before it, minus 3 s, kept exactly across and inside
-    micro-batches (:func:`rivulet.streaming.reports.arrival_report_writer`); a row whose
+    micro-batches (:func:`rivulet.streaming.reports.run_arrival_report`); a row whose
     window ended at or before it is dropped to the ``late`` table. Each window is
     appended once when the watermark passes its end, and the windows still open at the
     end of input are flushed. Rerunning with the same ``output`` resumes from the
@@ -75,9 +86,43 @@ def stream_order_window_report(spark: SparkSession, data_dir: str, output: str |
     """
     base = output or work_path(spark, "stream_order_window_report")
     orders = stream_table(spark, data_dir, "order_log", files_per_batch)
-    run_stream(orders, f"{base}/_checkpoint", foreach_batch=arrival_report_writer(base))
-    flush_arrival_report(spark, base)
-    return read_arrival_report(spark, base)
+    return run_arrival_report(orders, base)
+
+
+def stream_order_window_report_batches(spark: SparkSession, data_dir: str, output: str | None = None,
+                                       files_per_batch: int | None = None) -> DataFrame:
+    """The streaming spend report when orders are taken in minute by minute.
+
+    The watermark moves only between minutes that brought orders, and holds from the minute after the
+    next one on, as in an engine that moves it at the end of each micro-batch and applies it one batch
+    later. So an order one minute behind still counts. Each window is written once.
+    """
+    base = output or work_path(spark, "stream_order_window_report_batches")
+    orders = stream_table(spark, data_dir, "order_log", files_per_batch)
+    return run_arrival_report(orders, base, together="1 minute", behind=2)
+
+
+def spend_report_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Changes that bring the published streaming report up to date with late orders.
+
+    For each window with late orders: its published row as ``-U`` and the full one as ``+U``, or only
+    the full one as ``+I`` if nothing was published.
+    """
+    on_time = ~F.col("late")
+    per_product = (_orders_with_lateness(spark, data_dir)
+                   .groupBy(tumble_start("ts", "5 seconds").alias("window_start"), "product")
+                   .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("rows"),
+                        F.sum(F.when(on_time, F.col("amount"))).alias("early_amount"), F.count_if(on_time).alias("early_rows")))
+    windows = per_product.groupBy("window_start").agg(
+        F.struct(F.count("product").alias("product_count"), F.sum("amount").alias("total_amount"),
+                 F.sum("rows").alias("order_nums")).alias("full"),
+        F.struct(F.count(F.when(F.col("early_rows") > 0, F.col("product"))).alias("product_count"),
+                 F.sum("early_amount").alias("total_amount"), F.sum("early_rows").alias("order_nums")).alias("published"))
+    published = F.col("published.order_nums") > 0
+    changes = F.when(published, F.array(F.col("published").withField("_op", F.lit("-U")),
+                                        F.col("full").withField("_op", F.lit("+U")))).otherwise(
+        F.array(F.col("full").withField("_op", F.lit("+I"))))
+    return _deliver(windows.where("full.order_nums > published.order_nums").select("window_start", F.inline(changes)), output)
 
 
 def order_window_report_by_arrival(spark: SparkSession, data_dir: str,
@@ -103,12 +148,15 @@ def spend_report_stream(spark: SparkSession, data_dir: str, output: str | None =
 
 def late_order_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Side output of the streaming spend report: the rows it drops as late, with the
-    watermark each met on arrival (computed over all orders, attached to late rows only)."""
+    watermark each met on arrival (computed over all orders, attached to late rows only).
+
+    They are written to the table ``output``, or to a fresh work folder.
+    """
     orders = read_table(spark, data_dir, "order_log")
     late = (late_by_arrival(orders, "ts", "ingest_ts", "3 seconds", "5 seconds")
             .where(F.col("late")).select(*ORDER_COLUMNS))
     marks = arrival_marks(orders, "ts", "ingest_ts", "3 seconds")
-    return _deliver(with_watermark_column(late, marks, "ingest_ts"), output)
+    return write_table(with_watermark_column(late, marks, "ingest_ts"), output or work_path(spark, "late_order_rows"))
 
 
 def product_amount_sum(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -148,18 +196,18 @@ def order_file_ingest(spark: SparkSession, data_dir: str, output: str | None = N
                       quarantine: str | None = None) -> DataFrame:
     """Land raw orders as a clean table: declared schema, one row per order_id.
 
-    Rows missing ``order_id``, ``user_id`` or ``ts`` are set aside (written to
-    ``quarantine`` when given). Repeated deliveries are identical rows, so one copy per
+    Rows missing ``order_id``, ``user_id`` or ``ts`` go to the table ``quarantine``; without
+    paths, both tables are written to a fresh work folder. Repeated deliveries are identical rows, so one copy per
     ``order_id`` is kept; the aggregate behind ``dropDuplicates`` merges copies
     map-side, so a heavily repeated order costs one row per task. Writes overwrite,
     so a rerun on the same input yields the same table.
     """
     orders = read_table(spark, data_dir, "order_log")
     valid = F.col("order_id").isNotNull() & F.col("user_id").isNotNull() & F.col("ts").isNotNull()
-    if quarantine:
-        write_table(orders.where(~valid), quarantine)
+    base = work_path(spark, "order_file_ingest")
+    write_table(orders.where(~valid), quarantine or f"{base}/quarantine")
     clean = orders.where(valid).dropDuplicates(["order_id"]).select(*ORDER_COLUMNS)
-    return _deliver(clean, output)
+    return write_table(clean, output or f"{base}/orders")
 
 
 def proctime_projection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -224,6 +272,37 @@ SELECT order_id, user_id, product, amount, ts, ingest_ts, watermark
 FROM marked WHERE window_end <= watermark
 """
 
+SPEND_REPORT_CORRECTIONS_SQL = _ARRIVAL_MARKS_SQL + """,
+judged AS (SELECT *, window_end - INTERVAL 5 SECOND AS window_start, coalesce(window_end <= watermark, false) AS late
+           FROM marked),
+full_report AS (
+  SELECT window_start, count(DISTINCT product) AS product_count, CAST(sum(amount) AS BIGINT) AS total_amount,
+         count(*) AS order_nums
+  FROM judged GROUP BY 1),
+published AS (
+  SELECT window_start, count(DISTINCT product) AS product_count, CAST(sum(amount) AS BIGINT) AS total_amount,
+         count(*) AS order_nums
+  FROM judged WHERE NOT late GROUP BY 1),
+touched AS (SELECT DISTINCT window_start FROM judged WHERE late)
+SELECT p.*, '-U' AS _op FROM published p SEMI JOIN touched USING (window_start)
+UNION ALL SELECT f.*, CASE WHEN p.window_start IS NULL THEN '+I' ELSE '+U' END
+FROM full_report f SEMI JOIN touched USING (window_start) LEFT JOIN published p USING (window_start)
+"""
+
+WINDOW_REPORT_BY_MINUTE_SQL = """
+WITH minutes AS (SELECT date_trunc('minute', ingest_ts) AS minute, max(ts) AS tmax FROM order_log GROUP BY 1),
+marks AS (
+  SELECT minute, max(tmax) OVER (ORDER BY minute ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
+                   - INTERVAL 3 SECOND AS watermark
+  FROM minutes),
+marked AS (
+  SELECT o.*, m.watermark, make_timestamp((epoch_us(o.ts) // 5000000) * 5000000) AS window_start
+  FROM order_log o JOIN marks m ON m.minute = date_trunc('minute', o.ingest_ts))
+SELECT window_start, count(DISTINCT product) AS product_count, CAST(sum(amount) AS BIGINT) AS total_amount,
+       count(*) AS order_nums
+FROM marked WHERE watermark IS NULL OR window_start + INTERVAL 5 SECOND > watermark GROUP BY 1
+"""
+
 PRODUCT_AMOUNT_SUM_SQL = """
 SELECT product, CAST(sum(amount) AS BIGINT) AS total_amount FROM order_log GROUP BY 1
 """

@@ -14,6 +14,7 @@ from rivulet.functions.text import space_tokens, word_tokens
 from rivulet.functions.time import instant, ntz_of_instant
 from rivulet.session import work_path
 from rivulet.sinks.tables import batch_log_writer, latest_per_key, read_batch_log, write_table
+from rivulet.sources.files import stream_text_lines
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming.runner import run_stream
 
@@ -84,11 +85,27 @@ def windowed_word_count(spark: SparkSession, data_dir: str, output: str | None =
     ``ingest_ts`` is the arrival clock. Each micro-batch writes the counts of its own lines under
     its batch id, and the result adds them up. So no line is too late for its window.
     """
-    base = output or work_path(spark, "windowed_word_count")
+    lines = stream_table(spark, data_dir, "text_lines", files_per_batch)
+    return _words_per_minute(lines, output or work_path(spark, "windowed_word_count"))
+
+
+def text_drop_word_count(spark: SparkSession, data_dir: str, output: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Per-minute word count of text files dropped into the folder ``data_dir``, split at single spaces.
+
+    A line arrives when its file was last modified. Rerunning with the same ``output`` counts only
+    files that are new since, however old their time is.
+    """
+    lines = stream_text_lines(spark, data_dir, files_per_batch)
+    return _words_per_minute(lines, output or work_path(spark, "text_drop_word_count"))
+
+
+def _words_per_minute(lines: DataFrame, base: str) -> DataFrame:
+    """Run a stream of lines with their ``ingest_ts`` to its end and add up all batches' counts."""
     write = batch_log_writer(f"{base}/counts")
-    run_stream(stream_table(spark, data_dir, "text_lines", files_per_batch), f"{base}/_checkpoint",
-               foreach_batch=lambda lines, batch_id: write(count_space_words_per_window(lines, "ingest_ts"), batch_id))
-    log = read_batch_log(spark, f"{base}/counts",
+    run_stream(lines, f"{base}/_checkpoint",
+               foreach_batch=lambda batch, batch_id: write(count_space_words_per_window(batch, "ingest_ts"), batch_id))
+    log = read_batch_log(lines.sparkSession, f"{base}/counts",
                          "window_start timestamp_ntz, word string, count bigint, batch_id bigint")
     return log.groupBy("window_start", "word").agg(F.sum("count").alias("count"))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +38,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
     Read from ``spark.checkpoint.dir`` (or a directory set on the SparkContext).
-    On a local master with neither set, a scratch folder is created and registered
-    as the session's checkpoint directory; on a cluster the setting is required,
-    because a machine-local folder would not survive the loss of an executor.
+    On a local master with neither set, a folder in the warehouse is registered as the
+    session's checkpoint directory; on a cluster the setting is required, because a
+    machine-local folder would not survive the loss of an executor.
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
@@ -51,8 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="rivulet-")
-        spark.sparkContext.setCheckpointDir(root)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_rivulet")
         return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; streaming jobs keep their state and output "
@@ -64,6 +63,10 @@ def work_path(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+#: Tables that :func:`stage` wrote in this process.
+_staged: list[str] = []
+
+
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once under the checkpoint root and continue from the written table.
 
@@ -71,8 +74,17 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     per-bucket summary) is computed twice, and operators nested k deep would compute
     their input 2^k times. Staging cuts the lineage: the input is computed and shuffled
     once, and a lost executor re-reads the table instead of recomputing the chain.
+    Results are read from these tables, so they stay until :func:`drop_staged`.
     """
     spark = df.sparkSession
     path = work_path(spark, name)
     df.write.parquet(path)
+    _staged.append(path)
     return spark.read.parquet(path)
+
+
+def drop_staged(spark: SparkSession) -> None:
+    """Delete the tables that :func:`stage` wrote in this process, once all results are written or read."""
+    while _staged:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_staged.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

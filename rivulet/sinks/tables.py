@@ -55,17 +55,17 @@ def latest_per_key(log: DataFrame, keys: list[str], order_cols: list[str],
             .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in value_cols]))
 
 
-def append_to_catalog_table(df: DataFrame, table: str) -> None:
+def append_to_catalog_table(df: DataFrame, table: str, location: str | None = None) -> None:
     """Insert a bounded result into a catalog table (``INSERT INTO table SELECT ...``).
 
-    Creates the table from the frame's schema on first use; columns then match by
-    position, as ``insertInto`` does.
+    Creates the table from the frame's schema on first use, at ``location`` or in the warehouse;
+    columns then match by position, as ``insertInto`` does.
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(table):
         df.write.insertInto(table)
     else:
-        df.write.saveAsTable(table)
+        (df.write.option("path", location) if location else df.write).saveAsTable(table)
 
 
 def stream_to_catalog_table(stream: DataFrame, table: str, checkpoint: str):

@@ -10,24 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import ntz_of_instant
+from rivulet.sources.tables import FILES_PER_BATCH, OLDEST_FILE
 
 #: Declared schema of order CSV files: the columns the spend report reads.
 ORDER_CSV_SCHEMA = "user_id int, product string, amount int, ts timestamp_ntz"
 
+#: CSV as most tools write it: a quote inside a quoted value is doubled, backslashes are plain
+#: characters, a value may span lines, and ``""`` is an empty text while nothing at all is null.
+CSV_FORMAT = {"quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n"}
+
+#: What the reader puts for a missing value. With Spark's default, empty text, it takes ``""`` for null too.
+_MISSING = "\u0000"
+
 
 def read_orders_csv(spark: SparkSession, path: str, schema: str = ORDER_CSV_SCHEMA,
                     header: bool = False) -> DataFrame:
     """Bounded read of order CSV files with a declared schema; no inference."""
-    return spark.read.schema(schema).option("header", str(header).lower()).csv(path)
+    return spark.read.schema(schema).options(**CSV_FORMAT, nullValue=_MISSING, header=header).csv(path)
 
 
 def stream_orders_csv(spark: SparkSession, path: str, schema: str = ORDER_CSV_SCHEMA,
                       header: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Order CSV files arriving in a folder, read as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("header", str(header).lower())
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(path)
+    return (spark.readStream.schema(schema).options(**CSV_FORMAT, nullValue=_MISSING, header=header)
+            .option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH).option("maxFileAge", OLDEST_FILE)
+            .csv(path))
 
 
 def stream_text_lines(spark: SparkSession, path: str,
@@ -37,10 +44,8 @@ def stream_text_lines(spark: SparkSession, path: str,
     ``ingest_ts`` is the file's modification time (zone-less, UTC), the closest a file
     source has to a socket's arrival clock.
     """
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.load(path)
+    lines = (spark.readStream.format("text").option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH)
+             .option("maxFileAge", OLDEST_FILE).load(path))
     return lines.select(F.col("value").alias("line"),
                         ntz_of_instant(F.col("_metadata.file_modification_time"))
                         .alias("ingest_ts"))

@@ -25,6 +25,14 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+#: Files that a stream takes into one micro-batch unless told otherwise: a backlog is worked off in
+#: steps of some hundred GB at usual file sizes.
+FILES_PER_BATCH = 1000
+
+#: A file source forgets, and never reads, files this much older than the newest one it has seen.
+OLDEST_FILE = "36500d"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -37,8 +45,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Unbounded read of one table: every file named ``<name>*.parquet`` is new input."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir.rstrip("/"))
+    return (spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+            .option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_BATCH).option("maxFileAge", OLDEST_FILE)
+            .parquet(data_dir.rstrip("/")))

@@ -1,11 +1,10 @@
 """Running-sum changelog on a stream, micro-batch by micro-batch, without per-key Python.
 
-Each micro-batch runs the bucketed :func:`rivulet.operators.changelog.sum_changelog`
-over its rows, starting every key from its state after the previous batches. The state
-is a keyed Parquet table (:mod:`rivulet.sinks.keyed`) with one row per key holding its
-row count, non-null count, sum and emitted-change count, as of the batch that last
-touched it, together with the values before that batch. A replayed batch finds its own
-entry and starts from the values before it, so replays write the same changelog.
+Each micro-batch runs the bucketed :func:`rivulet.operators.changelog.sum_changelog` over its rows,
+starting every key from its state after the previous batches: its row count, non-null count, sum and
+number of emitted changes. A batch writes the state of the keys it touches under its batch id, and
+every ``WHOLE_STATE_EVERY`` batches that of all keys, so a batch reads back no further than that. A
+replayed batch reads only earlier batches' state, so it writes the same changelog again.
 """
 
 from __future__ import annotations
@@ -16,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.changelog import sum_changelog
-from rivulet.sinks.keyed import merge_latest, path_exists, read_keyed
+from rivulet.sinks.tables import batch_log_writer, latest_per_key, read_batch_log
 
-_FIELDS = ("rows", "nn", "sum", "emitted")
+_FIELDS = ["rows", "nn", "sum", "emitted"]
+WHOLE_STATE_EVERY = 50
 
 
 def running_sum_changelog_writer(base: str, key: str, value: str, order: list[str],
@@ -29,21 +29,19 @@ def running_sum_changelog_writer(base: str, key: str, value: str, order: list[st
     ``bucket`` builds the column that slices each key's order inside a batch (called per
     batch, as a column needs an active session). Keys must not be null.
     """
-    state_path = f"{base}/state"
+    def state_before(batch: DataFrame, batch_id: int) -> DataFrame:
+        whole = (batch_id - 1) // WHOLE_STATE_EVERY * WHOLE_STATE_EVERY
+        log = read_batch_log(batch.sparkSession, f"{base}/state").where(F.col("batch_id").between(whole, batch_id - 1))
+        return latest_per_key(log, [key], ["batch_id"], _FIELDS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         v = F.col(value)
-        rows = batch.select(key, value, *order)
-        if path_exists(spark, state_path):
-            state = read_keyed(spark, state_path)
-            replay = F.col("batch_id") >= batch_id
-            offsets = state.select(key, *[F.when(replay, F.col(f"prev_{f}")).otherwise(F.col(f))
-                                          .alias(f"_start_{f}") for f in _FIELDS])
-            rows = rows.join(offsets, key, "left")
+        rows, state = batch.select(key, value, *order), None
+        if batch_id > 0:
+            state = state_before(batch, batch_id)
+            rows = rows.join(state.select(key, *[F.col(f).alias(f"_start_{f}") for f in _FIELDS]), key, "left")
         else:
-            for f in _FIELDS:
-                rows = rows.withColumn(f"_start_{f}", F.lit(0).cast("bigint"))
+            rows = rows.select("*", *[F.lit(0).cast("bigint").alias(f"_start_{f}") for f in _FIELDS])
         rows = rows.na.fill(0, [f"_start_{f}" for f in _FIELDS]).persist()
         try:
             changes = sum_changelog(
@@ -51,23 +49,16 @@ def running_sum_changelog_writer(base: str, key: str, value: str, order: list[st
                 F.coalesce(v.cast("bigint"), F.lit(0)),
                 offsets={f: F.col(f"_start_{f}") for f in _FIELDS})
             changes.write.mode("overwrite").parquet(f"{base}/table/batch_id={batch_id}")
-            emitted = (spark.read.parquet(f"{base}/table/batch_id={batch_id}")
-                       .groupBy(key).agg(F.count(F.lit(1)).alias("_new_emitted")))
-            totals = rows.groupBy(key).agg(
-                *[F.first(f"_start_{f}").alias(f"prev_{f}") for f in _FIELDS],
-                F.count(F.lit(1)).alias("_d_rows"),
-                F.count(value).alias("_d_nn"),
-                F.coalesce(F.sum(v.cast("bigint")), F.lit(0)).alias("_d_sum"))
-            new_state = (totals.join(emitted, key, "left")
-                         .select(key, F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                 (F.col("prev_rows") + F.col("_d_rows")).alias("rows"),
-                                 (F.col("prev_nn") + F.col("_d_nn")).alias("nn"),
-                                 (F.col("prev_sum") + F.col("_d_sum")).alias("sum"),
-                                 (F.col("prev_emitted")
-                                  + F.coalesce(F.col("_new_emitted"), F.lit(0))).alias("emitted"),
-                                 *[f"prev_{f}" for f in _FIELDS]))
-            merge_latest(new_state, state_path, [key], "batch_id",
-                         list(_FIELDS) + [f"prev_{f}" for f in _FIELDS], staging_id=batch_id)
+            emitted = (batch.sparkSession.read.parquet(f"{base}/table/batch_id={batch_id}")
+                       .groupBy(key).agg(F.count(F.lit(1)).alias("_emitted")))
+            added = {"rows": F.count(F.lit(1)), "nn": F.count(value), "sum": F.coalesce(F.sum(v.cast("bigint")), F.lit(0)),
+                     "emitted": F.lit(0)}
+            touched = (rows.groupBy(key).agg(*[(F.first(f"_start_{f}") + added[f]).alias(f) for f in _FIELDS])
+                       .join(emitted, key, "left")
+                       .withColumn("emitted", F.col("emitted") + F.coalesce("_emitted", F.lit(0))).drop("_emitted"))
+            if state is not None and batch_id % WHOLE_STATE_EVERY == 0:
+                touched = touched.unionByName(state.join(touched.select(key), key, "left_anti"))
+            batch_log_writer(f"{base}/state")(touched, batch_id)
         finally:
             rows.unpersist()
     return write

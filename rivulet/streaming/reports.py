@@ -14,6 +14,7 @@ and its own window never closes, so it is never emitted.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.time import (epoch_micros, instant, ntz_from_micros, ntz_of_instant,
                                     tumble_start)
 from rivulet.operators import windows
-from rivulet.sinks.keyed import path_exists
+from rivulet.sinks.tables import batch_log_writer, read_batch_log
 from rivulet.streaming.runner import run_stream
 
 END_MARKER_TIME = dt.datetime(9999, 1, 1)
@@ -64,108 +65,98 @@ def run_window_report_stream(spark: SparkSession, orders_stream: DataFrame, base
 
 # Exact per-row watermark, micro-batch by micro-batch ----------------------------------
 
-def _max_before(spark: SparkSession, base: str, batch_id: int | None) -> int | None:
-    """Largest event time (microseconds) over all batches before ``batch_id`` (all if None)."""
-    if not path_exists(spark, f"{base}/marks"):
-        return None
-    marks = spark.read.schema("max_us bigint, batch_id bigint").parquet(f"{base}/marks")
-    if batch_id is not None:
-        marks = marks.where(F.col("batch_id") < batch_id)
-    return marks.agg(F.max("max_us")).first()[0]
-
-
-def arrival_report_writer(base: str, time_col: str = "ts", arrival_col: str = "ingest_ts",
-                          size: str = "5 seconds", delay: str = "3 seconds",
-                          product_col: str = "product", amount_col: str = "amount"):
-    """A ``foreachBatch`` function for the spend report under the per-row arrival watermark.
-
-    A row's watermark is the largest event time among rows that arrived strictly
-    earlier, minus ``delay``: earlier micro-batches contribute one stored number each,
-    earlier arrivals inside the batch come from :func:`arrival_marks`. Late rows go to
-    ``base/late``; on-time rows add per-(window, product) partials to ``base/partials``;
-    windows whose end the watermark passed during the batch are emitted to
-    ``base/windows`` once. Every output is written under its batch id, so a replayed
-    batch rewrites the same files. Batches must follow arrival order and keep rows of
-    one arrival time together, as a source read in arrival order does.
+#: Arrivals that later watermarks depend on, and up to where windows are closed (microseconds).
+_MARKS_SCHEMA = "_a bigint, _tmax bigint, closed_to bigint"
+_PARTIALS_SCHEMA = "window_start timestamp_ntz, product string, _amount bigint, _rows bigint, batch_id bigint, day date"
+_WINDOWS_SCHEMA = "window_start timestamp_ntz, product_count bigint, total_amount bigint, order_nums bigint, batch_id bigint"
+
+
+def arrival_report_writer(base: str, size: str = "5 seconds", delay: str = "3 seconds",
+                          together: str = "1 microsecond", behind: int = 1) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for the spend report under a watermark that follows arrivals.
+
+    Orders whose ``ingest_ts`` lies in the same span of length ``together`` arrive together. Their
+    watermark is the latest event time among arrivals at least ``behind`` places earlier, minus
+    ``delay``. Late rows go to ``base/late``; the others add partial results per window and product
+    to ``base/partials``; windows that no later row can reach go to ``base/windows``, each once.
+
+    A batch hands on its last ``behind`` arrivals, one row that stands for all earlier ones, and how
+    far windows are closed. So micro-batches may split an arrival, but must follow arrival order.
+    Every output is written under its batch id, so a replayed batch rewrites the same files.
     """
-    size_us = windows._interval_micros(size)
-    delay_us = windows._interval_micros(delay)
+    size_us, delay_us, span = (windows._interval_micros(d) for d in (size, delay, together))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = batch.withColumn("_a", (F.floor(epoch_micros("ingest_ts") / span) * span).cast("bigint")).persist()
         try:
-            before = _max_before(spark, base, batch_id)
-            marks = windows.arrival_marks(batch, time_col, arrival_col, "0 seconds")
-            rows = batch.join(marks, epoch_micros(arrival_col) == F.col("_a"), "left")
-            seen = (F.greatest(F.col("_mark"), F.lit(before)) if before is not None
-                    else F.col("_mark"))
-            t = epoch_micros(time_col)
+            arrivals = batch.select("_a", epoch_micros("ts").alias("_tmax"))
+            closed_before = None
+            if batch_id > 0:
+                known = spark.read.schema(_MARKS_SCHEMA).parquet(f"{base}/marks/batch_id={batch_id - 1}")
+                closed_before = known.agg(F.max("closed_to")).first()[0]
+                arrivals = arrivals.union(known.where("_a IS NOT NULL").select("_a", "_tmax"))
+            arrivals = arrivals.groupBy("_a").agg(F.max("_tmax").alias("_tmax"))
+            marks = windows.marks_by_arrival(arrivals, delay, behind)
+            t = epoch_micros("ts")
             window_end = t - F.pmod(t, F.lit(size_us)) + size_us
-            rows = (rows.withColumn("_w", seen - delay_us)
-                    .withColumn("_late", F.coalesce(window_end <= F.col("_w"), F.lit(False))))
-            (rows.where("_late").drop("_a", "_mark", "_late")
-             .withColumn("watermark", ntz_from_micros(F.col("_w"))).drop("_w")
-             .write.mode("overwrite").parquet(f"{base}/late/batch_id={batch_id}"))
-            (rows.where(~F.col("_late"))
-             .groupBy(tumble_start(time_col, size).alias("window_start"), F.col(product_col))
-             .agg(F.sum(amount_col).alias("_amount"), F.count(F.lit(1)).alias("_rows"))
-             .write.mode("overwrite").parquet(f"{base}/partials/batch_id={batch_id}"))
-            batch_max = batch.agg(F.max(t)).first()[0]
-            newest = max(v for v in (before, batch_max) if v is not None) if (
-                before is not None or batch_max is not None) else None
-            spark.createDataFrame([(newest,)], "max_us bigint").write.mode("overwrite").parquet(
-                f"{base}/marks/batch_id={batch_id}")
-            if newest is not None:
-                low = None if before is None else before - delay_us
-                _emit_windows(spark, base, batch_id, batch_id, low, newest - delay_us,
-                              size_us, product_col)
+            rows = (batch.join(marks, "_a", "left").withColumn("watermark", ntz_from_micros("_mark"))
+                    .withColumn("_late", F.coalesce(window_end <= F.col("_mark"), F.lit(False))).drop("_a", "_mark"))
+            batch_log_writer(f"{base}/late")(rows.where("_late").drop("_late"), batch_id)
+            (rows.where(~F.col("_late")).groupBy(tumble_start("ts", size).alias("window_start"), "product")
+             .agg(F.sum("amount").alias("_amount"), F.count(F.lit(1)).alias("_rows"))
+             .withColumn("day", F.col("window_start").cast("date"))
+             .write.mode("overwrite").partitionBy("day").parquet(f"{base}/partials/batch_id={batch_id}"))
+
+            last = [(r[0], r[1]) for r in arrivals.orderBy(F.desc("_a")).limit(behind).collect()]
+            closed_to = closed_before
+            if last:
+                earlier = arrivals.where(F.col("_a") < last[-1][0]).agg(F.max("_a"), F.max("_tmax")).first()
+                if earlier[1] is not None:
+                    last.append(tuple(earlier))
+                    closed_to = earlier[1] - delay_us
+            spark.createDataFrame([(*a, closed_to) for a in last] or [(None, None, closed_to)], _MARKS_SCHEMA).coalesce(
+                1).write.mode("overwrite").parquet(f"{base}/marks/batch_id={batch_id}")
+            _emit_windows(spark, base, batch_id, closed_before, closed_to, size_us)
         finally:
             batch.unpersist()
     return write
 
 
-def _emit_windows(spark: SparkSession, base: str, out_id: int, upto_batch: int | None,
-                  low: int | None, high: int | None, size_us: int, product_col: str) -> None:
-    """Write, as ``windows/batch_id=<out_id>``, the report rows of windows whose end lies
-    in ``(low, high]``, from the partials of batches up to ``upto_batch``."""
-    partials = (spark.read.schema(f"window_start timestamp_ntz, {product_col} string, "
-                                  "_amount bigint, _rows bigint, batch_id bigint")
-                .parquet(f"{base}/partials"))
-    if upto_batch is not None:
-        partials = partials.where(F.col("batch_id") <= upto_batch)
-    end = epoch_micros("window_start") + size_us
+def _emit_windows(spark: SparkSession, base: str, out_id: int, low: int | None, high: int | None, size_us: int) -> None:
+    """Write, as ``windows/batch_id=<out_id>``, the report rows of windows that end in ``(low, high]``.
+
+    None stands for no bound below; with no bound above, no window is closed yet. The bounds are
+    plain times, so that folders of other days and files of other hours are skipped.
+    """
+    def start(end_us: int):
+        return F.lit(dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=end_us - size_us)).cast("timestamp_ntz")
+
+    partials = spark.read.schema(_PARTIALS_SCHEMA).parquet(f"{base}/partials")
     if low is not None:
-        partials = partials.where(end > low)
-    if high is not None:
-        partials = partials.where(end <= high)
-    per_window = (partials.groupBy("window_start", product_col)
-                  .agg(F.sum("_amount").alias("_amount"), F.sum("_rows").alias("_rows"))
-                  .groupBy("window_start")
-                  .agg(F.count(product_col).alias("product_count"),
-                       F.sum("_amount").alias("total_amount"),
-                       F.sum("_rows").alias("order_nums")))
-    per_window.write.mode("overwrite").parquet(f"{base}/windows/batch_id={out_id}")
+        partials = partials.where((F.col("window_start") > start(low)) & (F.col("day") >= start(low).cast("date")))
+    partials = partials.where(F.lit(False) if high is None else (F.col("window_start") <= start(high))
+                              & (F.col("day") <= start(high).cast("date")))
+    report = (partials.groupBy("window_start", "product")
+              .agg(F.sum("_amount").alias("_amount"), F.sum("_rows").alias("_rows"))
+              .groupBy("window_start")
+              .agg(F.count("product").alias("product_count"), F.sum("_amount").alias("total_amount"),
+                   F.sum("_rows").alias("order_nums")))
+    batch_log_writer(f"{base}/windows")(report, out_id)
 
 
 FLUSH_BATCH = -1
 
 
-def flush_arrival_report(spark: SparkSession, base: str, delay: str = "3 seconds",
-                         size: str = "5 seconds", product_col: str = "product") -> None:
-    """End of input: emit every window the watermark has not passed yet.
+def run_arrival_report(orders: DataFrame, base: str, size: str = "5 seconds", **watermark) -> DataFrame:
+    """Run the report of :func:`arrival_report_writer` to the end of its input; return all windows.
 
-    Written as its own folder, overwritten when run again, so it never duplicates.
+    Windows that are still open at the end are written to a folder of their own. A later run on the
+    same ``base`` takes up new orders and replaces that folder.
     """
-    if not path_exists(spark, f"{base}/partials"):
-        return
-    newest = _max_before(spark, base, None)
-    low = None if newest is None else newest - windows._interval_micros(delay)
-    _emit_windows(spark, base, FLUSH_BATCH, None, low, None, windows._interval_micros(size),
-                  product_col)
-
-
-def read_arrival_report(spark: SparkSession, base: str) -> DataFrame:
-    return (spark.read.schema("window_start timestamp_ntz, product_count bigint, "
-                              "total_amount bigint, order_nums bigint, batch_id bigint")
-            .parquet(f"{base}/windows").drop("batch_id"))
+    spark = orders.sparkSession
+    run_stream(orders, f"{base}/_checkpoint", foreach_batch=arrival_report_writer(base, size, **watermark))
+    closed_to = read_batch_log(spark, f"{base}/marks", f"{_MARKS_SCHEMA}, batch_id bigint").agg(F.max("closed_to")).first()[0]
+    end_of_time = int((END_MARKER_TIME - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+    _emit_windows(spark, base, FLUSH_BATCH, closed_to, end_of_time, windows._interval_micros(size))
+    return read_batch_log(spark, f"{base}/windows", _WINDOWS_SCHEMA).drop("batch_id")

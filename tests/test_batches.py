@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.cdc import image_struct
 from rivulet.functions.messages import is_object, parsed
 from rivulet.functions.text import space_tokens
+from rivulet.functions.time import epoch_micros, epoch_millis
 from rivulet.operators.changelog import running_sum_changelog
 from rivulet.plans import cdc, text
 
@@ -55,3 +57,38 @@ def test_running_sum_keeps_copies_in_order(spark):
     for user, last in ((1, 3000), (2, 500)):
         totals = [r.total for r in sorted((r for r in got if r.user == user), key=lambda r: r._seq)]
         assert totals == [1, *(x for i in range(1, last) for x in (i, i + 1))]
+
+
+def test_epoch_times_do_not_depend_on_the_zone(spark):
+    times = [dt.datetime(2026, 3, 8, 2, 30, 0, 1), dt.datetime(2026, 7, 1), dt.datetime(1969, 12, 31, 23, 59, 59, 999_000)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz").select(epoch_micros("t"), epoch_millis("t")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    micros = [(t - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1) for t in times]
+    assert [tuple(r) for r in got] == [(m, m // 1000) for m in micros]
+
+
+def test_dropped_files_count_once_at_their_own_time(spark, scratch_dir):
+    folder = tempfile.mkdtemp(prefix="rivulet-drop-")
+
+    def drop(name, body, at):
+        with open(f"{folder}/{name}", "w", newline="") as f:
+            f.write(body)
+        os.utime(f"{folder}/{name}", (at, at))
+
+    def counts():
+        rows = text.text_drop_word_count(spark, folder, scratch_dir, files_per_batch=1).collect()
+        return {(r.window_start, r.word): r["count"] for r in rows}
+
+    noon = dt.datetime(2026, 3, 2, 12)
+    at = int(noon.replace(tzinfo=dt.timezone.utc).timestamp())
+    drop("a.txt", "x y\r\nx  \n\n   \n", at)
+    drop("b.txt", "x\ty\n", at + 59)
+    first = {(noon, "x"): 2, (noon, "y"): 1, (noon, ""): 1, (noon, "x\ty"): 1}
+    assert counts() == first
+    assert counts() == first
+    drop("older.txt", "x\n", at - 30 * 86_400)
+    assert counts() == first | {(noon - dt.timedelta(days=30), "x"): 1}

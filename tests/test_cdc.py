@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from rivulet.operators.cdc import row_versions
 from rivulet.plans import cdc
 from tests.frames import assert_same_rows
 from tests.splits import split_table
@@ -17,6 +18,7 @@ CASES = [
     (cdc.cdc_feed_ingest, cdc.CDC_FEED_INGEST_SQL, ()),
     (cdc.cdc_snapshot_table, cdc.CDC_SNAPSHOT_SQL, ()),
     (cdc.cdc_changelog, cdc.CDC_CHANGELOG_SQL, ()),
+    (cdc.cdc_row_history, cdc.CDC_ROW_HISTORY_SQL, ()),
     (cdc.cdc_insert_replication, cdc.CDC_INSERT_REPLICATION_SQL, ()),
     (cdc.cdc_mirror, cdc.CDC_MIRROR_SQL, ()),
     (cdc.cdc_mirror_name_counts, cdc.CDC_MIRROR_NAME_COUNTS_SQL, ()),
@@ -114,3 +116,17 @@ def test_name_counts_drop_emptied_buckets(spark):
         shutil.copy(glob.glob(f"{tmp}/x/part-*.parquet")[0], f"{folder}/binlog_changes_{i}.parquet")
     got = cdc.cdc_mirror_name_counts(spark, folder, files_per_batch=1)
     assert sorted(map(tuple, got.collect())) == [("z", 1)]
+
+
+def test_row_history_follows_moved_and_returning_ids(spark):
+    def change(pos, op, before, after):
+        image = [None if i is None else json.dumps({"id": i, "name": f"n{pos}"}) for i in (before, after)]
+        return (pos, op, pos * 1000, *image, "test", "test_cdc")
+
+    changes = [change(1, "r", None, 1), change(2, "u", 1, 1.0), change(70_000, "u", 1, 2), change(70_001, "d", 2, None),
+               change(70_001, "d", 2, None), change(200_000, "c", None, 2), change(200_001, "u", 2, None)]
+    df = spark.createDataFrame(changes, "pos bigint, op string, ts_ms bigint, before string, after string, "
+                                        "`database` string, `table` string")
+    rows = row_versions(df, cdc.TEST_CDC_SCHEMA, cdc.TEST_CDC_COLUMNS).collect()
+    assert sorted((r.from_pos, r.id, r.name, r.to_pos) for r in rows) == [
+        (1, 1, "n1", 2), (2, 1, "n2", 70_000), (70_000, 2, "n70000", 70_001), (200_000, 2, "n200000", None)]

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from rivulet.operators.windows import arrival_marks, late_by_arrival, tumbling_report
 from rivulet.plans import alerts, cdc, changelogs, joins, messages, shaping, spend, text
+from rivulet.sources.tables import read_table
 
 BATCH_JOBS = [spend.order_window_report, spend.hourly_order_report,
               spend.approx_hourly_order_report, spend.stream_order_window_report,
@@ -17,7 +19,7 @@ BATCH_JOBS = [spend.order_window_report, spend.hourly_order_report,
               changelogs.retract_changelog_validate, changelogs.running_sum_changelog,
               cdc.cdc_feed_ingest, cdc.cdc_snapshot_table, cdc.cdc_changelog,
               shaping.rename_view, shaping.struct_column, shaping.rowtime_to_metadata,
-              joins.interval_join, joins.first_seen_names, alerts.small_then_large_alerts,
+              joins.interval_join, joins.first_seen_names, joins.visit_conversion_report, cdc.cdc_row_history, spend.spend_report_corrections, alerts.small_then_large_alerts,
               messages.tick_window_distinct, messages.late_tick_messages,
               messages.tick_proctime_distinct, messages.approx_tick_window_distinct]
 
@@ -36,11 +38,18 @@ def test_native_plan(spark, sf0001, job):
 
 
 def test_report_scan_reads_only_used_columns(spark, sf0001):
-    plan = _plan(spend.order_window_report(spark, sf0001))
+    plan = _plan(tumbling_report(read_table(spark, sf0001, "order_log"), "ts", "5 seconds"))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<product:string,amount:int,ts:timestamp_ntz>" in scan
 
 
+def test_lateness_is_judged_without_a_global_sort_of_rows(spark, sf0001):
+    orders = read_table(spark, sf0001, "order_log")
+    for df in (late_by_arrival(orders, "ts", "ingest_ts", "3 seconds", "5 seconds"),
+               arrival_marks(orders, "ts", "ingest_ts", "3 seconds")):
+        assert not [op for op in FORBIDDEN if op in _plan(df)]
+
+
 def test_cdc_routing_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(cdc.cdc_snapshot_table(spark, sf0001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]

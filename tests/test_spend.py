@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators.windows import (approx_window_distinct, arrival_watermark, is_late,
                                        tumbling_report)
 from rivulet.plans import spend
+from rivulet.sources.files import CSV_FORMAT, ORDER_CSV_SCHEMA, read_orders_csv
 from tests.frames import assert_same_rows
+from tests.splits import split_table
 
 CASES = [
     (spend.order_window_report, spend.WINDOW_REPORT_5S_SQL),
@@ -104,36 +110,9 @@ def test_proctime_projection_stream(spark, sf0001):
     assert got.columns == ["product", "amount", "user_action_time", "_add"]
 
 
-def _split_on_arrival(data_dir: str, parts: int) -> str:
-    """Order rows by arrival and cut them into files without splitting an arrival time."""
-    import os
-    import tempfile
-    import time
-
-    import pyarrow.compute as pc
-    import pyarrow.parquet as pq
-    table = pq.read_table(f"{data_dir}/order_log.parquet")
-    table = table.take(pc.sort_indices(table, sort_keys=[("ingest_ts", "ascending")]))
-    arrivals = table.column("ingest_ts").to_pylist()
-    out = tempfile.mkdtemp(prefix="rivulet-arrivals-")
-    start, step, cut, t0 = 0, len(arrivals) // parts, [], time.time() - 3600
-    for i in range(1, parts):
-        k = max(i * step, start + 1)
-        while k < len(arrivals) and arrivals[k] == arrivals[k - 1]:
-            k += 1
-        cut.append(k)
-        start = k
-    bounds = [0] + cut + [len(arrivals)]
-    for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-        path = f"{out}/order_log_{i:03d}.parquet"
-        pq.write_table(table.slice(lo, hi - lo), path)
-        os.utime(path, (t0 + i, t0 + i))
-    return out
-
-
 @pytest.mark.parametrize("parts", [1, 5])
 def test_stream_report_exact_over_batches(spark, sf001, scratch_dir, parts):
-    folder = _split_on_arrival(sf001, parts)
+    folder = split_table(sf001, "order_log", parts, order_by="ingest_ts")
     got = spend.stream_order_window_report(spark, folder, f"{scratch_dir}/run", files_per_batch=1)
     assert_same_rows(got, spend.STREAM_WINDOW_REPORT_SQL, sf001)
     late = spark.read.parquet(f"{scratch_dir}/run/late").drop("batch_id")
@@ -143,3 +122,36 @@ def test_stream_report_exact_over_batches(spark, sf001, scratch_dir, parts):
     again = spend.stream_order_window_report(spark, folder, f"{scratch_dir}/run",
                                              files_per_batch=1)
     assert again.count() == n
+
+
+@pytest.mark.parametrize("job,sql", [(spend.stream_order_window_report, spend.STREAM_WINDOW_REPORT_SQL),
+                                     (spend.stream_order_window_report_batches, spend.WINDOW_REPORT_BY_MINUTE_SQL)])
+def test_batches_may_split_an_arrival(spark, job, sql):
+    arrivals = [0, 1, 60, 60, 60, 61, 61, 130, 130, 200, 200, 260, 330]
+    times = [0, 9, 60, 2, 58, 55, 61, 130, 59, 125, 62, 131, 200]
+    folder = tempfile.mkdtemp(prefix="rivulet-orders-")
+    pq.write_table(pa.table({
+        "order_id": range(13), "user_id": pa.array([1] * 13, pa.int32()), "product": list("aabbcaabbccab"),
+        "amount": pa.array([1] * 13, pa.int32()), "ts": [_t(s) for s in times], "ingest_ts": [_t(s) for s in arrivals]}),
+        f"{folder}/order_log.parquet")
+    for parts in (1, 4, 13):
+        got = job(spark, split_table(folder, "order_log", parts), files_per_batch=1)
+        assert_same_rows(got, sql, folder)
+
+
+@pytest.mark.parametrize("job,sql", [(spend.stream_order_window_report_batches, spend.WINDOW_REPORT_BY_MINUTE_SQL),
+                                     (spend.spend_report_corrections, spend.SPEND_REPORT_CORRECTIONS_SQL)])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_order_reports(spark, data_root, folder, job, sql):
+    assert_same_rows(job(spark, f"{data_root}/{folder}"), sql, f"{data_root}/{folder}")
+
+
+def test_orders_come_through_csv_unchanged(spark, scratch_dir):
+    products = [None, "", " a ", 'say "x"', "a,b", "back\\slash\\", "two\nlines", "two\r\nlines", "é", '"', "\\\""]
+    rows = [(i, p, None if i == 3 else i, _t(i)) for i, p in enumerate(products)]
+    orders = spark.createDataFrame(rows, ORDER_CSV_SCHEMA)
+    orders.write.options(**CSV_FORMAT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{scratch_dir}/csv")
+    assert sorted(tuple(r) for r in read_orders_csv(spark, f"{scratch_dir}/csv").collect()) == rows
+    table = f"report_{os.path.basename(scratch_dir).replace('-', '_')}"
+    got = spend.order_csv_report(spark, f"{scratch_dir}/csv", table, f"{scratch_dir}/report")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, tumbling_report(orders, "ts", "5 seconds").collect()))

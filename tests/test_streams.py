@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from rivulet.plans import alerts, changelogs, streams
+from rivulet.streaming import changelogs as streaming_changelogs
 from tests.frames import assert_same_rows
 from tests.splits import split_table
 
@@ -17,6 +18,13 @@ def test_running_sum_changelog_stream(spark, sf001, parts):
     assert_same_rows(got, changelogs.RUNNING_SUM_CHANGELOG_SQL, sf001)
 
 
+def test_running_sum_reads_no_state_before_the_last_whole_copy(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(streaming_changelogs, "WHOLE_STATE_EVERY", 2)
+    split = split_table(sf0001, "order_log", 5, order_by="ingest_ts")
+    got = streams.stream_running_sum_changelog(spark, split, files_per_batch=1)
+    assert_same_rows(got, changelogs.RUNNING_SUM_CHANGELOG_SQL, sf0001)
+
+
 @pytest.mark.parametrize("parts", [1, 5])
 def test_retract_sum_stream(spark, sf001, parts):
     split = split_table(sf001, "score_changes", parts, order_by="seq")
