@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from rivulet.llm.staging import staged
 from rivulet.llm.words import PLAIN, Words, blocks, mix, winnow
+from rivulet.session import stage
 
 
 def _nodes(texts: DataFrame, window: int, size: int, kind: str) -> DataFrame:
@@ -112,9 +113,10 @@ def remove_repeats(docs: DataFrame, window: int = 50, size: int = 16) -> DataFra
                     pa.array(grams[start + words.first[owner]].view(np.int64))], ["doc_id", "start", "run"])
 
     branching = marks.where(F.size("branches") > 0).select("marked", "branches")
-    around = (texts.join(branching, texts.doc_id == branching.marked)
-              .select("doc_id", "text", "branches")
-              .mapInArrow(runs, f"doc_id {kind}, start int, run bigint"))
+    # Read twice below; written once, so that the texts aren't shuffled for each reading.
+    around = stage(texts.join(branching, texts.doc_id == branching.marked)
+                   .select("doc_id", "text", "branches")
+                   .mapInArrow(runs, f"doc_id {kind}, start int, run bigint"), "runs")
     sources = staged(around.groupBy("run").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
                      .where("source < last"))
     verified = (around.join(sources, "run").where("source < doc_id")
