@@ -53,22 +53,32 @@ def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return grams[inside], owner[2:][inside]
 
 
+def _labelled(docs: DataFrame) -> DataFrame:
+    """text and lang of the rows that have both."""
+    return docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", F.col("lang").cast("string"))
+
+
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
+    """Up to 1000 texts at a time that share a language, with that language."""
+    for batch in batches:
+        languages = batch.column(1).dictionary_encode()
+        for code, language in enumerate(languages.dictionary):
+            rows = np.flatnonzero(languages.indices.to_numpy() == code)
+            for low in range(0, len(rows), 1000):
+                yield language.as_py(), batch.column(0).take(pa.array(rows[low:low + 1000])).to_pylist()
+
+
 def count_trigrams(docs: DataFrame) -> DataFrame:
     """lang, gram and n over all rows of docs that have a text and a lang."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            languages = batch.column(1).dictionary_encode()
-            for code, language in enumerate(languages.dictionary):
-                rows = np.flatnonzero(languages.indices.to_numpy() == code)
-                for low in range(0, len(rows), 1000):
-                    grams, _ = _trigrams(batch.column(0).take(pa.array(rows[low:low + 1000])).to_pylist())
-                    counts = np.bincount(grams)
-                    found = np.flatnonzero(counts)
-                    yield pa.record_batch([pa.array([language.as_py()] * len(found), pa.string()),
-                                           pa.array(found.astype(np.int32)), pa.array(counts[found])], ["lang", "gram", "n"])
-
-    return (docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", F.col("lang").cast("string"))
-            .mapInArrow(emit, "lang string, gram int, n bigint")
+        for language, texts in _by_language(batches):
+            grams, _ = _trigrams(texts)
+            counts = np.bincount(grams)
+            found = np.flatnonzero(counts)
+            yield pa.record_batch([pa.array([language] * len(found), pa.string()),
+                                   pa.array(found.astype(np.int32)), pa.array(counts[found])], ["lang", "gram", "n"])
+
+    return (_labelled(docs).mapInArrow(emit, "lang string, gram int, n bigint")
             .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
 
 
@@ -86,12 +96,22 @@ class Model(NamedTuple):
     bigram: np.ndarray
     limit: np.ndarray
 
-    def entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Cross-entropy per trigram of each text in each language, and the number of trigrams."""
+    def entropies(self, texts: list[str | None], counted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Cross-entropy per trigram of each text in each language, and the number of trigrams.
+
+        counted: for texts that the model has learned from, how often it saw each of ``grams``. What
+        it saw in the text alone then counts as unseen, as in a new text.
+        """
         grams, owner = _trigrams(texts)
         at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        unseen = np.flatnonzero(self.grams[at] != grams)
         sizes = np.bincount(owner, minlength=len(texts))
+        new = self.grams[at] != grams
+        if counted is not None:
+            rare = np.flatnonzero(counted[at] <= sizes[owner])
+            _, same, times = np.unique(owner[rare].astype(np.int64) << 3 * LETTER_BITS | grams[rare],
+                                       return_inverse=True, return_counts=True)
+            new[rare] |= times[same] == counted[at[rare]]
+        unseen = np.flatnonzero(new)
         total = np.empty((len(texts), len(self.languages)))
         for i in range(len(self.languages)):
             logs = self.known[:, i][at]
@@ -99,6 +119,12 @@ class Model(NamedTuple):
             total[:, i] = np.bincount(owner, logs, minlength=len(texts))
         return -total / np.maximum(sizes, 1)[:, None], sizes
 
+    def only(self, language: str) -> Model:
+        """The model of one language."""
+        i = self.languages.index(language)
+        known, left, bigram = (x[:, i:i + 1] for x in (self.known, self.left, self.bigram))
+        return Model([language], self.grams, known, left, bigram, self.limit[i:i + 1])
+
 
 def _discount(counts: np.ndarray) -> float:
     """The absolute discount from the numbers of values seen once and twice."""
@@ -128,11 +154,26 @@ def _kneser_ney(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     return known, left, bigram
 
 
-def train(docs: DataFrame, calibrate_on: int = 2000, reject: float = 0.001) -> Model | None:
+def _own_entropies(docs: DataFrame, model: Model, counted: np.ndarray) -> DataFrame:
+    """lang and entropy in that language, for every labelled text that has a letter.
+
+    docs are those the model has learned from, and counted has their trigrams' counts by language.
+    Without it, the few texts of a rare language would look far more usual than any new one.
+    """
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for language, texts in _by_language(batches):
+            entropies, sizes = model.only(language).entropies(texts, counted[:, model.languages.index(language)])
+            own = entropies[sizes > 0, 0]
+            yield pa.record_batch([pa.array([language] * len(own), pa.string()), pa.array(own)], ["lang", "entropy"])
+
+    return _labelled(docs).mapInArrow(emit, "lang string, entropy double")
+
+
+def train(docs: DataFrame, reject: float = 0.001) -> Model | None:
     """Learn a model for every language from the labelled rows of docs; None if there are none.
 
-    docs: ``text``, ``lang``. Counts cover all texts. The highest usual entropy of each language is
-    calibrated so that about the share ``reject`` of its texts lies above, on ``calibrate_on`` rows.
+    docs: ``text``, ``lang``. Counts cover all texts, and so do the limits: the highest usual entropy
+    of a language is what about the share ``reject`` of its texts exceeds, plus their deviation.
     """
     counts = count_trigrams(docs).toPandas()  # at most 2**21 rows for each language
     if not len(counts):
@@ -140,20 +181,20 @@ def train(docs: DataFrame, calibrate_on: int = 2000, reject: float = 0.001) -> M
     languages = sorted(counts.lang.unique())
     grams = np.unique(counts.gram.to_numpy())
     known = np.empty((len(grams), len(languages)), np.float32, order="F")
+    counted = np.zeros(known.shape, np.int64, order="F")
     left, bigram = (np.empty((PAIRS, len(languages)), np.float32) for _ in range(2))
     for i, language in enumerate(languages):
         own = counts[counts.lang == language].sort_values("gram")
         p, rest, lower = _kneser_ney(own.gram.to_numpy(), own.n.to_numpy())
         left[:, i], bigram[:, i] = np.log(rest), np.log(lower)
         known[:, i] = left[grams >> LETTER_BITS, i] + bigram[grams & (PAIRS - 1), i]
-        known[np.searchsorted(grams, own.gram.to_numpy()), i] = np.log(p)
+        at = np.searchsorted(grams, own.gram.to_numpy())
+        known[at, i], counted[at, i] = np.log(p), own.n
     model = Model(languages, grams, known, left, bigram, np.full(len(languages), np.inf))
-    sample = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang").limit(calibrate_on).toPandas()
-    entropies, sizes = model.entropies(sample.text.tolist())
-    for i, language in enumerate(languages):
-        own = entropies[(sample.lang == language) & (sizes > 0), i]
-        if len(own):
-            model.limit[i] = np.quantile(own, 1 - reject) + own.std()
+    usual = _own_entropies(docs, model, counted).groupBy("lang").agg(
+        (F.percentile_approx("entropy", 1 - reject, 10_000) + F.stddev_pop("entropy")).alias("highest"))
+    for row in usual.collect():
+        model.limit[languages.index(row.lang)] = row.highest
     return model
 
 

@@ -28,6 +28,20 @@ def test_language_held_out(spark, docs):
     assert language.identify(odd, language.train(odd.withColumn("lang", F.lit(None).cast("string")))).count() == 4
 
 
+def test_every_language_has_a_limit(spark, docs):
+    """Also one whose texts come after thousands of others, and one that has a single text."""
+    first = docs.where("lang = 'en'").select("text", "lang", F.explode(F.sequence(F.lit(1), F.lit(10)))).limit(2500)
+    german, french = (docs.where(F.col("lang") == x).orderBy("doc_id") for x in ("de", "fr"))
+    learned = first.drop("col").union(german.limit(50).select("text", "lang")).union(french.limit(1).select("text", "lang"))
+    model = language.train(learned.coalesce(1))
+    assert np.isfinite(model.limit).all()
+    new = german.offset(50).union(french.offset(1))
+    assert np.mean([r.accepted for r in language.identify(new, model).collect()]) > 0.95
+    # Made up for the test: letters in an order that no language has.
+    noise = spark.createDataFrame([(1, "ßqxäjvßzkqäüxßjwq " * 5)], "doc_id bigint, text string")
+    assert not language.identify(noise, model).first().accepted
+
+
 def test_bigrams_and_trigrams_sum_to_one(docs):
     model = language.train(docs.limit(50))
     letters = np.arange(language.LETTERS)
