@@ -46,6 +46,20 @@ def test_rejects_junk_and_keeps_clean(spark, sf001):
     assert kept[0][1] <= 0.05 * kept[0][0]
 
 
+def made_up(rng, n_words, length=5):
+    """A text of random words, made up for the test."""
+    return " ".join("".join(rng.choice(list("abcdefghij"), length)) for _ in range(n_words))
+
+
+def test_repetition_alone_rejects(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, made_up(rng, 100), "en", "a") for i in range(150)]
+    rows += [(150, " ".join([made_up(rng, 55), *[made_up(rng, 15)] * 3]), "en", "a")]
+    judged = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")).collect()}
+    assert judged[150].n_repeat_words == 45 and not judged[150].base_failed
+    assert [i for i, r in judged.items() if not r.kept] == [150]
+
+
 def test_fit_ignores_a_minority(spark):
     rng = np.random.default_rng(3)
     clean = rng.normal(size=(2000, 4)) @ np.diag([1.0, 2.0, 3.0, 1.0]) + 5
