@@ -3,7 +3,8 @@
 Each document becomes a vector of transformed statistics. For every language and source, the
 centre and covariance of the vectors come from a minimum-covariance-determinant fit: the share
 ``core`` of the documents whose covariance has the smallest determinant. Junk can't drag such a
-fit towards itself. Documents whose Mahalanobis distance from it exceeds ``limit`` are rejected.
+fit towards itself. The fewer documents a source has, the more its fit is mixed with that of its
+whole language. Documents whose Mahalanobis distance from the mixture exceeds ``limit`` are rejected.
 
 All work is Spark SQL. Texts are read once; the fit then repeats aggregates over one small row
 per document, so a source that holds a third of all documents is merged map-side.
@@ -80,7 +81,8 @@ def _whiten(fits: DataFrame) -> DataFrame:
             fits = fits.withColumn(f"w_{i}_{j}", (F.lit(float(i == j)) - known) / F.col(f"l_{i}_{i}"))
     log_det = reduce(Column.__add__, [F.log(f"l_{i}_{i}") for i in size])
     return fits.select(*_GROUP, log_det.alias("log_det"), F.struct(
-        *[f"centre_{name}" for name in _NAMES], *[f"w_{i}_{j}" for i in size for j in range(i + 1)]).alias("fit"))
+        "n", *[f"centre_{name}" for name in _NAMES],
+        *[f"{x}_{i}_{j}" for x in "cw" for i in size for j in range(i + 1)]).alias("fit"))
 
 
 def fit_groups(vectors: DataFrame, core: float = 0.75, steps: int = 4) -> DataFrame:
@@ -90,7 +92,8 @@ def fit_groups(vectors: DataFrame, core: float = 0.75, steps: int = 4) -> DataFr
     nearest share ``core`` and measures all distances anew, which never raises the determinant.
     The start that ends with the smaller one is kept.
     """
-    medians = vectors.groupBy("peers").agg(*[F.median(name).alias(f"median_{name}") for name in _NAMES])
+    medians = vectors.groupBy("peers").agg(
+        *[F.percentile_approx(name, 0.5, 10_000).alias(f"median_{name}") for name in _NAMES])
     off = [F.abs(F.col(name) - F.col(f"median_{name}")) / STATISTICS[name][1] for name in _NAMES]
     starts = F.explode(F.array(
         F.struct(F.lit(0).alias("start"), reduce(Column.__add__, [x * x for x in off]).alias("distance")),
@@ -104,12 +107,35 @@ def fit_groups(vectors: DataFrame, core: float = 0.75, steps: int = 4) -> DataFr
         nearest = measured.join(bound, _GROUP).where("distance <= bound")
         # The core's spread is that of a truncated normal; `widen` restores the whole one's.
         fits = staged(_whiten(nearest.groupBy(*_GROUP).agg(
-            *[F.avg(name).alias(f"centre_{name}") for name in _NAMES],
+            F.count("*").alias("n"), *[F.avg(name).alias(f"centre_{name}") for name in _NAMES],
             *[(F.covar_pop(_NAMES[i], _NAMES[j]) * _widen(core) + (STATISTICS[_NAMES[i]][1] ** 2 if i == j else 0.0))
               .alias(f"c_{i}_{j}") for i in range(len(_NAMES)) for j in range(i + 1)])))
     return fits.groupBy("peers").agg(F.min_by("fit", F.struct("log_det", "start")).alias("fit"))
 
 
+def _mix_fits(fits: DataFrame, even_at: int) -> DataFrame:
+    """Each source's fit mixed with its language's: columns origin, fit.
+
+    fits: those of :func:`fit_groups` for peers of a lang and an origin, which is null for the whole
+    language. Both count the same for a source whose fit rests on ``even_at`` documents. The mixture
+    also spreads from one centre to the other, so a small source of another style isn't an outlier.
+    """
+    language = F.struct("peers.lang").alias("language")
+    pairs = (fits.where("peers.origin IS NOT NULL").select(language, "peers.origin", F.col("fit").alias("own"))
+             .join(fits.where("peers.origin IS NULL").select(language, F.col("fit").alias("whole")), "language"))
+    share = F.col("own.n") / (F.col("own.n") + even_at)
+    apart = [F.col(f"own.centre_{name}") - F.col(f"whole.centre_{name}") for name in _NAMES]
+
+    def mixed(name: str) -> Column:
+        return share * F.col(f"own.{name}") + (1 - share) * F.col(f"whole.{name}")
+
+    return staged(_whiten(pairs.select(
+        F.col("origin").alias("peers"), F.lit(0).alias("start"), F.col("own.n").alias("n"),
+        *[mixed(f"centre_{name}").alias(f"centre_{name}") for name in _NAMES],
+        *[(mixed(f"c_{i}_{j}") + share * (1 - share) * apart[i] * apart[j]).alias(f"c_{i}_{j}")
+          for i in range(len(_NAMES)) for j in range(i + 1)]))).select(F.col("peers").alias("origin"), "fit")
+
+
 def _widen(core: float) -> float:
     """core / P(chi-square with 6 degrees of freedom < the core's quantile with 4)."""
     low, high = 0.0, 100.0
@@ -120,24 +146,24 @@ def _widen(core: float) -> float:
 
 
 def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, limit: float = 5.0,
-                  core: float = 0.75, least_peers: int = 100) -> DataFrame:
+                  core: float = 0.75, even_at: int = 100) -> DataFrame:
     """Judge every document: its text statistics, base_failed, distance and kept.
 
     docs: ``doc_id``, ``text``, ``lang``, ``source``; other columns are ignored. base_failed: below
     ``min_words`` words, or over ``max_repeated`` of them repeated. Only the others enter the fit
     and have a distance; they are kept up to ``limit``. Null and empty texts fail the base rules.
-    A document's peers are those of its language and source, or where these are fewer than
-    ``least_peers``, those of all such small sources of its language. A null language or source
+    A document's peers are those of its language and source, mixed with all of its language; both
+    count the same where the source's fit rests on ``even_at`` documents. A null language or source
     counts as a value. Every row is judged by itself, also where doc_ids repeat.
     """
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     rows = staged(text_statistics(docs).withColumn("base_failed", failed))
     passed = rows.where("NOT base_failed").selectExpr(
         "*", "struct(lang, source) AS origin", *[f"{rule} AS {name}" for name, (rule, _) in STATISTICS.items()])
-    sizes = passed.groupBy("origin").agg(F.count("*").alias("size"))
-    vectors = passed.join(sizes, "origin").withColumn(
-        "peers", F.struct("lang", F.when(F.col("size") >= least_peers, F.col("origin"))))
-    judged = (vectors.join(fit_groups(vectors, core), "peers")
+    whole = F.lit(None).cast(passed.schema["origin"].dataType)
+    vectors = passed.select(*_NAMES, F.explode(F.array(
+        *[F.struct("lang", origin.alias("origin")) for origin in (F.col("origin"), whole)])).alias("peers"))
+    judged = (passed.join(_mix_fits(fit_groups(vectors, core), even_at), "origin")
               .withColumn("distance", F.sqrt(_distance())).select(*rows.columns, "distance"))
     return (judged.unionByName(rows.where("base_failed").withColumn("distance", F.lit(None).cast("double")))
             .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit)))

@@ -60,6 +60,18 @@ def test_repetition_alone_rejects(spark):
     assert [i for i, r in judged.items() if not r.kept] == [150]
 
 
+def test_small_source_may_have_its_own_style(spark):
+    """Its usual documents stay, a single odd one among small sources doesn't; a null language is one too."""
+    rng = np.random.default_rng(6)
+    rows = [(lang, source, made_up(rng, 60, 12 if source == "long" else 5))
+            for lang in ("en", None) for source in ("a", "b", "c", "d", "long") for _ in range(40)]
+    rows += [("en", "a", made_up(rng, 60, 25))]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id int, lang string, source string, text string")
+    judged = judge_quality(docs).collect()
+    assert len(judged) == len(rows)
+    assert [r.doc_id for r in judged if not r.kept] == [len(rows) - 1]
+
+
 def test_fit_ignores_a_minority(spark):
     rng = np.random.default_rng(3)
     clean = rng.normal(size=(2000, 4)) @ np.diag([1.0, 2.0, 3.0, 1.0]) + 5
