@@ -122,25 +122,32 @@ def token_bytes(tokenizer: str) -> list[bytes]:
     return table
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, offsets: bool = False) -> DataFrame:
     """Encode every whole text: doc_id and ids (array of int), a row for each row of docs.
 
     docs: ``doc_id``, ``text``; other columns are ignored. tokenizer: its JSON. Null and empty texts
-    have no ids. Strings of special tokens are encoded as ordinary text.
+    have no ids. Strings of special tokens are encoded as ordinary text. With ``offsets``, a column of
+    that name holds each id's first character in the text, ``start``, and the one after its last, ``stop``.
     """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder, table = Encoder(tokenizer), token_bytes(tokenizer) if offsets else None
         for batch in batches:
             for low in range(0, len(batch), 256):
                 rows = batch.slice(low, 256)
                 ids = [encoder.encode(text) for text in rows.column(1).to_pylist()]
                 ends = np.cumsum([0, *map(len, ids)]) // 4
-                values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-                yield pa.record_batch([rows.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)],
-                                      ["doc_id", "ids"])
+                values = np.frombuffer(b"".join(ids), np.int32)
+                columns = {"doc_id": rows.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))}
+                if offsets:
+                    spans, sizes = character_offsets(values, table), np.diff(ends)
+                    spans -= np.repeat(spans[ends[:-1][sizes > 0], 0], sizes[sizes > 0])[:, None]
+                    places = pa.StructArray.from_arrays([pa.array(x, pa.int32()) for x in spans.T], ["start", "stop"])
+                    columns["offsets"] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), places)
+                yield pa.record_batch(columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(emit, f"doc_id {kind}, ids array<int>")
+    places = ", offsets array<struct<start: int, stop: int>>" if offsets else ""
+    return docs.select("doc_id", "text").mapInArrow(emit, f"doc_id {kind}, ids array<int>{places}")
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:

@@ -52,6 +52,15 @@ def test_offsets_equal_the_library():
         assert [tuple(map(int, s)) for s in spans] == found.offsets
 
 
+def test_encode_returns_offsets(docs):
+    library = Tokenizer.from_file(JSON)
+    library.post_processor, library.encode_special_tokens = None, True
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    for row in bpe.encode(docs, bpe.read_tokenizer(JSON), offsets=True).collect():
+        found = library.encode(texts[row.doc_id], add_special_tokens=False)
+        assert (row.ids, [tuple(x) for x in row.offsets]) == (found.ids, found.offsets), row.doc_id
+
+
 def test_shards_hold_all_ids_in_order(spark, docs, scratch_dir):
     library = Tokenizer.from_file(JSON)
     library.encode_special_tokens = True
