@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm import (bpe, chat, decontaminate, language, outliers, quality, simhash, substrings, urls, wavelet)
+from rivulet.llm import (audit, bpe, chat, decontaminate, language, outliers, quality, simhash, substrings, urls, wavelet)
 from rivulet.session import work_path
 from rivulet.sources.tables import table_path
 
@@ -113,3 +113,9 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids")
     return bpe.decode(encoded, tokenizer).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes at every place in every order, by source."""
+    combinations, names = audit.failed_combinations(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return audit.audit_orders(combinations, names)
