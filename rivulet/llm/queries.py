@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm import (audit, bpe, chat, decontaminate, language, outliers, quality, simhash, substrings, urls, wavelet)
+from rivulet.llm import (audit, bpe, chat, decontaminate, language, minhash, outliers, quality, simhash, substrings, urls, wavelet)
 from rivulet.session import work_path
 from rivulet.sources.tables import table_path
 
@@ -119,3 +119,8 @@ def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of five text filters removes at every place in every order, by source."""
     combinations, names = audit.failed_combinations(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
     return audit.audit_orders(combinations, names)
+
+
+def copied_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, by the similarity of their sets of four-word shingles."""
+    return minhash.near_duplicates(_table(spark, data_dir, "documents"), shingle=4)
