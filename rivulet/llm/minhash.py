@@ -6,10 +6,10 @@ still empty after all random rounds takes the smallest value of all shingles. So
 fills, long texts need a few rounds only, and the share of equal coordinates of two sketches stays
 close to the similarity of their sets.
 
-Coordinates are joined to bands, and sets that share a band are compared in full: a matrix product
-over the shingles of a bucket gives the sizes of all intersections at once. A few bands link most
-groups. The other bands then only compare sets that are not yet in one group, so a large group of
-near copies isn't compared again and again. Buckets are cut into tiles, of which a task holds two.
+Coordinates are joined to bands. Sets that share a band's bucket are compared in full: a matrix product
+over their shingles gives the sizes of all intersections at once. A few bands link most groups. The
+other bands then only compare sets that are not yet in one group, so a large group of near copies
+isn't compared again and again. What is compared is cut into tiles, of which a task holds two.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ BANDS, ROWS = 40, 5
 #: Bands whose buckets are compared first.
 FIRST_BANDS = 8
 
-#: Shingles in a tile of a bucket, about.
+#: Shingles in a tile, about.
 TILE_SHINGLES = 1 << 18
 
 
@@ -125,22 +125,22 @@ def similar(one: list[np.ndarray], two: list[np.ndarray], percent: int) -> np.nd
     return 100 * common >= percent * (sizes[:len(one), None] + sizes[None, len(one):] - common)
 
 
-def _joined(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row and column of a table of links, the first row that it reaches; -1 for an unlinked column."""
+def _joined(near: np.ndarray) -> np.ndarray:
+    """For each column of a table of links, the first row that it reaches, or its own number if it has none."""
     rows, none = np.arange(len(near)), len(near)
     while True:
         columns = np.where(near, rows[:, None], none).min(axis=0, initial=none)
         reached = np.minimum(rows, np.where(near, columns, none).min(axis=1, initial=none))
         if (reached == rows).all():
-            return rows, np.where(columns == none, -1, columns)
+            return np.where(columns == none, np.arange(near.shape[1]), columns)
         rows = reached
 
 
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets of a bucket of which one is ``ahead``.
+    """Links (a, b) that connect all similar sets of an arena of which one is ``ahead``.
 
-    members: bucket, node, ahead, and the bucket's number of ``tiles``, and of ``heads``, the tiles of
-    those that are ahead. Each of these meets every tile of the bucket.
+    members: arena, node, ahead, and the arena's number of ``tiles``, and of ``heads``, the tiles of
+    those that are ahead. Each of these meets every tile of the arena.
     """
     def tile(count: str):
         return F.pmod(F.xxhash64("node"), F.col(count))
@@ -148,40 +148,43 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sides = F.expr("transform(sequence(0, heads - 1), i -> struct(i AS head, tile AS tile, false AS side))")
     ahead = F.expr("transform(sequence(0, tiles - 1), i -> struct(head AS head, i AS tile, true AS side))")
     placed = (members.withColumn("tile", tile("tiles")).withColumn("head", tile("heads"))
-              .select("bucket", "node", F.inline(F.when(F.col("ahead"), F.concat(sides, ahead)).otherwise(sides))))
+              .select("arena", "node", F.inline(F.when(~F.col("ahead"), sides).when(F.col("tiles") == 1, ahead)
+                                                .otherwise(F.concat(sides, ahead)))))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held = None, ([], [])
         for row in chain((row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))), [None]):
             if row is None or row[:3] != key:
-                if held[0] and held[1]:
-                    (below, one), (ahead, two) = (zip(*side) for side in held)
-                    rows, columns = _joined(similar(two, one, percent))
-                    yield pa.record_batch([pa.array([*ahead, *(x for x, i in zip(below, columns) if i >= 0)], pa.int64()),
-                                           pa.array([*(ahead[i] for i in rows), *(ahead[i] for i in columns if i >= 0)], pa.int64())], ["a", "b"])
+                if held[1] and len(held[0]) + len(held[1]) > 1:
+                    ahead, (nodes, sets) = held[1], zip(*held[1], *held[0])
+                    first = _joined(similar(sets[:len(ahead)], sets, percent))
+                    yield pa.record_batch([pa.array(nodes), pa.array([nodes[i] for i in first], pa.int64())], ["a", "b"])
                 key, held = row and row[:3], ([], [])
             if row:
                 held[row[3]].append((row[4], np.frombuffer(row[5], np.uint64)))
 
-    return (placed.join(sets, "node").select("bucket", "head", "tile", "side", "node", "hashes")
-            .repartition("bucket", "head", "tile").sortWithinPartitions("bucket", "head", "tile")
+    return (placed.join(sets, "node").select("arena", "head", "tile", "side", "node", "hashes")
+            .repartition("arena", "head", "tile").sortWithinPartitions("arena", "head", "tile")
             .mapInArrow(emit, "a bigint, b bigint").where("a != b"))
 
 
-def _open_members(rows: DataFrame, whole: bool) -> DataFrame:
-    """The members of buckets that hold several groups, with their tiles, as :func:`_links` takes them.
+def _arenas(buckets: DataFrame, sizes: DataFrame, whole: bool) -> DataFrame:
+    """Where sets of different groups have to be compared: the members of :func:`_links`.
 
-    rows: bucket, node, size, group and its weight. With ``whole``, all pairs of different groups will
-    be compared: those that aren't in the bucket's heaviest group are ahead. Without, one tile is.
+    buckets: bucket, node, its group and that group's weight; sizes: node and size. Buckets of one group
+    are done. All others with the same heaviest group make one arena, so that sets which share many
+    bands meet once. With ``whole``, each set that isn't in the heaviest group is ahead, and so is
+    compared with all others. Without, those of one tile are.
     """
+    mixed = buckets.groupBy("bucket").agg(F.max(F.struct("weight", "group"))["group"].alias("arena"), F.min("group").alias("least"),
+                                          F.max("group").alias("most")).where("least != most")
     weight = F.col("size") + 256  # so a tile of tiny sets is bounded as well
-    mixed = rows.groupBy("bucket").agg(
-        F.max(F.struct("weight", "group"))["group"].alias("heaviest"), F.min("group").alias("least"), F.max("group").alias("most"),
-        F.ceil(F.sum(weight) / TILE_SHINGLES).alias("tiles")).where("least != most")
-    ahead = F.col("group") != F.col("heaviest") if whole else F.pmod(F.xxhash64("node"), F.col("tiles")) == 0
-    members = staged(rows.join(mixed, "bucket").select("bucket", "node", "size", "first_id", "text_hash", "tiles", ahead.alias("ahead")))
-    heads = members.where("ahead").groupBy("bucket").agg(F.ceil(F.sum(weight) / TILE_SHINGLES).alias("heads"))
-    return members.join(heads, "bucket")
+    members = staged(buckets.join(mixed, "bucket").select("arena", "node", "group").distinct().join(sizes, "node"))
+    tiles = members.groupBy("arena").agg(F.ceil(F.sum(weight) / TILE_SHINGLES).alias("tiles"))
+    ahead = F.col("group") != F.col("arena") if whole else F.pmod(F.xxhash64("node"), F.col("tiles")) == 0
+    members = members.join(tiles, "arena").withColumn("ahead", ahead)
+    heads = members.where("ahead").groupBy("arena").agg(F.ceil(F.sum(weight) / TILE_SHINGLES).alias("heads"))
+    return members.join(heads, "arena").select("arena", "node", "ahead", "tiles", "heads")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -197,21 +200,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     docs = docs.select("doc_id", "text")
     rows = stage(_sketched(docs, shingle), "sketches")
     # One text stands for each set: that of its smallest doc_id.
-    firsts = rows.where("node IS NOT NULL").groupBy("node").agg(
+    firsts = stage(rows.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.coalesce(F.min_by("text_hash", "doc_id"), F.min("text_hash")).alias("text_hash"),
-        F.any_value("n_shingles").alias("size"), F.any_value("bands").alias("bands"))
-    buckets = stage(firsts.select("node", "size", "first_id", "text_hash", F.posexplode("bands").alias("band", "bucket")), "buckets")
-    links = None
+        F.any_value("n_shingles").alias("size"), F.any_value("bands").alias("bands")), "sets")
+    buckets = firsts.select("node", F.posexplode("bands").alias("band", "bucket"))
+    shared = stage(buckets.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1").select("bucket"), "buckets")
+    buckets, links = stage(buckets.join(shared, "bucket"), "buckets"), None
     for some in (buckets.where(F.col("band") < FIRST_BANDS), buckets):
         if links is None:
-            group, weight = F.col("node"), F.lit(1)
+            some = some.select("bucket", "node", F.col("node").alias("group"), F.lit(1).alias("weight"))
         else:
             groups = connected_components(links)
-            sizes = groups.groupBy("component").agg(F.count("*").alias("weight"))
-            some = some.join(groups.join(sizes, "component"), "node", "left")
-            group, weight = F.coalesce("component", "node"), F.coalesce("weight", F.lit(1))
-        members = stage(_open_members(some.withColumn("group", group).withColumn("weight", weight), whole=links is not None), "members")
-        chosen = stage(members.select("node", "first_id", "text_hash").distinct(), "chosen")
+            weights = groups.groupBy("component").agg(F.count("*").alias("weight"))
+            some = some.join(groups.join(weights, "component"), "node", "left").select(
+                "bucket", "node", F.coalesce("component", "node").alias("group"), F.coalesce("weight", F.lit(1)).alias("weight"))
+        members = stage(_arenas(some, firsts.select("node", "size"), whole=links is not None), "members")
+        chosen = stage(members.select("node").distinct().join(firsts.select("node", "first_id", "text_hash"), "node"), "chosen")
         texts = docs.join(chosen, docs.doc_id.eqNullSafe(chosen.first_id) & (F.xxhash64("text") == chosen.text_hash))
         found = staged(_links(members, _sets(texts.select("node", "text"), shingle), percent))
         links = found if links is None else links.union(found)
