@@ -206,6 +206,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     buckets = firsts.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = stage(buckets.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1").select("bucket"), "buckets")
     buckets, links = stage(buckets.join(shared, "bucket"), "buckets"), None
+    chosen = buckets.select("node").distinct().join(firsts.select("node", "first_id", "text_hash"), "node")
+    # Their number grows with the corpus, so the texts are shuffled once rather than the list sent to all tasks.
+    texts = docs.join(chosen.hint("merge"), docs.doc_id.eqNullSafe(chosen.first_id) & (F.xxhash64("text") == chosen.text_hash))
+    sets = stage(_sets(texts.select("node", "text"), shingle), "shingles")
     for some in (buckets.where(F.col("band") < FIRST_BANDS), buckets):
         if links is None:
             some = some.select("bucket", "node", F.col("node").alias("group"), F.lit(1).alias("weight"))
@@ -215,9 +219,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
             some = some.join(groups.join(weights, "component"), "node", "left").select(
                 "bucket", "node", F.coalesce("component", "node").alias("group"), F.coalesce("weight", F.lit(1)).alias("weight"))
         members = stage(_arenas(some, firsts.select("node", "size"), whole=links is not None), "members")
-        chosen = stage(members.select("node").distinct().join(firsts.select("node", "first_id", "text_hash"), "node"), "chosen")
-        texts = docs.join(chosen, docs.doc_id.eqNullSafe(chosen.first_id) & (F.xxhash64("text") == chosen.text_hash))
-        found = staged(_links(members, _sets(texts.select("node", "text"), shingle), percent))
+        found = staged(_links(members, sets, percent))
         links = found if links is None else links.union(found)
     groups = connected_components(links)
     grouped = firsts.select("node", "first_id").join(groups, "node", "left").select(
