@@ -23,8 +23,9 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 #: Text is cut into these pieces, and each is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words remembered by a task with their ids; the memory starts anew beyond that.
-REMEMBERED = 1_000_000
+#: A Python worker remembers words of up to this many characters with their ids, in about this many
+#: bytes; the memory starts anew beyond that.
+LONGEST_REMEMBERED, MEMORY_BYTES = 32, 160_000_000
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _WIDE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -79,39 +80,60 @@ class Encoder(dict):
     Byte-level split patterns always cut before a space that a visible character follows. So the
     ids of ``" word"`` don't depend on its neighbours, and frequent words are encoded only once.
     They also keep a word of letters whole and cut it from a punctuation mark, so such a word needs
-    no search for pieces: its bytes, written as characters, go straight to the merges.
+    no search for pieces: its bytes, written as characters, go straight to the merges. Most patterns
+    cut around a single line break too; what follows one is remembered with the break before it.
     """
 
     def __init__(self, tokenizer: str):
         super().__init__()
-        self._tokenizer = _load(tokenizer)
+        self._tokenizer, self._held = _load(tokenizer), 0
         self._merges = self._tokenizer.model
         self._written = dict(enumerate(byte_characters()))
         self._marks = {mark: self._encode(mark) for mark in ".,;:!?"}
+        self._break = self._encode("\n")
+        self._cuts_breaks = all(self._encode(f"a{mark}\nb") == self._encode("a" + mark) + self._break + self._encode("b")
+                                for mark in ["", *self._marks])
 
     def _encode(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
+    def _merge(self, word: str) -> bytes:
+        written = word.encode().decode("latin-1").translate(self._written)
+        return array("I", [token.id for token in self._merges.tokenize(written)]).tobytes()
+
+    def _split(self, word: str) -> bytes:
+        before, line_break, after = word.partition("\n")
+        if word[-1:] in self._marks and (word[:-1].isalpha() or before == "" and after[:-1].isalpha()):
+            return self[word[:-1]] + self._marks[word[-1]]
+        if not before:
+            return self._break + (self._merge(after) if after.isalpha() else self._encode(after))
+        if line_break and self._cuts_breaks and not before[-1].isspace() and after and not after[0].isspace():
+            return self[before] + self["\n" + after]
+        return self._encode(" " + word)
+
     def __missing__(self, word: str) -> bytes:
-        if word.isalpha():
-            written = (" " + word).encode().decode("latin-1").translate(self._written)
-            ids = array("I", [token.id for token in self._merges.tokenize(written)]).tobytes()
-        elif word[-1:] in self._marks and word[:-1].isalpha():
-            ids = self[word[:-1]] + self._marks[word[-1]]
-        else:
-            ids = self._encode(" " + word)
-        self[word] = ids
+        ids = self._merge(" " + word) if word.isalpha() else self._split(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            self._held += 200 + 4 * len(word) + len(ids)
+            self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if len(self) > REMEMBERED:
+        if self._held > MEMORY_BYTES:
             self.clear()
+            self._held = 0
         first, *words = _BEFORE_WORD.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
         return self._encode(first) + b"".join(map(self.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def encoder(tokenizer: str) -> Encoder:
+    """The encoder of this Python worker, which keeps what it remembers from task to task."""
+    return Encoder(tokenizer)
+
+
 def token_bytes(tokenizer: str) -> list[bytes]:
     """The bytes of each id; empty for ids that the vocabulary leaves out."""
     loaded, byte_of = _load(tokenizer), {c: b for b, c in enumerate(byte_characters())}
@@ -130,11 +152,11 @@ def encode(docs: DataFrame, tokenizer: str, offsets: bool = False) -> DataFrame:
     that name holds each id's first character in the text, ``start``, and the one after its last, ``stop``.
     """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, table = Encoder(tokenizer), token_bytes(tokenizer) if offsets else None
+        encode_text, table = encoder(tokenizer).encode, token_bytes(tokenizer) if offsets else None
         for batch in batches:
             for low in range(0, len(batch), 256):
                 rows = batch.slice(low, 256)
-                ids = [encoder.encode(text) for text in rows.column(1).to_pylist()]
+                ids = list(map(encode_text, rows.column(1).to_pylist()))
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 values = np.frombuffer(b"".join(ids), np.int32)
                 columns = {"doc_id": rows.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))}

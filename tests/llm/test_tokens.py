@@ -18,7 +18,8 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS, JSON = f"{FOLDER}/byte_bpe_50k.tiktoken", f"{FOLDER}/byte_bpe_50k.json"
 # Made up for the test: white space of all kinds, contractions, special tokens' strings, split characters.
 ODD = ["", None, " ", "  a  b ", "a \n b\n\n c \t", "x\n y", "\x1c \x1d a", "a \xa0 b\u2003 c \u3000d", "it's I'M we'll 12ab 3 !?", "<|endoftext|> a",
-       "🎉🎉 é", " lead", "tail ", "a" * 3000, "\x00 \x7f", "ok \u200b z \x85 y"]
+       "🎉🎉 é", " lead", "tail ", "a" * 3000, "\x00 \x7f", "ok \u200b z \x85 y",
+       "ates.\nOnwh it.\nb c\nd! e?\n\nf \ta\n5 .\n. x\n", "\nab \u3000\ncd.\n\te"]
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +80,7 @@ def test_shards_hold_all_ids_in_order(spark, docs, scratch_dir):
     assert wavelet.read_tokens(spark, f"{scratch_dir}/none").collect() == []
 
 
-@pytest.mark.parametrize("size", [0, 1, 7, 8, 1000])
+@pytest.mark.parametrize("size", [0, 1, 7, 8, 512, 20_000])
 def test_wavelet_matrix(size):
     values = np.random.default_rng(size).integers(0, 40, size)
     matrix = wavelet.WaveletMatrix.of(values, 6)
@@ -88,3 +89,8 @@ def test_wavelet_matrix(size):
     for token in range(41):
         assert matrix.count(token) == (values == token).sum()
         assert (matrix.find(token) == np.flatnonzero(values == token)).all()
+
+
+def test_ids_beyond_the_vocabulary_are_an_error():
+    with pytest.raises(ValueError, match="64 doesn't fit in 6 bits"):
+        wavelet.WaveletMatrix.of(np.array([3, 64]), 6)
