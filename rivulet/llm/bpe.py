@@ -24,8 +24,8 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: A Python worker remembers words of up to this many characters with their ids, in about this many
-#: bytes; the memory starts anew beyond that.
-LONGEST_REMEMBERED, MEMORY_BYTES = 32, 160_000_000
+#: bytes. Once half of that is full, words that don't occur in the next half are forgotten.
+LONGEST_REMEMBERED, MEMORY_BYTES = 32, 240_000_000
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _WIDE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -86,7 +86,7 @@ class Encoder(dict):
 
     def __init__(self, tokenizer: str):
         super().__init__()
-        self._tokenizer, self._held = _load(tokenizer), 0
+        self._tokenizer, self._held, self._earlier = _load(tokenizer), 0, {}
         self._merges = self._tokenizer.model
         self._written = dict(enumerate(byte_characters()))
         self._marks = {mark: self._encode(mark) for mark in ".,;:!?"}
@@ -98,7 +98,8 @@ class Encoder(dict):
         return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def _merge(self, word: str) -> bytes:
-        written = word.encode().decode("latin-1").translate(self._written)
+        written = (word.replace(" ", self._written[32]) if word.isascii()  # its letters stand for themselves
+                   else word.encode().decode("latin-1").translate(self._written))
         return array("I", [token.id for token in self._merges.tokenize(written)]).tobytes()
 
     def _split(self, word: str) -> bytes:
@@ -112,7 +113,7 @@ class Encoder(dict):
         return self._encode(" " + word)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._merge(" " + word) if word.isalpha() else self._split(word)
+        ids = self._earlier.get(word) or (self._merge(" " + word) if word.isalpha() else self._split(word))
         if len(word) <= LONGEST_REMEMBERED:
             self._held += 200 + 4 * len(word) + len(ids)
             self[word] = ids
@@ -121,9 +122,9 @@ class Encoder(dict):
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if self._held > MEMORY_BYTES:
+        if self._held > MEMORY_BYTES // 2:
+            self._earlier, self._held = dict(self), 0
             self.clear()
-            self._held = 0
         first, *words = _BEFORE_WORD.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
         return self._encode(first) + b"".join(map(self.__getitem__, words))
 
