@@ -99,13 +99,13 @@ def cdc_insert_replication(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def mirror_feed(feed: DataFrame, base: str, only_table: tuple[str, str] | None) -> DataFrame:
-    """Maintain the latest state of every key in the feed's tables under ``base``; returns it.
+    """Maintain the latest state of every key in the feed's tables under ``base``; returns the present rows.
 
     Key events resolve by log position, with delete markers kept, so snapshot rows, later
     changes and replays give the same state whatever order the batches come in.
     """
     changes = cdc.changes_of(feed, *only_table) if only_table else cdc.split_changes(feed)[0]
-    return latest_rows(cdc.key_events(changes), base, ["database", "table", "id"], "pos", ["present", "after"])
+    return latest_rows(cdc.key_events(changes), base, ["database", "table", "id"], "pos", ["after"])
 
 
 def cdc_mirror(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -133,7 +133,7 @@ def cdc_multi_table_mirror(spark: SparkSession, data_dir: str, output: str | Non
     """Mirror every table of every database at once, rows kept as their JSON after-images."""
     base = output or work_path(spark, "cdc_multi_table_mirror")
     state = mirror_feed(_feed(spark, data_dir, files_per_batch), base, None)
-    return state.where("present").select("database", "table", "id", F.col("after").alias("row"))
+    return state.select("database", "table", "id", F.col("after").alias("row"))
 
 
 # The same results as plain SQL over the raw tables (DuckDB dialect), used by the tests.

@@ -16,7 +16,7 @@ from rivulet.operators.scan import seq_bucket, walk_totals
 from rivulet.plans.alerts import ALERT_COLUMNS, small_then_large
 from rivulet.session import work_path
 from rivulet.sources.tables import stream_table
-from rivulet.streaming.changelogs import running_sum_changelog_writer
+from rivulet.streaming.changelogs import STATE_STORE, running_sum_changes
 from rivulet.streaming.latest import latest_rows
 from rivulet.streaming.runner import run_stream
 from rivulet.streaming.slices import hour_number, results_by_slice
@@ -24,24 +24,17 @@ from rivulet.streaming.slices import hour_number, results_by_slice
 
 def stream_running_sum_changelog(spark: SparkSession, data_dir: str, output: str | None = None,
                                  files_per_batch: int | None = None) -> DataFrame:
-    """Running order total per user from the order stream, every revision appended as a
-    changelog row.
+    """Running order total per user from the order stream, every revision appended as a changelog row.
 
-    Each micro-batch is scanned in per-(user, second) slices with the user's totals and
-    change counter from a keyed state table as the starting point, so no key's rows
-    meet in one task or one Python call; replayed batches rewrite their own output.
+    Each user's totals and change counter live in Spark's state store, so a restart goes on with the
+    next revision. Orders must come in arrival order across micro-batches; within one they are sorted.
     """
     base = output or work_path(spark, "stream_running_sum_changelog")
-    orders = stream_table(spark, data_dir, "order_log", files_per_batch)
-
-    def by_second():
-        return F.floor(epoch_micros("ingest_ts") / 1_000_000).cast("bigint")
-
-    writer = running_sum_changelog_writer(base, "user_id", "amount", ["ingest_ts", "order_id"],
-                                          by_second)
-    run_stream(orders, f"{base}/_checkpoint", foreach_batch=writer)
-    return (spark.read.schema("user_id int, total bigint, _op string, _seq bigint, batch_id bigint")
-            .parquet(f"{base}/table").drop("batch_id"))
+    orders = stream_table(spark, data_dir, "order_log", files_per_batch).select(
+        "user_id", "amount", epoch_micros("ingest_ts").alias("arrived"), "order_id")
+    run_stream(running_sum_changes(orders, "user_id", "amount", ["arrived", "order_id"]), f"{base}/_checkpoint",
+               f"{base}/table", settings=STATE_STORE)
+    return spark.read.schema("user_id int, total bigint, _op string, _seq bigint").parquet(f"{base}/table")
 
 
 def stream_retract_sum(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -79,8 +72,7 @@ def stream_upsert_sum(spark: SparkSession, data_dir: str, output: str | None = N
     base = output or work_path(spark, "stream_upsert_sum")
     changes = stream_table(spark, data_dir, "score_upserts", files_per_batch)
     rows = changes.withColumn("present", F.col("kind").isin("+I", "+U"))
-    state = latest_rows(rows, base, ["name"], "seq", ["present", "score"])
-    return state.where("present").select("name", F.col("score").cast("bigint").alias("total"))
+    return latest_rows(rows, base, ["name"], "seq", ["score"]).select("name", F.col("score").cast("bigint").alias("total"))
 
 
 def stream_small_then_large_alerts(spark: SparkSession, data_dir: str, output: str | None = None,

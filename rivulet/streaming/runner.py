@@ -37,10 +37,21 @@ def start_stream(stream: DataFrame, checkpoint: str, sink_path: str | None = Non
 def run_stream(stream: DataFrame, checkpoint: str, sink_path: str | None = None,
                output_mode: str = "append", fmt: str = "parquet",
                foreach_batch: Callable[[DataFrame, int], None] | None = None,
-               query_name: str | None = None) -> None:
-    """Process everything available now, then stop; raises if the query failed."""
-    query = start_stream(stream, checkpoint, sink_path, output_mode, fmt, foreach_batch,
-                         available_now=True, query_name=query_name)
+               query_name: str | None = None, settings: dict[str, str] | None = None) -> None:
+    """Process everything available now, then stop; raises if the query failed.
+
+    ``settings`` of the session hold for this query only, which takes them over as it starts.
+    """
+    conf = stream.sparkSession.conf
+    before = {key: conf.get(key, None) for key in settings or {}}
+    try:
+        for key, value in (settings or {}).items():
+            conf.set(key, value)
+        query = start_stream(stream, checkpoint, sink_path, output_mode, fmt, foreach_batch,
+                             available_now=True, query_name=query_name)
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

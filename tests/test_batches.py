@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.functions.cdc import image_struct
-from rivulet.functions.messages import is_object, parsed
+from rivulet.functions.messages import is_object, with_parsed
 from rivulet.functions.text import space_tokens
 from rivulet.functions.time import epoch_micros, epoch_millis
 from rivulet.operators.changelog import running_sum_changelog
@@ -40,7 +40,7 @@ def test_feed_without_the_table_gives_an_empty_mirror(spark):
 @pytest.mark.parametrize("value,valid", [('{"f0": 1}', True), (' {"f0": 1} ', True), ('{"f0": 1} xyz', False), ('{"f0": 1}, 2', False),
                                          ('{"f0": 1},"end-of-value"', False), ('{"f0": 1}]', False), ('{"f0": 1', False), ("", False), (None, False)])
 def test_text_after_the_json_is_invalid(spark, value, valid):
-    assert spark.createDataFrame([(value,)], "v string").select(is_object(parsed("v"))).first()[0] is valid
+    assert spark.createDataFrame([(value,)], "v string").transform(with_parsed, "v").select(is_object("doc")).first()[0] is valid
 
 
 def test_value_rules(spark):

@@ -130,3 +130,23 @@ def test_row_history_follows_moved_and_returning_ids(spark):
     rows = row_versions(df, cdc.TEST_CDC_SCHEMA, cdc.TEST_CDC_COLUMNS).collect()
     assert sorted((r.from_pos, r.id, r.name, r.to_pos) for r in rows) == [
         (1, 1, "n1", 2), (2, 1, "n2", 70_000), (70_000, 2, "n70000", 70_001), (200_000, 2, "n200000", None)]
+
+
+def test_mirror_reads_its_newest_version_only(spark, scratch_dir, monkeypatch):
+    from rivulet.streaming import latest
+    monkeypatch.setattr(latest, "MERGE_EVERY", 3)
+    schema = "id int, pos bigint, present boolean, name string"
+
+    def follow(*batches: tuple[int, list[tuple]]) -> list[tuple]:
+        table = latest.KeyedTable(spark, scratch_dir, schema, ["id"], "pos")
+        for batch_id, rows in batches:
+            table.write(spark.createDataFrame(rows, schema), batch_id)
+        rows = table.read()
+        assert len({path.split("version=")[1].split("/")[0] for path in rows.inputFiles()}) == 1
+        return sorted((r.id, r.name) for r in rows.collect())
+
+    assert follow((0, [(1, 1, True, "a"), (2, 2, True, "b")]), (1, [(2, 5, False, None)])) == [(1, "a")]
+    # A restart that writes batch 1 again, then an older change of a deleted row, and one of a present row.
+    assert follow((1, [(2, 5, False, None)]), (2, [(2, 3, True, "old"), (1, 0, True, "older")])) == [(1, "a")]
+    assert follow((3, [(1, 7, True, "A"), (3, 6, True, "")]), (4, [(2, 8, True, "back")]), (5, [(3, 2, False, None)])) == [
+        (1, "A"), (2, "back"), (3, "")]

@@ -10,7 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from rivulet.plans import alerts, changelogs, joins, streams
+from rivulet.streaming.slices import rows_around
 from tests.frames import assert_same_rows
 from tests.splits import split_table
 
@@ -84,3 +87,13 @@ def test_new_order_meets_an_old_visit(spark, scratch_dir):
     order(3, 1)
     got = joins.first_seen_names(spark, folder, output, files_per_batch=1)
     assert sorted(r.name for r in got.collect()) == ["Ann", "Bob"]
+
+
+def test_a_late_batch_opens_no_files_of_untouched_slices(spark, scratch_dir):
+    rows = "id int, hour bigint"
+    for batch_id, hours in enumerate(([1, 2, 3, 9], [9], [2])):
+        batch = spark.createDataFrame([(batch_id, h) for h in hours], rows)
+        near, computed = rows_around(batch, batch_id, scratch_dir, F.col("hour"), before=1)
+        opened = {path.split("slice=")[1].split("/")[0] for path in near.inputFiles()}
+        assert (computed, opened) == (hours, {str(h) for h in (1, 2, 3, 8, 9) if h in hours or h + 1 in hours} - {"8"})
+    assert sorted(map(tuple, near.select("id", "slice").collect())) == [(0, 1), (0, 2), (2, 2)]

@@ -3,10 +3,11 @@ and a restart from the checkpoint neither repeats nor skips anything."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from rivulet.plans import alerts, changelogs, streams
-from rivulet.streaming import changelogs as streaming_changelogs
+from rivulet.streaming.changelogs import STATE_STORE, revisions
 from tests.frames import assert_same_rows
 from tests.splits import split_table
 
@@ -18,11 +19,27 @@ def test_running_sum_changelog_stream(spark, sf001, parts):
     assert_same_rows(got, changelogs.RUNNING_SUM_CHANGELOG_SQL, sf001)
 
 
-def test_running_sum_reads_no_state_before_the_last_whole_copy(spark, sf0001, monkeypatch):
-    monkeypatch.setattr(streaming_changelogs, "WHOLE_STATE_EVERY", 2)
-    split = split_table(sf0001, "order_log", 5, order_by="ingest_ts")
-    got = streams.stream_running_sum_changelog(spark, split, files_per_batch=1)
-    assert_same_rows(got, changelogs.RUNNING_SUM_CHANGELOG_SQL, sf0001)
+def test_revisions_equal_applying_rows_one_by_one():
+    rng = np.random.default_rng(2)
+    for size in (1, 2, 40):
+        known = rng.random(size) < 0.6
+        values = np.where(known, rng.integers(-2, 3, size), 0)
+        for rows, numbers, total in ((0, 0, 0), (3, 0, 0), (5, 2, 7)):
+            want, now, seen = [], total if numbers else None, rows
+            for value, valid in zip(values.tolist(), known):
+                new = (now or 0) + value if valid else now
+                if not seen:
+                    want.append((new, "+I"))
+                elif new != now:
+                    want += [(now, "-U"), (new, "+U")]
+                now, seen = new, seen + 1
+            totals, null, kinds = revisions(values, known, rows, numbers, total)
+            assert [(None if gone else t, k) for t, gone, k in zip(totals.tolist(), null, kinds)] == want
+
+
+def test_running_sum_leaves_the_session_settings(spark, sf0001):
+    streams.stream_running_sum_changelog(spark, sf0001)
+    assert all(spark.conf.get(key, None) != value for key, value in STATE_STORE.items())
 
 
 @pytest.mark.parametrize("parts", [1, 5])
