@@ -25,7 +25,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: A Python worker remembers words of up to this many characters with their ids, in about this many
 #: bytes. Once half of that is full, words that don't occur in the next half are forgotten.
-LONGEST_REMEMBERED, MEMORY_BYTES = 32, 240_000_000
+LONGEST_REMEMBERED, MEMORY_BYTES = 32, 140_000_000
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _WIDE_SPACE = re.compile(r" (?:\s|\Z)")

@@ -113,6 +113,11 @@ def _hashes(text: str) -> np.ndarray:
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
-    """The rows of docs, unchanged, whose doc_id has no contaminated text."""
-    hit = contamination(docs, benchmark, window, gram).where("n_hit > 0").select(F.col("doc_id").alias("hit_id"))
-    return docs.join(hit, docs.doc_id.eqNullSafe(hit.hit_id), "left_anti")
+    """The rows of docs, unchanged, whose text isn't contaminated.
+
+    Each row is judged by its own text, also where doc_ids repeat or are missing. Null and empty texts stay.
+    """
+    judged = docs.withColumn("row_key", F.struct("doc_id", F.xxhash64("text")))
+    hit = (contamination(judged.select(F.col("row_key").alias("doc_id"), "text"), benchmark, window, gram)
+           .where("n_hit > 0").select(F.col("doc_id").alias("hit_key")).distinct())
+    return judged.join(hit, judged.row_key.eqNullSafe(hit.hit_key), "left_anti").select(docs.columns)

@@ -37,11 +37,11 @@ def _letter_codes() -> np.ndarray:
 def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Trigrams that end in a letter or a word's end, and the index of each one's text.
 
-    What isn't a letter counts as one word boundary, 0.
+    What isn't a letter counts as one word boundary, 0, and each text begins and ends with one.
     """
     points = [np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32) for text in texts]
-    sizes = np.array([len(p) for p in points]) + 1
-    codes = _letter_codes()[np.concatenate([x for p in points for x in (np.zeros(1, np.uint32), p)])]
+    sizes, edge = np.array([len(p) for p in points]) + 2, np.zeros(1, np.uint32)
+    codes = _letter_codes()[np.concatenate([x for p in points for x in (edge, p, edge)])]
     ends = np.cumsum(sizes)
     keep = np.ones(len(codes), bool)
     keep[1:] = (codes[1:] > 0) | (codes[:-1] > 0)

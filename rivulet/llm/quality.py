@@ -64,6 +64,12 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, buckets: i
     return PipelineModel(stages=[vectors, machine.fit(sample)])
 
 
+def accept(docs: DataFrame, model: PipelineModel | None, least: float) -> DataFrame:
+    """The rows of docs, unchanged, whose text scores ``least`` or more. docs may have a column ``score`` of its own."""
+    whole = docs.select("text", F.struct("*").alias("row"))
+    return score_quality(whole, model, keep=["row"]).where(F.col("score") >= least).select("row.*")
+
+
 def score_quality(docs: DataFrame, model: PipelineModel | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of docs with score, the probability that the text is good.
 

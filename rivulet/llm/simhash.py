@@ -169,10 +169,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
 
 
 def first_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of docs, unchanged, whose doc_id is the smallest of its near-duplicate group.
+    """One row of docs, unchanged, for each near-duplicate group: that of its smallest doc_id.
 
-    Documents without a doc_id stay.
+    A missing doc_id comes last. Where rows of a group share the smallest doc_id, one with the smallest
+    hash of its text stays, and of rows that are equal in both, any one.
     """
-    copies = (near_duplicates(docs, shingle, distance).where("doc_id != component_id")
-              .select(F.col("doc_id").alias("copy_id")).distinct())
-    return docs.join(copies, docs.doc_id == copies.copy_id, "left_anti")
+    keyed = docs.withColumn("row_key", F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", F.xxhash64("text").alias("text")))
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"), shingle, distance)
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_key")).distinct()
+    kept = keyed.join(firsts, keyed.row_key.eqNullSafe(firsts.first_key), "left_semi")
+    return kept.dropDuplicates(["row_key"]).select(docs.columns)

@@ -58,6 +58,6 @@ def test_odd_rows(spark):
                                   "item_id bigint, text string, doc_id int")
     got = sorted(((r.doc_id or 0, r.n_words, r.n_hit, r["items"]) for r in contamination(docs, items).collect()))
     assert got == [(0, 12, 12, ["7"]), (1, 2, 0, []), (1, 12, 12, ["7"]), (2, 0, 0, []), (3, 0, 0, [])]
-    assert sorted(r.doc_id for r in clean_documents(docs, items).collect()) == [2, 3]
+    assert sorted(r.doc_id for r in clean_documents(docs, items).collect()) == [1, 2, 3]  # of the two rows 1, one is clean
     assert all(r.n_hit == 0 for r in contamination(docs, items.limit(0)).collect())
     assert contamination(docs.limit(0), items).collect() == []

@@ -25,6 +25,8 @@ def test_language_held_out(spark, docs):
     got = language.identify(odd, model).collect()
     assert [(r.lang_pred, r.score, r.accepted) for r in got[:3]] == [("und", 0.0, False)] * 3
     assert got[3].lang_pred != "und" and not got[3].accepted
+    letters = spark.createDataFrame([(1, "a"), (2, "7 x"), (3, "é")], "doc_id bigint, text string")
+    assert all(r.lang_pred != "und" and r.score > 0 for r in language.identify(letters, model).collect())
     assert language.identify(odd, language.train(odd.withColumn("lang", F.lit(None).cast("string")))).count() == 4
 
 
@@ -64,3 +66,6 @@ def test_quality_held_out(spark, docs, sf001):
     odd = spark.createDataFrame([(1, None, 0), (1, "", 0), (None, "a", 0)], "doc_id bigint, text string, words int")
     assert all(0 <= r.score <= 1 for r in quality.score_quality(odd, model).collect())
     assert [r.score for r in quality.score_quality(odd, quality.train(docs, labels.where("label = 1"))).collect()] == [0.5] * 3
+    scored = docs.withColumn("score", F.lit("own"))
+    assert quality.accept(scored, model, 0.0).collect() == scored.collect()
+    assert 0 < quality.accept(scored, model, 0.3).count() < docs.count()

@@ -83,6 +83,9 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, fingerprint int")
     got = sorted((str(r.doc_id), str(r.component_id)) for r in near_duplicates(docs).collect())
     assert got == [("1", "1"), ("1", "1"), ("3", "3"), ("4", "3"), ("None", "1"), ("None", "None")]
-    assert sorted(r.fingerprint for r in first_of_each(docs).collect()) == [0, 1, 2, 4, 5]
+    first, *others = sorted(r.fingerprint for r in first_of_each(docs).collect())
+    assert first in (0, 1) and others == [4, 5]  # one of two equal rows stays
+    other_text = docs.union(spark.createDataFrame([(1, "w x y z", 6)], docs.schema))
+    assert 6 in [r.fingerprint for r in first_of_each(other_text).collect()]
     assert near_duplicates(docs.limit(0)).collect() == []
     assert simhash(None, 3) == 0
