@@ -22,30 +22,32 @@ LEAST_QUALITY = 0.3
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier accepts; it learns from the ``labels`` table."""
+    """Keep the documents that the quality classifier accepts; it learns from the ``labels`` table.
+
+    Null and empty texts are judged as a text without words.
+    """
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
-    scores = quality.score_quality(docs, quality.train(docs, labels), keep=docs.columns)
-    return scores.where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+    return quality.accept(docs, quality.train(docs, labels), LEAST_QUALITY)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
+    """Keep the first document of each near-duplicate group. All null and empty texts are one group."""
     return simhash.first_of_each(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 50 words and more that an earlier document holds."""
+    """Cut passages of 50 words and more that an earlier document holds. No document goes, even if nothing is left."""
     return (substrings.remove_repeats(docs).select(docs.columns)
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents without a passage of the ``benchmark`` table."""
+    """Keep the documents without a passage of the ``benchmark`` table, null and empty texts among them."""
     return decontaminate.clean_documents(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document: doc_id, n_tokens, ids."""
+    """Token ids of each document: doc_id, n_tokens, ids. Null and empty texts have none."""
     tokenizer = bpe.tokenizer_from_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return bpe.encode(docs, tokenizer).select("doc_id", F.size("ids").alias("n_tokens"), "ids")
 
