@@ -30,15 +30,22 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<|\[])\\(?=\\*{_REST})", "$1")
 
 
+def _once(messages: DataFrame, *others: str) -> DataFrame:
+    """One row for each message_id: the smallest by tree, parent, score and the other columns."""
+    row = F.min(F.struct("tree_id", "parent_id", "score", *others)).alias("row")
+    return messages.where("message_id IS NOT NULL").groupBy("message_id").agg(row).select("message_id", "row.*")
+
+
 def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The ``branches`` best root-to-leaf paths of every tree.
 
-    messages: ``tree_id``, ``message_id`` (unique), ``parent_id`` (null at a root), ``score`` (null
-    counts as 0). Returns a row for each message on a chosen path: tree_id, branch (1 for the
+    messages: ``tree_id``, ``message_id``, ``parent_id`` (null at a root), ``score`` (null counts as 0).
+    Of rows that repeat a message_id, the smallest by tree, parent and score counts; rows without one are
+    left out. Returns a row for each message on a chosen path: tree_id, branch (1 for the
     best), leaf_id, message_id and depth (0 at the root). Ties go to the smaller leaf. A message
     whose parent doesn't exist is a root; messages in a circle of replies have none and are left out.
     """
-    nodes = messages.select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
+    nodes = staged(_once(messages)).select("tree_id", "message_id", "parent_id", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     known = nodes.select(F.col("message_id").alias("known_id"))
     nodes = nodes.join(known, nodes.parent_id == known.known_id, "left").drop("parent_id")
     # up: the message `depth` replies above, null once that passes the root; total: the scores below it.
@@ -70,6 +77,7 @@ def format_trees(messages: DataFrame, branches: int = 1, trained: str = "assista
     """Format the best paths of every tree as conversations.
 
     messages: the columns of :func:`reply_paths` with ``role`` and ``text``; null ones are empty.
+    Of repeated rows that differ in these alone, the smallest by role and text counts.
     Returns tree_id, branch, formatted and loss_spans: the start (from 0) and length in
     ``formatted`` of each text whose role is ``trained``, which are the characters to learn from.
     A conversation is one value, so it must fit in memory; a tree's other branches needn't.
@@ -77,7 +85,7 @@ def format_trees(messages: DataFrame, branches: int = 1, trained: str = "assista
     text = escape(F.coalesce("text", F.lit("")))
     role = escape(F.coalesce("role", F.lit("")))
     head = F.concat(F.lit("<|"), role, F.lit("|>\n"))
-    turns = messages.select("message_id", F.struct(
+    turns = _once(messages, "role", "text").select("message_id", F.struct(
         F.concat(head, text, F.lit("</s>\n")).alias("turn"), F.length(head).alias("head"), F.length(text).alias("size"),
         F.coalesce(F.col("role") == trained, F.lit(False)).alias("trained")).alias("turn"))
     return (reply_paths(messages, branches).join(turns, "message_id")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -44,15 +47,44 @@ def test_every_language_has_a_limit(spark, docs):
     assert not language.identify(noise, model).first().accepted
 
 
-def test_bigrams_and_trigrams_sum_to_one(docs):
-    model = language.train(docs.limit(50))
-    letters = np.arange(language.LETTERS)
-    for context in (0, int(model.grams[len(model.grams) // 2]) >> 7):
-        grams = (context << 7) | letters
-        at = np.minimum(np.searchsorted(model.grams, grams), len(model.grams) - 1)
-        unseen = model.left[context] + model.bigram[grams & (language.PAIRS - 1)]
-        logs = np.where((model.grams[at] == grams)[:, None], model.known[at], unseen)
-        assert np.allclose(np.exp(logs).sum(axis=0), 1, atol=1e-3)
+def test_entropies_equal_a_plain_kneser_ney_model(spark):
+    # Made-up words; the second language has letters that the first lacks.
+    learned = [("aba abc cab abba", "x"), ("bab a", "x"), ("的一 是的一 的a", "y")]
+    asked = ["aba", "cc", "是的", "zz a", "abca 的", "文"]
+    model = language.train(spark.createDataFrame(learned, "text string, lang string"))
+    got, sizes = model.entropies(asked)
+
+    def trigrams(text):
+        letters = re.sub("_+", "_", "_" + text.replace(" ", "_") + "_")
+        return [letters[i:i + 3] for i in range(len(letters) - 2)]
+
+    alphabet = {c for text, _ in learned for gram in trigrams(text) for c in gram}
+    for i, lang in enumerate("xy"):
+        tables = [Counter(g for text, of in learned if of == lang for g in trigrams(text))]
+        tables.append(Counter(g[1:] for g in tables[0]))
+        ends = Counter(g[1:] for g in tables[1])
+
+        def chance(gram, level=0):
+            if level == 2:
+                return (ends[gram] + 1) / (sum(ends.values()) + len(alphabet) + 1)
+            table = tables[level]
+            once, twice = (sum(n == k for n in table.values()) for k in (1, 2))
+            discount = once / (once + 2 * twice) if once and twice else 0.5
+            inside = [n for g, n in table.items() if g[:-1] == gram[:-1]]
+            lower = chance(gram[1:], level + 1)
+            if not inside:
+                return lower
+            return (max(table[gram] - discount, 0) + discount * len(inside) * lower) / sum(inside)
+
+        want = [-np.mean([np.log(chance(g)) for g in trigrams(text)]) for text in asked]
+        assert np.allclose(got[:, i], want, atol=1e-4)
+    assert list(sizes) == [len(trigrams(text)) for text in asked]
+
+
+def test_a_bounded_model_keeps_the_most_frequent_trigrams(spark):
+    docs = spark.createDataFrame([("ab ab ab cd cd e", "x"), ("ab", "y")], "text string, lang string")
+    model = language.train(docs, most=5)
+    assert len(model.grams) == 5 and model.languages == ["x", "y"]
 
 
 def test_quality_held_out(spark, docs, sf001):
