@@ -2,8 +2,9 @@
 
 ``transaction_alerts`` emits one alert per payment carrying the account id (it also
 runs from the command line: ``python -m rivulet transaction_alerts``). The alert keeps
-no state and reads no threshold, so it is a projection of each payment; no shuffle by
-account is needed, and a hot account never lands in one task.
+no state and reads no threshold, so it is a projection of each payment. The alert table is
+partitioned by a hash of the account while it is written: that needs no shuffle, and a hot
+account never lands in one task.
 
 ``small_then_large_alerts`` flags a payment under 1.00 directly followed, within a
 minute, by one over 500.00 on the same account.
@@ -27,6 +28,9 @@ SMALL_AMOUNT = 1.00
 LARGE_AMOUNT = 500.00
 ONE_MINUTE_MS = 60 * 1000
 
+#: Folders of the alert table. A task writes at most this many files in a micro-batch.
+ALERT_PARTITIONS = 16
+
 ALERT_COLUMNS = ["account_id", "small_txn_id", "large_txn_id", "small_amount", "large_amount",
                  "small_ts", "large_ts"]
 
@@ -42,11 +46,15 @@ def alerts_for(payments: DataFrame) -> DataFrame:
 
 def transaction_alerts(spark: SparkSession, data_dir: str, output: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
-    """Read payments as a stream and deliver one alert per payment to the alert table."""
+    """Read payments as a stream and deliver one alert per payment to the alert table.
+
+    All alerts of an account lie in one partition of the table.
+    """
     base = output or work_path(spark, "transaction_alerts")
     alerts = alerts_for(stream_table(spark, data_dir, "account_txns", files_per_batch))
-    run_stream(alerts, f"{base}/_checkpoint", f"{base}/table")
-    return spark.read.parquet(f"{base}/table")
+    alerts = alerts.withColumn("account_part", F.pmod(F.hash("id"), F.lit(ALERT_PARTITIONS)))
+    run_stream(alerts, f"{base}/_checkpoint", f"{base}/table", partition_by=["account_part"])
+    return spark.read.parquet(f"{base}/table").select("id")
 
 
 def small_then_large(payments: DataFrame, small: float = SMALL_AMOUNT,

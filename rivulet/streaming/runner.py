@@ -17,8 +17,11 @@ def start_stream(stream: DataFrame, checkpoint: str, sink_path: str | None = Non
                  output_mode: str = "append", fmt: str = "parquet",
                  foreach_batch: Callable[[DataFrame, int], None] | None = None,
                  available_now: bool = True, processing_time: str | None = None,
-                 query_name: str | None = None) -> StreamingQuery:
-    """Start ``stream`` into a file sink (``sink_path``) or a ``foreach_batch`` function."""
+                 query_name: str | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
+    """Start ``stream`` into a file sink (``sink_path``) or a ``foreach_batch`` function.
+
+    A file sink gets a folder for each value of the columns ``partition_by``.
+    """
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
     if query_name:
@@ -31,13 +34,14 @@ def start_stream(stream: DataFrame, checkpoint: str, sink_path: str | None = Non
         return writer.foreachBatch(foreach_batch).start()
     if sink_path is None:
         raise ValueError("a file sink needs sink_path")
-    return writer.format(fmt).start(sink_path)
+    return writer.partitionBy(*partition_by or []).format(fmt).start(sink_path)
 
 
 def run_stream(stream: DataFrame, checkpoint: str, sink_path: str | None = None,
                output_mode: str = "append", fmt: str = "parquet",
                foreach_batch: Callable[[DataFrame, int], None] | None = None,
-               query_name: str | None = None, settings: dict[str, str] | None = None) -> None:
+               query_name: str | None = None, settings: dict[str, str] | None = None,
+               partition_by: list[str] | None = None) -> None:
     """Process everything available now, then stop; raises if the query failed.
 
     ``settings`` of the session hold for this query only, which takes them over as it starts.
@@ -48,7 +52,7 @@ def run_stream(stream: DataFrame, checkpoint: str, sink_path: str | None = None,
         for key, value in (settings or {}).items():
             conf.set(key, value)
         query = start_stream(stream, checkpoint, sink_path, output_mode, fmt, foreach_batch,
-                             available_now=True, query_name=query_name)
+                             available_now=True, query_name=query_name, partition_by=partition_by)
     finally:
         for key, value in before.items():
             conf.unset(key) if value is None else conf.set(key, value)
