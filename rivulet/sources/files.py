@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import ntz_of_instant
+from rivulet.sources.csv import read_csv
 from rivulet.sources.tables import FILES_PER_BATCH, OLDEST_FILE
 
 #: Declared schema of order CSV files: the columns the spend report reads.
@@ -25,8 +26,8 @@ _MISSING = "\u0000"
 
 def read_orders_csv(spark: SparkSession, path: str, schema: str = ORDER_CSV_SCHEMA,
                     header: bool = False) -> DataFrame:
-    """Bounded read of order CSV files with a declared schema; no inference."""
-    return spark.read.schema(schema).options(**CSV_FORMAT, nullValue=_MISSING, header=header).csv(path)
+    """Bounded read of order CSV files with a declared schema; no inference. Large files are read by many tasks."""
+    return read_csv(spark, path, schema, {**CSV_FORMAT, "nullValue": _MISSING}, header)
 
 
 def stream_orders_csv(spark: SparkSession, path: str, schema: str = ORDER_CSV_SCHEMA,
