@@ -87,18 +87,20 @@ def test_jdbc_append_and_upsert(spark, scratch_dir):
     jdbc_append_writer(url, "appended", DERBY)(rows, 0)
     assert spark.read.jdbc(url, "appended", properties=DERBY).count() == 2
 
-    spark.createDataFrame([], "id int, name string").write.jdbc(url, "mirror", properties=DERBY)
+
+def test_jdbc_upsert_keeps_the_newest_change(spark, scratch_dir):
+    url = f"jdbc:derby:{scratch_dir}/db;create=true"
+    schema = "id int, name string, present boolean, pos bigint"
+    spark.createDataFrame([], schema).write.jdbc(url, "mirror", properties=DERBY)
     upsert = jdbc_upsert_writer(url, "mirror", ["id"], "pos", ["name"], properties=DERBY)
-    changes = spark.createDataFrame(
-        [(1, "one", True, 1), (2, "two", True, 2), (3, "three", True, 3), (2, "TWO", True, 4)],
-        "id int, name string, present boolean, pos bigint")
-    upsert(changes, 0)
-    upsert(spark.createDataFrame([(3, None, False, 5), (1, "old", True, 0)],
-                                 "id int, name string, present boolean, pos bigint"), 1)
-    got = sorted(map(tuple, spark.read.jdbc(url, "mirror", properties=DERBY).collect()))
-    # The second batch's stale change of id 1 is applied as the batch's latest for id 1;
-    # ordering across batches is the caller's (the mirror keeps positions for that).
-    assert got == [(1, "old"), (2, "TWO")]
+    batches = [[(1, "one", True, 1), (2, "two", True, 2), (3, "three", True, 3), (2, "TWO", True, 4)],
+               [(3, None, False, 5), (1, "old", True, 0)],  # an older change of row 1 comes late
+               [(3, "three", True, 3), (4, None, False, 7)],  # row 3 is delivered again after its deletion
+               [(4, "four", True, 6), (5, "five", True, 8), (3, "back", True, 9)]]
+    for i in (0, 1, 1, 2, 3, 0):  # some batches are written again
+        upsert(spark.createDataFrame(batches[i], schema), i)
+    got = spark.read.jdbc(url, "mirror", properties=DERBY).where("present").select("id", "name").collect()
+    assert sorted(map(tuple, got)) == [(1, "one"), (2, "TWO"), (3, "back"), (5, "five")]
 
 
 def test_jdbc_snapshot_then_changes(spark, scratch_dir):
