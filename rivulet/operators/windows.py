@@ -79,6 +79,24 @@ def approx_tumbling_report(rows: DataFrame, time_col: str, size: str,
                  F.count(F.lit(1)).alias("order_nums")))
 
 
+#: Columns of :func:`partial_report`.
+PARTIAL_REPORT_SCHEMA = "window_start timestamp_ntz, products binary, total_amount bigint, order_nums bigint"
+
+
+def partial_report(rows: DataFrame, time_col: str, size: str, product_col: str = "product", amount_col: str = "amount") -> DataFrame:
+    """What :func:`merged_report` needs to know of some of the rows: a sketch and two totals per window."""
+    return (rows.groupBy(tumble_start(time_col, size).alias("window_start"))
+            .agg(F.theta_sketch_agg(product_col, 16).alias("products"), F.sum(amount_col).cast("bigint").alias("total_amount"),
+                 F.count(F.lit(1)).alias("order_nums")))
+
+
+def merged_report(partials: DataFrame) -> DataFrame:
+    """:func:`approx_tumbling_report` from the partial reports of any parts that make up all rows."""
+    return partials.groupBy("window_start").agg(
+        F.theta_sketch_estimate(F.theta_union_agg("products", 16)).cast("bigint").alias("product_count"),
+        F.sum("total_amount").alias("total_amount"), F.sum("order_nums").alias("order_nums"))
+
+
 def greatest_before(points: DataFrame, at: str, value: str, widths: list[int]) -> DataFrame:
     """Add ``_before``: the greatest ``value`` at any smaller ``at``, null if there is none.
 

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import tumble_start
-from rivulet.operators.windows import (approx_tumbling_report, arrival_marks, late_by_arrival,
-                                       tumbling_report, with_watermark_column)
+from rivulet.operators.windows import (PARTIAL_REPORT_SCHEMA, approx_tumbling_report, arrival_marks, late_by_arrival,
+                                       merged_report, partial_report, tumbling_report, with_watermark_column)
 from rivulet.session import work_path
-from rivulet.sinks.tables import append_to_catalog_table, write_table
+from rivulet.sinks.tables import append_to_catalog_table, batch_log_writer, read_batch_log, write_table
 from rivulet.sources.files import read_orders_csv
-from rivulet.sources.tables import read_table, stream_table
+from rivulet.sources.tables import SCHEMAS, read_table, stream_table
 from rivulet.streaming.reports import run_arrival_report, run_window_report_stream
 from rivulet.streaming.runner import run_stream
 
@@ -67,6 +67,20 @@ def approx_hourly_order_report(spark: SparkSession, data_dir: str,
     return _deliver(approx_tumbling_report(orders, "ts", "1 hour"), output)
 
 
+def stream_approx_hourly_order_report(spark: SparkSession, data_dir: str, output: str | None = None,
+                                      files_per_batch: int | None = None) -> DataFrame:
+    """The hourly report with a sketched product count, kept over the order stream.
+
+    Each micro-batch stores one sketch and two totals for every hour it touches, and reading merges
+    them. So late orders count, no product is kept, and a batch that runs again replaces its own rows.
+    """
+    base = output or work_path(spark, "stream_approx_hourly_order_report")
+    write = batch_log_writer(f"{base}/hours")
+    run_stream(stream_table(spark, data_dir, "order_log", files_per_batch).select("ts", "product", "amount"), f"{base}/_checkpoint",
+               foreach_batch=lambda batch, batch_id: write(partial_report(batch, "ts", "1 hour"), batch_id))
+    return merged_report(read_batch_log(spark, f"{base}/hours", f"{PARTIAL_REPORT_SCHEMA}, batch_id bigint"))
+
+
 def _orders_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = read_table(spark, data_dir, "order_log")
     return late_by_arrival(orders, "ts", "ingest_ts", "3 seconds", "5 seconds")
@@ -192,22 +206,23 @@ def union_all_feeds(spark: SparkSession, data_dir: str, output: str | None = Non
     return _deliver(orders.unionByName(payments), output)
 
 
-def order_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None,
-                      quarantine: str | None = None) -> DataFrame:
+def order_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land raw orders as a clean table: declared schema, one row per order_id.
 
-    Rows missing ``order_id``, ``user_id`` or ``ts`` go to the table ``quarantine``; without
-    paths, both tables are written to a fresh work folder. Repeated deliveries are identical rows, so one copy per
-    ``order_id`` is kept; the aggregate behind ``dropDuplicates`` merges copies
-    map-side, so a heavily repeated order costs one row per task. Writes overwrite,
-    so a rerun on the same input yields the same table.
+    One pass over the input writes both parts of the table ``output`` (or of one in a fresh work
+    folder): clean rows to ``valid=true``, and to ``valid=false`` all rows that miss ``order_id``,
+    ``user_id`` or ``ts``. Repeated deliveries are identical rows, so one copy per ``order_id`` is kept;
+    the aggregate behind ``dropDuplicates`` merges copies map-side, so a heavily repeated order
+    costs one row per task. Writes overwrite, so a rerun on the same input yields the same table.
     """
-    orders = read_table(spark, data_dir, "order_log")
     valid = F.col("order_id").isNotNull() & F.col("user_id").isNotNull() & F.col("ts").isNotNull()
-    base = work_path(spark, "order_file_ingest")
-    write_table(orders.where(~valid), quarantine or f"{base}/quarantine")
-    clean = orders.where(valid).dropDuplicates(["order_id"]).select(*ORDER_COLUMNS)
-    return write_table(clean, output or f"{base}/orders")
+    routed = (read_table(spark, data_dir, "order_log").withColumn("valid", valid)
+              .withColumn("_own", F.when(~F.col("valid"), F.monotonically_increasing_id()))  # keeps each invalid row
+              .dropDuplicates(["order_id", "valid", "_own"]).select(*ORDER_COLUMNS, "valid"))
+    path = output or work_path(spark, "order_file_ingest")
+    routed.write.mode("overwrite").partitionBy("valid").parquet(path)
+    landed = spark.read.schema(f"{SCHEMAS['order_log']}, valid boolean").parquet(path)
+    return landed.where("valid").select(*ORDER_COLUMNS)
 
 
 def proctime_projection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

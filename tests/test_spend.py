@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.operators.windows import (approx_window_distinct, arrival_watermark, is_late,
-                                       tumbling_report)
+                                       merged_report, partial_report, tumbling_report)
 from rivulet.plans import spend
 from rivulet.sources.files import CSV_FORMAT, ORDER_CSV_SCHEMA, read_orders_csv
+from rivulet.sources.tables import SCHEMAS
 from tests.frames import assert_same_rows
 from tests.splits import split_table
 
@@ -95,13 +96,38 @@ def test_approx_report_matches_exact_counts(spark, sf001):
 
 
 def test_order_file_ingest_writes_idempotently(spark, sf0001, scratch_dir):
-    first = spend.order_file_ingest(spark, sf0001, f"{scratch_dir}/clean", f"{scratch_dir}/bad")
+    first = spend.order_file_ingest(spark, sf0001, f"{scratch_dir}/orders")
     n = first.count()
-    second = spend.order_file_ingest(spark, sf0001, f"{scratch_dir}/clean", f"{scratch_dir}/bad")
+    second = spend.order_file_ingest(spark, sf0001, f"{scratch_dir}/orders")
     assert second.count() == n
     assert second.groupBy("order_id").count().where("count > 1").count() == 0
 
 
+def test_order_file_ingest_sets_every_invalid_row_aside(spark, scratch_dir):
+    good, bad = (1, 7, "a", 2, _t(0), _t(1)), (None, 7, "a", 2, _t(0), _t(1))
+    rows = [good, good, (2, 7, None, None, _t(0), _t(1)), bad, bad, (3, None, "b", 1, _t(0), _t(1)), (1, 7, "a", 2, None, _t(1))]
+    spark.createDataFrame(rows, SCHEMAS["order_log"]).write.parquet(f"{scratch_dir}/in/order_log.parquet")
+    landed = spend.order_file_ingest(spark, f"{scratch_dir}/in", f"{scratch_dir}/orders")
+    assert sorted(r.order_id for r in landed.collect()) == [1, 2]
+    assert spark.read.parquet(f"{scratch_dir}/orders/valid=false").count() == 4
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_hourly_report_from_stored_sketches(spark, sf001, parts):
+    got = spend.stream_approx_hourly_order_report(spark, split_table(sf001, "order_log", parts), files_per_batch=1)
+    assert_same_rows(got, spend.WINDOW_REPORT_HOURLY_SQL, sf001)
+
+
+def test_merged_sketches_estimate_large_counts(spark):
+    def part(low: int, high: int):
+        rows = spark.range(low, high).select(F.lit(_t(0)).cast("timestamp_ntz").alias("ts"), F.col("id").cast("string").alias("product"), F.lit(1).alias("amount"))
+        return partial_report(rows, "ts", "1 hour")
+
+    parts = part(0, 300_000).union(part(200_000, 500_000)).union(part(100_000, 400_000))
+    row = merged_report(parts).first()
+    assert abs(row.product_count - 500_000) < 25_000 and row.total_amount == row.order_nums == 900_000
+
+
 def test_proctime_projection_stream(spark, sf0001):
     got = spend.proctime_projection(spark, sf0001)
     total = spark.read.parquet(f"{sf0001}/order_log.parquet").count()
