@@ -189,7 +189,7 @@ e AS (SELECT *, CASE WHEN nn_b > 0 THEN s_b END AS tb,
              CASE WHEN rows_b = 0 THEN 1
                   WHEN amount IS NOT NULL AND (nn_b = 0 OR amount <> 0) THEN 2 ELSE 0 END AS e
       FROM p),
-f AS (SELECT *, coalesce(sum(e) OVER (PARTITION BY user_id ORDER BY ingest_ts, order_id
+f AS (SELECT *, coalesce(sum(e) OVER (PARTITION BY user_id ORDER BY ingest_ts, order_id, rows_b
                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS eb FROM e)
 SELECT user_id, CAST(ta AS BIGINT) AS total, '+I' AS _op, CAST(eb + 1 AS BIGINT) AS _seq
   FROM f WHERE e = 1
