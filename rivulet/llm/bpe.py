@@ -11,8 +11,10 @@ from __future__ import annotations
 import base64
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: bytes. Once half of that is full, words that don't occur in the next half are forgotten.
 LONGEST_REMEMBERED, MEMORY_BYTES = 32, 140_000_000
 
-_BEFORE_WORD = re.compile(r" (?=\S)")
-_WIDE_SPACE = re.compile(r" (?:\s|\Z)")
+#: Punctuation marks that split patterns cut from the letters before them.
+MARKS = punctuation.replace("_", "")
 
 
 def byte_characters() -> list[str]:
@@ -77,40 +79,43 @@ def _load(tokenizer: str) -> Tokenizer:
 class Encoder(dict):
     """Ids of whole texts, as little-endian 32-bit integers.
 
-    Byte-level split patterns always cut before a space that a visible character follows. So the
-    ids of ``" word"`` don't depend on its neighbours, and frequent words are encoded only once.
-    They also keep a word of letters whole and cut it from a punctuation mark, so such a word needs
-    no search for pieces: its bytes, written as characters, go straight to the merges. Most patterns
-    cut around a single line break too; what follows one is remembered with the break before it.
+    Byte-level split patterns always cut before a space that a visible character follows, and most
+    also before such a line break. So the ids of ``" word"`` and ``"\\nword"`` don't depend on their
+    neighbours, and frequent words are encoded only once. They are remembered without the space, but
+    with the break. The patterns also keep a word of letters whole and cut it from punctuation marks,
+    so such a word needs no search for pieces: its bytes, written as characters, go straight to the merges.
     """
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self._tokenizer, self._held, self._earlier = _load(tokenizer), 0, {}
         self._merges = self._tokenizer.model
-        self._written = dict(enumerate(byte_characters()))
-        self._marks = {mark: self._encode(mark) for mark in ".,;:!?"}
+        self._written = "".join(byte_characters())
+        self._marks = lru_cache(maxsize=1 << 12)(self._encode)
         self._break = self._encode("\n")
-        self._cuts_breaks = all(self._encode(f"a{mark}\nb") == self._encode("a" + mark) + self._break + self._encode("b")
-                                for mark in ["", *self._marks])
+        self._cuts_breaks = all(self._encode(f"a{before}\nb") == self._encode("a" + before) + self._break + self._encode("b")
+                                for before in ["", *MARKS, " ", "\t", "\n"])
+        self._before_word = re.compile(r" (?=\S)|(?=\n\S)" if self._cuts_breaks else r" (?=\S)")
 
     def _encode(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def _merge(self, word: str) -> bytes:
-        written = (word.replace(" ", self._written[32]) if word.isascii()  # its letters stand for themselves
-                   else word.encode().decode("latin-1").translate(self._written))
-        return array("I", [token.id for token in self._merges.tokenize(written)]).tobytes()
+        tokens = self._merges.tokenize(charmap_decode(word.encode(), "strict", self._written)[0])
+        return array("I", [token.id for token in tokens]).tobytes()
 
     def _split(self, word: str) -> bytes:
-        before, line_break, after = word.partition("\n")
-        if word[-1:] in self._marks and (word[:-1].isalpha() or before == "" and after[:-1].isalpha()):
-            return self[word[:-1]] + self._marks[word[-1]]
-        if not before:
-            return self._break + (self._merge(after) if after.isalpha() else self._encode(after))
-        if line_break and self._cuts_breaks and not before[-1].isspace() and after and not after[0].isspace():
-            return self[before] + self["\n" + after]
-        return self._encode(" " + word)
+        """Ids of a word that isn't just letters after a space; an error if the text isn't cut before it."""
+        after_break = word[:1] == "\n"
+        visible = word[after_break:]
+        if not visible or visible[0].isspace():
+            raise KeyError(word)
+        letters = visible.rstrip(MARKS)
+        if letters.isalpha() and len(word) <= LONGEST_REMEMBERED:
+            if letters != visible:
+                return self[word[:after_break + len(letters)]] + self._marks(visible[len(letters):])
+            return self._break + self._merge(visible)
+        return self._break + self._encode(visible) if after_break else self._encode(" " + word)
 
     def __missing__(self, word: str) -> bytes:
         ids = self._earlier.get(word) or (self._merge(" " + word) if word.isalpha() else self._split(word))
@@ -125,7 +130,12 @@ class Encoder(dict):
         if self._held > MEMORY_BYTES // 2:
             self._earlier, self._held = dict(self), 0
             self.clear()
-        first, *words = _BEFORE_WORD.split(text) if _WIDE_SPACE.search(text) else text.split(" ")
+        if self._cuts_breaks:
+            try:  # as if a break stood before the text
+                return b"".join(map(self.__getitem__, f"\n{text}".replace("\n", " \n").split(" ")[1:]))[len(self._break):]
+            except KeyError:  # a space or break has more space after it
+                pass
+        first, *words = self._before_word.split(text)
         return self._encode(first) + b"".join(map(self.__getitem__, words))
 
 

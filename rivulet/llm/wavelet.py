@@ -84,9 +84,10 @@ class WaveletMatrix:
         for level in reversed(range(bits)):
             ones = np.unpackbits(self.planes[level], count=self.size).view(bool)
             zeros = self._zeros(level)
+            values[zeros:] |= values.dtype.type(1 << (bits - 1 - level))
             above = np.empty_like(values)
-            above[~ones] = values[:zeros]
-            above[ones] = values[zeros:] | values.dtype.type(1 << (bits - 1 - level))
+            above[np.flatnonzero(~ones)] = values[:zeros]
+            above[np.flatnonzero(ones)] = values[zeros:]
             values = above
         return values
 

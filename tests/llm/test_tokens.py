@@ -42,6 +42,13 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(docs):
     assert bpe.encode(docs.limit(0), tokenizer).collect() == []
 
 
+def test_words_are_remembered_without_their_neighbours():
+    encoder, library = bpe.Encoder(bpe.read_tokenizer(JSON)), Tokenizer.from_file(JSON)
+    text = "one two.\nthree!!\nfour (two)"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert set(encoder) == {"\none", "two", "two.", "\nthree", "\nthree!!", "\nfour", "(two)"}
+
+
 def test_offsets_equal_the_library():
     tokenizer = bpe.read_tokenizer(JSON)
     library, table = Tokenizer.from_file(JSON), bpe.token_bytes(tokenizer)
