@@ -14,10 +14,12 @@ from array import array
 from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
@@ -25,9 +27,15 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 #: Text is cut into these pieces, and each is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A Python worker remembers words of up to this many characters with their ids, in about this many
-#: bytes. Once half of that is full, words that don't occur in the next half are forgotten.
-LONGEST_REMEMBERED, MEMORY_BYTES = 32, 140_000_000
+#: A Python worker remembers words of up to this many characters with their ids. Once they take more
+#: than this many bytes, all but those of the latest texts are forgotten.
+LONGEST_REMEMBERED, MEMORY_BYTES = 32, 32_000_000
+
+#: Texts are encoded together up to about this many bytes.
+TEXT_BYTES = 1 << 24
+
+#: A space or line break that no visible character follows.
+SPACE_BEFORE_SPACE = r"[ \n](?:[\s\x0B\x1C-\x1F\x{85}\pZ]|\z)"
 
 #: Punctuation marks that split patterns cut from the letters before them.
 MARKS = punctuation.replace("_", "")
@@ -76,19 +84,20 @@ def _load(tokenizer: str) -> Tokenizer:
     return loaded
 
 
-class Encoder(dict):
+class Encoder:
     """Ids of whole texts, as little-endian 32-bit integers.
 
     Byte-level split patterns always cut before a space that a visible character follows, and most
     also before such a line break. So the ids of ``" word"`` and ``"\\nword"`` don't depend on their
-    neighbours, and frequent words are encoded only once. They are remembered without the space, but
-    with the break. The patterns also keep a word of letters whole and cut it from punctuation marks,
-    so such a word needs no search for pieces: its bytes, written as characters, go straight to the merges.
+    neighbours: each distinct word of many texts is looked up once, and encoded only if it isn't
+    remembered. Words are remembered without the space, but with the break. The patterns also keep a
+    word of letters whole and cut it from punctuation marks, so such a word needs no search for pieces:
+    its bytes, written as characters, go straight to the merges.
     """
 
     def __init__(self, tokenizer: str):
-        super().__init__()
-        self._tokenizer, self._held, self._earlier = _load(tokenizer), 0, {}
+        self._tokenizer = _load(tokenizer)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
         self._merges = self._tokenizer.model
         self._written = "".join(byte_characters())
         self._marks = lru_cache(maxsize=1 << 12)(self._encode)
@@ -97,46 +106,73 @@ class Encoder(dict):
                                 for before in ["", *MARKS, " ", "\t", "\n"])
         self._before_word = re.compile(r" (?=\S)|(?=\n\S)" if self._cuts_breaks else r" (?=\S)")
 
+    def __iter__(self) -> Iterator[str]:
+        """The words it remembers."""
+        return iter(self._words.to_pylist())
+
     def _encode(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
-    def _merge(self, word: str) -> bytes:
-        tokens = self._merges.tokenize(charmap_decode(word.encode(), "strict", self._written)[0])
-        return array("I", [token.id for token in tokens]).tobytes()
-
-    def _split(self, word: str) -> bytes:
-        """Ids of a word that isn't just letters after a space; an error if the text isn't cut before it."""
-        after_break = word[:1] == "\n"
-        visible = word[after_break:]
-        if not visible or visible[0].isspace():
-            raise KeyError(word)
-        letters = visible.rstrip(MARKS)
-        if letters.isalpha() and len(word) <= LONGEST_REMEMBERED:
-            if letters != visible:
-                return self[word[:after_break + len(letters)]] + self._marks(visible[len(letters):])
-            return self._break + self._merge(visible)
-        return self._break + self._encode(visible) if after_break else self._encode(" " + word)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._earlier.get(word) or (self._merge(" " + word) if word.isalpha() else self._split(word))
-        if len(word) <= LONGEST_REMEMBERED:
-            self._held += 200 + 4 * len(word) + len(ids)
-            self[word] = ids
-        return ids
+    def _encode_word(self, word: str) -> bytes:
+        before, piece = (self._break, word[1:]) if word[:1] == "\n" else (b"", " " + word)
+        if not piece[not before:].isalpha():
+            return before + self._encode(piece)
+        tokens = self._merges.tokenize(charmap_decode(piece.encode(), "strict", self._written)[0])
+        return before + array("I", [token.id for token in tokens]).tobytes()
+
+    def _cut(self, texts: pa.Array) -> pa.Array:
+        """The words of each text, as if a break stood before it."""
+        spaced = pc.replace_substring(texts, "\n", " \n") if self._cuts_breaks else texts
+        words = pc.split_pattern(pc.binary_join_element_wise("\n", spaced, ""), " ")
+        uncut = np.flatnonzero(pc.match_substring_regex(texts, SPACE_BEFORE_SPACE))
+        if not len(uncut):
+            return words
+        found = [self._before_word.split(text) for text in texts.take(pa.array(uncut)).to_pylist()]
+        places = np.arange(len(texts))
+        places[uncut] = len(texts) + np.arange(len(uncut))
+        return pa.concat_arrays([words, pa.array([["\n" + first, *others] for first, *others in found], words.type)]).take(pa.array(places))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words."""
+        known, size = len(self._words), len(words)
+        letters = pc.utf8_rtrim(words, MARKS)
+        letters = pc.if_else(pc.utf8_is_alpha(pc.utf8_ltrim(letters, "\n")), letters, words)
+        every = pa.concat_arrays([self._words, words, letters]).dictionary_encode()
+        places = every.indices.to_numpy()[known:]
+        stems = np.arange(len(every.dictionary))  # where each word without its last marks stands
+        stems[places[:size]] = places[size:]
+        marked = stems[known:] != np.arange(known, len(stems))
+        # NumPy makes Python's strings several times as fast as Arrow does.
+        new = every.dictionary[known:].to_numpy(zero_copy_only=False)
+        ids = np.full(len(new), None)
+        ids[~marked] = list(map(self._encode_word, new[~marked]))
+        starts = pa.concat_arrays([self._ids, pa.array(ids, pa.large_binary())]).take(pa.array(stems[known:][marked]))
+        ids[marked] = [start + self._marks(word[len(word.rstrip(MARKS)):])
+                       for start, word in zip(starts.to_numpy(zero_copy_only=False), new[marked])]
+        found = pa.concat_arrays([self._ids, pa.array(ids, pa.large_binary())])
+        self._remember(every.dictionary, found, places)
+        return found.take(pa.array(places[:size]))
+
+    def _remember(self, words: pa.Array, ids: pa.Array, latest: np.ndarray) -> None:
+        keep = pc.less_equal(pc.utf8_length(words), LONGEST_REMEMBERED).to_numpy(zero_copy_only=False)
+        if words.nbytes + ids.nbytes > MEMORY_BYTES:
+            used = np.zeros(len(words), bool)
+            used[latest] = True
+            keep &= used
+        self._words, self._ids = words.filter(pa.array(keep)), ids.filter(pa.array(keep))
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; none for null."""
+        cut = self._cut(texts.cast(pa.string()).fill_null(""))
+        words = cut.flatten().dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        _, ends, data = ids.buffers()
+        starts = np.frombuffer(ends, np.int64)[np.cumsum([0, *pc.list_value_length(cut).to_numpy()])].tolist()
+        view = memoryview(data)
+        return [bytes(view[a + len(self._break):b]) for a, b in pairwise(starts)]
 
     def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if self._held > MEMORY_BYTES // 2:
-            self._earlier, self._held = dict(self), 0
-            self.clear()
-        if self._cuts_breaks:
-            try:  # as if a break stood before the text
-                return b"".join(map(self.__getitem__, f"\n{text}".replace("\n", " \n").split(" ")[1:]))[len(self._break):]
-            except KeyError:  # a space or break has more space after it
-                pass
-        first, *words = self._before_word.split(text)
-        return self._encode(first) + b"".join(map(self.__getitem__, words))
+        return self.encode_all(pa.array([text], pa.string()))[0]
 
 
 @lru_cache(maxsize=1)
@@ -145,6 +181,16 @@ def encoder(tokenizer: str) -> Encoder:
     return Encoder(tokenizer)
 
 
+def encoded_rows(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Rows of (doc_id, text) in order, as many at a time as are encoded together, with each text's ids."""
+    encode_all = encoder(tokenizer).encode_all
+    for batch in batches:
+        before = np.cumsum([0, *pc.binary_length(batch.column(1)).fill_null(0).to_numpy()])[:-1] // TEXT_BYTES
+        for low, high in pairwise([*np.flatnonzero(np.diff(before, prepend=-1)).tolist(), len(batch)]):
+            rows = batch.slice(low, high - low)
+            yield rows, encode_all(rows.column(1))
+
+
 def token_bytes(tokenizer: str) -> list[bytes]:
     """The bytes of each id; empty for ids that the vocabulary leaves out."""
     loaded, byte_of = _load(tokenizer), {c: b for b, c in enumerate(byte_characters())}
@@ -163,11 +209,10 @@ def encode(docs: DataFrame, tokenizer: str, offsets: bool = False) -> DataFrame:
     that name holds each id's first character in the text, ``start``, and the one after its last, ``stop``.
     """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, table = encoder(tokenizer).encode, token_bytes(tokenizer) if offsets else None
-        for batch in batches:
+        table = token_bytes(tokenizer) if offsets else None
+        for batch, encoded in encoded_rows(batches, tokenizer):
             for low in range(0, len(batch), 256):
-                rows = batch.slice(low, 256)
-                ids = list(map(encode_text, rows.column(1).to_pylist()))
+                rows, ids = batch.slice(low, 256), encoded[low:low + 256]
                 ends = np.cumsum([0, *map(len, ids)]) // 4
                 values = np.frombuffer(b"".join(ids), np.int32)
                 columns = {"doc_id": rows.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))}

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.bpe import encoder
+from rivulet.llm.bpe import encoded_rows
 
 #: A block ends with the document that brings it to this many ids.
 BLOCK_TOKENS = 1 << 19
@@ -142,7 +142,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, vocabu
     bits = (vocabulary - 1).bit_length()
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4").tobytes()
         shard, start = TaskContext.get().partitionId(), 0
         keys, ids, held = [], [], 0
 
@@ -156,10 +156,10 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, vocabu
                 *[pa.array([[row.tobytes() for row in rows]], pa.list_(pa.binary())) for rows in (matrix.planes, matrix.ranks)]],
                 ["shard", "start", "n_tokens", "doc_ids", "lengths", "planes", "ranks"])
 
-        for batch in batches:
-            for i, text in enumerate(batch.column(1)):
-                keys.append(batch.column(0).slice(i, 1))
-                ids.append(encode(text.as_py()) + end)
+        for rows, encoded in encoded_rows(batches, tokenizer):
+            for i, tokens in enumerate(encoded):
+                keys.append(rows.column(0).slice(i, 1))
+                ids.append(tokens + end)
                 held += len(ids[-1]) // 4
                 if held >= block_tokens:
                     yield block()

@@ -7,6 +7,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -49,6 +50,25 @@ def test_words_are_remembered_without_their_neighbours():
     assert set(encoder) == {"\none", "two", "two.", "\nthree", "\nthree!!", "\nfour", "(two)"}
 
 
+@pytest.mark.parametrize("memory", [0, bpe.MEMORY_BYTES])
+def test_texts_encoded_together_equal_the_library(monkeypatch, memory):
+    monkeypatch.setattr(bpe, "MEMORY_BYTES", memory)
+    encoder, library = bpe.Encoder(bpe.read_tokenizer(JSON)), Tokenizer.from_file(JSON)
+    library.encode_special_tokens = True
+    for texts in (ODD, ODD[::-1], ["two! " + (text or "") for text in ODD], [None], []):
+        got = encoder.encode_all(pa.array(texts, pa.string()))
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
+def test_a_word_of_many_texts_is_encoded_once(monkeypatch):
+    encoder, encoded = bpe.Encoder(bpe.read_tokenizer(JSON)), []
+    encode_word = encoder._encode_word
+    monkeypatch.setattr(encoder, "_encode_word", lambda word: encoded.append(word) or encode_word(word))
+    encoder.encode_all(pa.array(["a word, a word", "word! word"]))
+    encoder.encode_all(pa.array(["one word."], pa.large_string()))
+    assert sorted(encoded) == ["\na", "\none", "\nword", "a", "word"]
+
+
 def test_offsets_equal_the_library():
     tokenizer = bpe.read_tokenizer(JSON)
     library, table = Tokenizer.from_file(JSON), bpe.token_bytes(tokenizer)
