@@ -29,10 +29,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: A Python worker remembers words of up to this many characters with their ids. Once they take more
 #: than this many bytes, all but those of the latest texts are forgotten.
-LONGEST_REMEMBERED, MEMORY_BYTES = 32, 32_000_000
+LONGEST_REMEMBERED, MEMORY_BYTES = 32, 16_000_000
 
-#: Texts are encoded together up to about this many bytes.
-TEXT_BYTES = 1 << 24
+#: Texts are encoded together up to about this many bytes, which takes some thirty times as much memory.
+TEXT_BYTES = 1 << 22
+
+#: Ids are decoded together up to about this many.
+DECODED_IDS = 1 << 20
 
 #: A space or line break that no visible character follows.
 SPACE_BEFORE_SPACE = r"[ \n](?:[\s\x0B\x1C-\x1F\x{85}\pZ]|\z)"
@@ -181,14 +184,21 @@ def encoder(tokenizer: str) -> Encoder:
     return Encoder(tokenizer)
 
 
+def _parts(sizes: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+    """First row of each part and the one after its last; a part's sizes add up to about ``most``."""
+    before = np.cumsum([0, *sizes.fill_null(0).to_numpy()])[:-1] // most
+    return pairwise([*np.flatnonzero(np.diff(before, prepend=-1)).tolist(), len(sizes)])
+
+
 def encoded_rows(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Rows of (doc_id, text) in order, as many at a time as are encoded together, with each text's ids."""
     encode_all = encoder(tokenizer).encode_all
     for batch in batches:
-        before = np.cumsum([0, *pc.binary_length(batch.column(1)).fill_null(0).to_numpy()])[:-1] // TEXT_BYTES
-        for low, high in pairwise([*np.flatnonzero(np.diff(before, prepend=-1)).tolist(), len(batch)]):
+        for low, high in _parts(pc.binary_length(batch.column(1)), TEXT_BYTES):
             rows = batch.slice(low, high - low)
-            yield rows, encode_all(rows.column(1))
+            ids = encode_all(rows.column(1))
+            pa.default_memory_pool().release_unused()  # else the worker holds it while it does other tasks
+            yield rows, ids
 
 
 def token_bytes(tokenizer: str) -> list[bytes]:
@@ -228,6 +238,13 @@ def encode(docs: DataFrame, tokenizer: str, offsets: bool = False) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(emit, f"doc_id {kind}, ids array<int>{places}")
 
 
+def _join_tokens(ids: pa.ListArray, table: pa.Array) -> pa.Array:
+    """The bytes of each list of ids; null for null."""
+    ends = ids.offsets.to_numpy()
+    tokens = table.take(ids.values[ends[0]:ends[-1]])
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends - ends[0], pa.int32()), tokens, mask=ids.is_null()), b"")
+
+
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Replace the column ``ids`` by ``decoded``, the bytes that the ids stand for.
 
@@ -235,13 +252,13 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     those of a part of its ids may begin or end inside a character.
     """
     others = [c for c in encoded.columns if c != "ids"]
+    table = pa.array(token_bytes(tokenizer), pa.binary())
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = token_bytes(tokenizer)
         for batch in batches:
-            texts = [None if ids.values is None else b"".join(map(table.__getitem__, ids.values.to_pylist()))
-                     for ids in batch.column(len(others))]
-            yield pa.record_batch([*batch.columns[:-1], pa.array(texts, pa.binary())], [*others, "decoded"])
+            for low, high in _parts(pc.list_value_length(batch.column(len(others))), DECODED_IDS):
+                rows = batch.slice(low, high - low)
+                yield pa.record_batch([*rows.columns[:-1], _join_tokens(rows.column(len(others)), table)], [*others, "decoded"])
 
     return encoded.select(*others, "ids").mapInArrow(
         emit, StructType([*encoded.select(*others).schema, StructField("decoded", BinaryType())]))

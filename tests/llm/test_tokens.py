@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +71,28 @@ def test_a_word_of_many_texts_is_encoded_once(monkeypatch):
     assert sorted(encoded) == ["\na", "\none", "\nword", "a", "word"]
 
 
+def _peak_memory() -> float:
+    """The most memory that encoding a batch took, as a multiple of the batch."""
+    words = np.array([f"w{i:05d}" for i in range(20_000)])  # made up for the test
+    texts = [" ".join(words[part]) for part in np.random.default_rng(1).integers(0, len(words), (4_000, 600))]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    assert sum(len(rows) for rows, _ in bpe.encoded_rows(iter([batch]), bpe.read_tokenizer(JSON))) == len(texts)
+    return pa.default_memory_pool().max_memory() / batch.nbytes
+
+
+def test_a_large_batch_is_encoded_in_little_memory():
+    with ProcessPoolExecutor(1, get_context("spawn")) as fresh:
+        assert fresh.submit(_peak_memory).result() < 4
+
+
+def test_decoding_in_parts_keeps_null_and_empty_ids(spark):
+    rows = spark.sql("""SELECT * FROM VALUES (1, array_repeat(64, 900000)), (2, NULL), (3, array()), (4, array_repeat(65, 900000)),
+                        (5, array(66)) AS t(doc_id, ids)""").coalesce(1)
+    got = dict(bpe.decode(rows, bpe.tokenizer_from_ranks(RANKS)).collect())
+    table = bpe.token_bytes(bpe.tokenizer_from_ranks(RANKS))
+    assert got == {1: table[64] * 900_000, 2: None, 3: b"", 4: table[65] * 900_000, 5: table[66]}
+
+
 def test_offsets_equal_the_library():
     tokenizer = bpe.read_tokenizer(JSON)
     library, table = Tokenizer.from_file(JSON), bpe.token_bytes(tokenizer)
