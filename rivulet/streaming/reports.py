Order report stream: group arrivals once per micro-batch

Symptom: stream_order_window_report took in the same orders several times and grouped them by arrival up to eight times for each micro-batch.
Evidence: on 2.4 million orders it read 6.42 million rows and shuffled 697 MB. The first job scanned the batch in three stages at a time, before it was cached.
Fix: the latest event time of each arrival is now worked out first and kept on the executors' disks for the micro-batch; the watermarks and the next batch's start are read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 982 -> 583 s, shuffle 6.47 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 4.34 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 4552 -> 2148 s, shuffle 35.12 -> 13.14 GB, spill 0.00 -> 0.00 GB, read 60.27 -> 22.69 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 340 -> 336 MB; with hot keys, at 1 GB of input CPU 1047 -> 671 s, shuffle 6.39 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 10.41 -> 4.32 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from rivulet.functions.time import (epoch_micros, instant, ntz_from_micros, ntz_of_instant,
                                     tumble_start)
@@ -96,7 +97,10 @@ def arrival_report_writer(base: str, size: str = "5 seconds", delay: str = "3 se
                 known = spark.read.schema(_MARKS_SCHEMA).parquet(f"{base}/marks/batch_id={batch_id - 1}")
                 closed_before = known.agg(F.max("closed_to")).first()[0]
                 arrivals = arrivals.union(known.where("_a IS NOT NULL").select("_a", "_tmax"))
-            arrivals = arrivals.groupBy("_a").agg(F.max("_tmax").alias("_tmax"))
+            # Marks read the arrivals several times, so they are stored. This also takes in the batch, and only once:
+            # later jobs read it in several stages at a time.
+            arrivals = arrivals.groupBy("_a").agg(F.max("_tmax").alias("_tmax")).persist(StorageLevel.DISK_ONLY)
+            last = [(r[0], r[1]) for r in arrivals.orderBy(F.desc("_a")).limit(behind).collect()]
             marks = windows.marks_by_arrival(arrivals, delay, behind)
             t = epoch_micros("ts")
             window_end = t - F.pmod(t, F.lit(size_us)) + size_us
@@ -108,7 +112,6 @@ def arrival_report_writer(base: str, size: str = "5 seconds", delay: str = "3 se
              .withColumn("day", F.col("window_start").cast("date"))
              .write.mode("overwrite").partitionBy("day").parquet(f"{base}/partials/batch_id={batch_id}"))
 
-            last = [(r[0], r[1]) for r in arrivals.orderBy(F.desc("_a")).limit(behind).collect()]
             closed_to = closed_before
             if last:
                 earlier = arrivals.where(F.col("_a") < last[-1][0]).agg(F.max("_a"), F.max("_tmax")).first()
@@ -119,6 +122,7 @@ def arrival_report_writer(base: str, size: str = "5 seconds", delay: str = "3 se
                 1).write.mode("overwrite").parquet(f"{base}/marks/batch_id={batch_id}")
             _emit_windows(spark, base, batch_id, closed_before, closed_to, size_us)
         finally:
+            arrivals.unpersist()
             batch.unpersist()
     return write
 

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.operators import windows
 from rivulet.operators.windows import (approx_window_distinct, arrival_watermark, is_late,
                                        merged_report, partial_report, tumbling_report)
 from rivulet.plans import spend
@@ -165,6 +166,30 @@ def test_batches_may_split_an_arrival(spark, job, sql):
         assert_same_rows(got, sql, folder)
 
 
+@pytest.mark.parametrize("job,first", [(spend.stream_order_window_report, (2, 6, 2)), (spend.stream_order_window_report_batches, (2, 13, 3))])
+def test_stream_reports_with_missing_values_and_copies(spark, scratch_dir, job, first):
+    orders = [(0, 1, "a", 5), (0, 11, "e", None), (10, 100, "b", None), (70, 2, "a", 7),  # the last is late only order by order
+              (130, 3, "a", None), (130, 3, "a", None), (130, 12, "e", 9), (130, 4, "d", 1),  # late
+              (130, 101, None, None), (None, 4, "c", 1), (200, None, "a", 1)]
+    rows = [(i, 1, product, amount, None if at is None else _t(at), None if arrived is None else _t(arrived))
+            for i, (arrived, at, product, amount) in enumerate(orders)]
+    spark.createDataFrame(rows, SCHEMAS["order_log"]).write.parquet(f"{scratch_dir}/in/order_log.parquet")
+    got = sorted(tuple(r) for r in job(spark, f"{scratch_dir}/in").collect())
+    assert got == [(_t(0), *first), (_t(10), 1, None, 1), (_t(100), 1, None, 2)]
+
+
+def test_stream_report_groups_arrivals_once(spark, sf0001, monkeypatch):
+    stored, marks_by_arrival = [], windows.marks_by_arrival
+
+    def spy(arrivals, *args):
+        stored.append(arrivals.storageLevel.useDisk)
+        return marks_by_arrival(arrivals, *args)
+
+    monkeypatch.setattr(windows, "marks_by_arrival", spy)
+    spend.stream_order_window_report(spark, sf0001)
+    assert stored == [True]
+
+
 @pytest.mark.parametrize("job,sql", [(spend.stream_order_window_report_batches, spend.WINDOW_REPORT_BY_MINUTE_SQL),
                                      (spend.spend_report_corrections, spend.SPEND_REPORT_CORRECTIONS_SQL)])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
