Order report streams: join orders with the watermark once per micro-batch

Symptom: stream_order_window_report_batches joined every order with its watermark twice, once to write the late orders and once more to add up the others.
Evidence: on 2.4 million orders it read 6.85 million rows, with 55 shuffles in its plans and 192 MB moved by them.
Fix: only the late orders are joined and written. The partial results are grouped from all orders, with the late ones taken off, so they need no join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 633 -> 383 s, shuffle 1.73 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 13.35 -> 2.29 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2151 -> 1158 s, shuffle 9.55 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 76.73 -> 12.95 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 617 -> 388 s, shuffle 1.66 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 13.30 -> 2.27 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -72,6 +72,21 @@ _PARTIALS_SCHEMA = "window_start timestamp_ntz, product string, _amount bigint,
 _WINDOWS_SCHEMA = "window_start timestamp_ntz, product_count bigint, total_amount bigint, order_nums bigint, batch_id bigint"
 
 
+def partials_without(orders: DataFrame, late: DataFrame, size: str) -> DataFrame:
+    """Total amount and number of ``orders`` per window and product, leaving out the ``late`` ones among them.
+
+    The late orders are taken off the sums. So all others are grouped as they are, without a join that
+    tells them apart.
+    """
+    signed = (orders.select("ts", "product", "amount", F.lit(1).alias("_sign"))
+              .union(late.select("ts", "product", "amount", F.lit(-1))))
+    sums = signed.groupBy(tumble_start("ts", size).alias("window_start"), "product").agg(
+        F.sum(F.col("amount") * F.col("_sign").cast("bigint")).alias("_amount"), F.sum("_sign").alias("_rows"),
+        F.sum(F.when(F.col("amount").isNotNull(), F.col("_sign"))).alias("_amounts"))
+    return sums.where("_rows > 0").select(
+        "window_start", "product", F.when(F.col("_amounts") > 0, F.col("_amount")).alias("_amount"), "_rows")
+
+
 def arrival_report_writer(base: str, size: str = "5 seconds", delay: str = "3 seconds",
                           together: str = "1 microsecond", behind: int = 1) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function for the spend report under a watermark that follows arrivals.
@@ -104,12 +119,11 @@ def arrival_report_writer(base: str, size: str = "5 seconds", delay: str = "3 se
             marks = windows.marks_by_arrival(arrivals, delay, behind)
             t = epoch_micros("ts")
             window_end = t - F.pmod(t, F.lit(size_us)) + size_us
-            rows = (batch.join(marks, "_a", "left").withColumn("watermark", ntz_from_micros("_mark"))
-                    .withColumn("_late", F.coalesce(window_end <= F.col("_mark"), F.lit(False))).drop("_a", "_mark"))
-            batch_log_writer(f"{base}/late")(rows.where("_late").drop("_late"), batch_id)
-            (rows.where(~F.col("_late")).groupBy(tumble_start("ts", size).alias("window_start"), "product")
-             .agg(F.sum("amount").alias("_amount"), F.count(F.lit(1)).alias("_rows"))
-             .withColumn("day", F.col("window_start").cast("date"))
+            late = (batch.join(marks, "_a").where(window_end <= F.col("_mark"))
+                    .withColumn("watermark", ntz_from_micros("_mark")).drop("_a", "_mark"))
+            batch_log_writer(f"{base}/late")(late, batch_id)
+            late = spark.read.schema(late.schema).parquet(f"{base}/late/batch_id={batch_id}")
+            (partials_without(batch, late, size).withColumn("day", F.col("window_start").cast("date"))
              .write.mode("overwrite").partitionBy("day").parquet(f"{base}/partials/batch_id={batch_id}"))
 
             closed_to = closed_before

@@ -17,6 +17,7 @@ from rivulet.operators.windows import (approx_window_distinct, arrival_watermark
 from rivulet.plans import spend
 from rivulet.sources.files import CSV_FORMAT, ORDER_CSV_SCHEMA, read_orders_csv
 from rivulet.sources.tables import SCHEMAS
+from rivulet.streaming.reports import partials_without
 from tests.frames import assert_same_rows
 from tests.splits import split_table
 
@@ -178,6 +179,16 @@ def test_stream_reports_with_missing_values_and_copies(spark, scratch_dir, job,
     assert got == [(_t(0), *first), (_t(10), 1, None, 1), (_t(100), 1, None, 2)]
 
 
+def test_partials_leave_out_late_orders(spark):
+    def orders(*rows):
+        return spark.createDataFrame(rows, "product string, amount int, ts timestamp_ntz")
+
+    late = [("a", 7, _t(1)), ("a", None, _t(1)), ("b", 3, _t(2)), ("c", 4, _t(3)), (None, 1, _t(6)), ("d", -2, None)]
+    on_time = [("a", 7, _t(1)), ("a", 5, _t(4)), ("b", None, _t(2)), (None, None, _t(6)), (None, 2, _t(7)), ("d", 1, None)]
+    got = {tuple(r) for r in partials_without(orders(*late, *on_time), orders(*late), "5 seconds").collect()}
+    assert got == {(_t(0), "a", 12, 2), (_t(0), "b", None, 1), (_t(5), None, 2, 2)}
+
+
 def test_stream_report_groups_arrivals_once(spark, sf0001, monkeypatch):
     stored, marks_by_arrival = [], windows.marks_by_arrival
 
